@@ -12,6 +12,10 @@ from millwright.functions.text import (
 from millwright.functions.time import (
     day_at,
     elapsed_micros,
+    epoch_micros,
+    ntz,
+    round_hours,
+    text_timestamp_strict,
     first_of_month,
     hours_from_micros,
     hours_from_minutes,
@@ -28,6 +32,10 @@ __all__ = [
     "strip_number_prefix",
     "trim_spaces",
     "day_at",
+    "epoch_micros",
+    "ntz",
+    "round_hours",
+    "text_timestamp_strict",
     "elapsed_micros",
     "first_of_month",
     "hours_from_micros",

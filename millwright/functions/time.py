@@ -7,6 +7,8 @@ true value.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,3 +65,52 @@ def text_timestamp_strict(text: Column | str) -> Column:
     """Like :func:`text_timestamp`, but text that is not a timestamp raises."""
     t = F.trim(_col(text))
     return F.when(t != "", t.cast("timestamp_ntz"))
+
+
+def ntz(value: dt.datetime | dt.date | str) -> Column:
+    """A timestamp_ntz literal, independent of the session and process time zones."""
+    if isinstance(value, dt.datetime):
+        text = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    elif isinstance(value, dt.date):
+        text = value.strftime("%Y-%m-%d 00:00:00")
+    else:
+        text = value
+    return F.lit(text).cast("timestamp_ntz")
+
+
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp (no zone involved)."""
+    return F.timestamp_diff("MICROSECOND", ntz(EPOCH), _col(ts))
+
+
+def _floor_div(x: Column, d: int) -> Column:
+    """Exact integer division of a non-negative bigint by a positive integer."""
+    return ((x - F.pmod(x, F.lit(d))).cast("decimal(38,0)") / F.lit(d).cast("decimal(19,0)")).cast("bigint")
+
+
+def round_hours(micros: Column | str, scale: int = 2) -> Column:
+    """Hours from microseconds, rounded half away from zero, as ``decimal(18, scale)``.
+
+    Done in integer arithmetic, so a value exactly half-way is never pushed
+    the wrong way by an intermediate rounding.
+    """
+    u = _col(micros)
+    unit = 10**scale
+    half = MICROS_PER_HOUR // 2
+    units = _floor_div(F.abs(u) * F.lit(unit) + F.lit(half), MICROS_PER_HOUR) * F.signum(u).cast("bigint")
+    return (units.cast("decimal(18,0)") * F.lit(1 / unit).cast(f"decimal({scale + 1},{scale})")).cast(
+        f"decimal(18,{scale})"
+    )
+
+
+def hours_to_micros(hours: Column | str) -> Column:
+    """Exact microseconds of a decimal number of hours (at most 6 decimals)."""
+    return (_col(hours) * F.lit(MICROS_PER_HOUR)).cast("bigint")
+
+
+def minutes_to_micros(minutes: Column | str) -> Column:
+    """Exact microseconds of a decimal number of minutes (at most 4 decimals)."""
+    return (_col(minutes) * F.lit(MICROS_PER_MINUTE)).cast("bigint")

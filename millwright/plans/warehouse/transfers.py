@@ -20,15 +20,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions import first_of_month
+from millwright import labels
+from millwright.functions import first_of_month, ntz
 from millwright.sources import read_table
 
 TRANSFER_TYPE = "TRANSFER"
 DEFAULT_START = dt.datetime(2025, 1, 1)
 DEFAULT_END = dt.datetime(2027, 1, 1)
 DEFAULT_TOLERANCE = "0.000001"
-# Label of the per-year subtotal row of the transfer report.
-YEAR_TOTAL_LABEL = "CELKEM ZA ROK"
+YEAR_TOTAL_LABEL = labels.YEAR_TOTAL
 
 ITEM_KEYS = ["stock_document_id", "stock_id", "goods_id", "batch_id", "reserving_batch_id"]
 
@@ -58,8 +58,8 @@ def effective_moves(moves: DataFrame, start: dt.datetime = DEFAULT_START, end: d
         & (position != "")
         & F.col("cancelled_stock_move_id").isNull()
         & (F.coalesce(F.col("cancelled_quantity"), F.lit(0)) == 0)
-        & (F.col("moved_at") >= F.lit(start))
-        & (F.col("moved_at") < F.lit(end))
+        & (F.col("moved_at") >= ntz(start))
+        & (F.col("moved_at") < ntz(end))
     ).withColumn("position", position)
     reversed_ids = moves.filter(F.col("cancelled_stock_move_id").isNotNull()).select(
         F.col("cancelled_stock_move_id").alias("id")
