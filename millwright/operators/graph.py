@@ -7,7 +7,7 @@ so the state is ``(seed_id, node, depth)`` with the smallest depth per pair:
 a shortest walk is always a simple path, which makes this equal to walking
 simple paths and keeping the fewest steps, without enumerating paths.
 
-Every level is checkpointed to the shared checkpoint folder, which keeps the
+Every level is materialised in the shared checkpoint folder, which keeps the
 plans short and lets a lost executor's work be read back instead of
 recomputed from the first level.  The Python loop only counts levels; no
 rows reach the driver.
@@ -163,37 +163,41 @@ def shortest_cycles(edges: DataFrame) -> DataFrame:
     return _union(found_levels).select(F.col("seed_id").alias("node"), F.col("cycle_length").cast("int"))
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None, jumps: int = 3) -> DataFrame:
     """Smallest node id of every node's undirected connected component.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label.  Labels only decrease and always name a node of the component,
-    so when nothing changes every component carries its minimum.  Rounds
-    grow with the logarithm of the component diameter rather than the
-    diameter itself.  Returns ``node, component``.
+    Label propagation in the style of Shiloach and Vishkin.  Every node
+    carries a label, a node of its component.  Each round (1) hooks whole
+    label trees: a label takes the smallest label seen across any edge
+    leaving a node that carries it, and every node follows its label's new
+    value; (2) jumps pointers ``jumps`` times (a node takes its label's
+    label).  Labels only decrease and stay inside the component, so when a
+    round changes nothing each component carries its minimum.  Returns
+    ``node, component``.
     """
     e = clean_edges(edges)
-    und = cut_lineage(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    und = cut_lineage(
+        e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), as_table=True
+    )
     all_nodes = und.select(F.col("src").alias("node"))
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select("node"))
-    labels = cut_lineage(all_nodes.distinct().withColumn("label", F.col("node")))
+    labels = cut_lineage(all_nodes.distinct().withColumn("label", F.col("node")), as_table=True)
     while True:
-        neighbour_min = (
-            und.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("nlabel"))
-        )
-        hooked = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("nlabel", "label")).alias("label")
-        )
-        jump = hooked.alias("a").join(
-            hooked.select(F.col("node").alias("label"), F.col("label").alias("label2")), "label", "left"
+        ends = und.join(labels.withColumnRenamed("node", "src"), "src").select(
+            F.col("label").alias("from_label"), "dst"
         )
-        new_labels = cut_lineage(
-            jump.select("node", F.least("label", F.coalesce("label2", "label")).alias("label"))
+        ends = ends.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("to_label")), "dst")
+        root_min = ends.groupBy(F.col("from_label").alias("label")).agg(F.min("to_label").alias("hook"))
+        hooked = labels.join(root_min, "label", "left").select(
+            "node", F.least("label", F.coalesce("hook", "label")).alias("label")
         )
+        for _ in range(jumps):
+            parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("up"))
+            hooked = hooked.join(parent, "label", "left").select(
+                "node", F.least("label", F.coalesce("up", "label")).alias("label")
+            )
+        new_labels = cut_lineage(hooked, as_table=True)
         changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node").filter(
             F.col("label") != F.col("old")
         )

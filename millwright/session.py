@@ -55,14 +55,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably and return it with a short plan.
-
-    Uses a reliable checkpoint in the shared checkpoint folder, so the data
-    survives the loss of the executor that computed it.
+def cut_lineage(df: DataFrame, as_table: bool = False) -> DataFrame:
+    """Materialise ``df`` reliably and return it with a one-step plan.
+
+    By default this is a reliable ``checkpoint`` in the shared checkpoint
+    folder, so the data survives the loss of the executor that computed
+    it.  With ``as_table`` the rows are written as a Parquet table in that
+    folder and read back instead; loops that join their own previous output
+    with itself use this, as the planning cost of a checkpointed relation
+    joined with itself was seen to grow from round to round.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if not as_table:
+        checkpoint_root(spark)
+        return df.checkpoint(eager=True)
+    path = scratch_path(spark, "level")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 __all__ = ["local_session", "checkpoint_root", "scratch_path", "cut_lineage"]
