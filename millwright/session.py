@@ -49,6 +49,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def table_root(spark: SparkSession) -> str:
+    """Folder for the tables the loaders and incremental jobs maintain.
+
+    ``millwright.tables.dir`` when set, else ``tables`` under the shared
+    checkpoint folder, so that every executor can reach it.
+    """
+    configured = spark.conf.get("millwright.tables.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    return f"{checkpoint_root(spark).rstrip('/')}/millwright-tables"
+
+
+def source_tag(base: str) -> str:
+    """A short stable tag of an input folder, to keep tables of different inputs apart."""
+    import hashlib
+
+    return hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the checkpoint root for a written intermediate table."""
     root = checkpoint_root(spark)
