@@ -63,8 +63,7 @@ def reach(
             .select(frontier["seed_id"], e["dst"].alias("node"))
             .distinct()
         )
-        for seen in blocked:
-            step = step.join(seen, ["seed_id", "node"], "left_anti")
+        step = step.join(_union(blocked), ["seed_id", "node"], "left_anti")
         nxt = cut_lineage(step.withColumn("depth", F.lit(depth + 1)))
         if nxt.isEmpty():
             break
@@ -147,9 +146,7 @@ def shortest_cycles(edges: DataFrame) -> DataFrame:
         back = cut_lineage(back)
         if not back.isEmpty():
             found_levels.append(back)
-        onward = step.filter(F.col("node") != F.col("seed_id"))
-        for s in seen:
-            onward = onward.join(s, ["seed_id", "node"], "left_anti")
+        onward = step.filter(F.col("node") != F.col("seed_id")).join(_union(seen), ["seed_id", "node"], "left_anti")
         for f in found_levels:
             onward = onward.join(f.select("seed_id"), "seed_id", "left_anti")
         frontier = cut_lineage(onward)
