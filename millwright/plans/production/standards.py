@@ -141,15 +141,19 @@ def evidence_variance(
     """Per production entry of the last ``days``: elapsed minutes against the batch-stage norm.
 
     The norm is the sum of standard minutes of the whole (batch, stage)
-    history, given to every entry with a positive quantity (0 otherwise);
-    it is a window sum over (batch, stage), applied before the date filter.
-    Elapsed time runs to the end, or to ``as_of`` while unfinished.
+    history, given to every entry with a positive quantity (0 otherwise).
+    It is aggregated over all history with a map-side combined ``groupBy``
+    (so a batch and stage holding many entries costs one partial row per
+    task) and joined to the recent entries only.  Elapsed time runs to the
+    end, or to ``as_of`` while unfinished.
     """
     entries = live(work).filter(F.col("batch_id").isNotNull())
-    w = Window.partitionBy("batch_id", "stage_id")
-    with_norm = entries.withColumn("stage_norm", F.sum(STD).over(w))
+    norms = entries.groupBy("batch_id", "stage_id").agg(F.sum(STD).alias("stage_norm"))
     since = as_of - dt.timedelta(days=days)
-    recent = with_norm.filter((F.col("started_at") > ntz(since)) & (F.col("started_at") <= ntz(as_of)))
+    recent = entries.filter((F.col("started_at") > ntz(since)) & (F.col("started_at") <= ntz(as_of)))
+    recent = recent.join(
+        norms, (recent["batch_id"] == norms["batch_id"]) & recent["stage_id"].eqNullSafe(norms["stage_id"]), "left"
+    ).drop(norms["batch_id"]).drop(norms["stage_id"])
     end = F.coalesce(F.col("finished_at"), ntz(as_of))
     duration = elapsed_micros("started_at", end).cast("decimal(20,0)") / F.lit(60_000_000)
     norm = F.when(F.col("quantity") > 0, F.coalesce("stage_norm", F.lit(0))).otherwise(F.lit(0))
