@@ -50,7 +50,9 @@ def reach(
     depth`` including the starts.  ``max_depth`` is inclusive; ``None``
     walks until nothing new is found.
     """
-    e = clean_edges(edges)
+    # The edges are read by every level: cache them (a lost copy is recomputed
+    # from its short lineage) and release them once the walk is done.
+    e = clean_edges(edges).persist()
     frontier = cut_lineage(starts.select("seed_id", "node").distinct().withColumn("depth", F.lit(start_depth)))
     levels = [frontier]
     blocked = [frontier.select("seed_id", "node")] if visited is None else [visited.select("seed_id", "node")]
@@ -73,6 +75,7 @@ def reach(
         frontier = nxt
         if len(blocked) > 8:
             blocked = [cut_lineage(_union(blocked))]
+    e.unpersist()
     return _union(levels)
 
 
