@@ -14,13 +14,13 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str | None:
+def check_sql(name: str) -> str | None:
     """The SQL statement of report ``name`` if one ships with the library."""
     for path in _HERE.glob(f"*/{name}.sql"):
         return path.read_text()
     return None
 
 
-def all_reference_sql() -> dict[str, str]:
+def all_check_sql() -> dict[str, str]:
     """Every shipped SQL statement, keyed by report name."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*/*.sql"))}
