@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millwright.functions import first_of_month
-from millwright.plans.warehouse.transfers import balanced_items, transfer_totals
+from millwright.plans.warehouse.transfers import ITEM_KEYS, balanced_items, transfer_totals
 from millwright.session import cut_lineage, source_tag, table_root
 from millwright.sources.tables import SCHEMAS
 
@@ -42,11 +42,20 @@ def _root(spark: SparkSession, name: str, base: str) -> str:
     return f"{table_root(spark)}/stream-{name}-{source_tag(base)}"
 
 
-def read_stream(spark: SparkSession, base: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession, base: str, table: str, source: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read a table as a file stream with its declared schema.
+
+    ``source`` names a folder into which the table's files land; without it
+    the folder ``base`` is watched for the single file ``<table>.parquet``.
+    ``files_per_batch`` bounds how many new files one micro-batch takes.
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source watches a folder; the glob keeps the one table's files.
+    if source is not None:
+        return reader.parquet(source)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(base)
 
 
@@ -128,9 +137,11 @@ TOTALS_SCHEMA = T.StructType(
 )
 
 
-def daily_attendance_stream(spark: SparkSession, base: str, root: str) -> DataFrame:
+def daily_attendance_stream(
+    spark: SparkSession, base: str, root: str, source: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Per person and day, first arrival and last leave, kept current as punches stream in."""
-    punches = read_stream(spark, base, "attendance_records")
+    punches = read_stream(spark, base, "attendance_records", source, files_per_batch)
     agg = punches.groupBy("person_id", F.to_date("time").alias("day")).agg(
         F.min(F.when(F.col("type") == "ARRIVE", F.col("time"))).alias("first_arrival"),
         F.max(F.when(F.col("type") == "LEAVE", F.col("time"))).alias("last_leave"),
@@ -144,9 +155,11 @@ def daily_attendance_stream(spark: SparkSession, base: str, root: str) -> DataFr
     return _result(spark, target, DAILY_SCHEMA)
 
 
-def ledger_spend_stream(spark: SparkSession, base: str, root: str) -> DataFrame:
+def ledger_spend_stream(
+    spark: SparkSession, base: str, root: str, source: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Net spend and live move count per centre, account and month from a stream of ledger rows."""
-    moves = read_stream(spark, base, "ledger_moves").filter(
+    moves = read_stream(spark, base, "ledger_moves", source, files_per_batch).filter(
         (F.col("deleted") == F.lit(False)) & F.col("time").isNotNull()
     )
     zero = F.lit(0).cast("decimal(18,4)")
@@ -172,10 +185,14 @@ def open_leaves(break_punches: DataFrame) -> DataFrame:
     ).select("person_id", "day", F.col("id").alias("leave_id"), F.col("time").alias("left_at"))
 
 
-def open_breaks_stream(spark: SparkSession, base: str, root: str) -> DataFrame:
+def open_breaks_stream(
+    spark: SparkSession, base: str, root: str, source: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Break departures without a return the same day, revised as late punches arrive."""
     raw_path, target = f"{root}/raw", f"{root}/result"
-    punches = read_stream(spark, base, "attendance_records").filter(F.col("is_break") == F.lit(True)).select(
+    punches = read_stream(spark, base, "attendance_records", source, files_per_batch).filter(
+        F.col("is_break") == F.lit(True)
+    ).select(
         "id", "person_id", "type", "time", F.to_date("time").alias("day")
     )
     raw_schema = T.StructType(
@@ -209,10 +226,28 @@ def open_breaks_stream(spark: SparkSession, base: str, root: str) -> DataFrame:
     return _result(spark, target, OPEN_SCHEMA)
 
 
-def transfer_totals_stream(spark: SparkSession, base: str, root: str) -> DataFrame:
-    """Monthly and yearly balanced-transfer counts, retracting groups when later reversals arrive."""
-    raw_path, target = f"{root}/raw", f"{root}/result"
-    moves = read_stream(spark, base, "stock_moves")
+def _keys_match(left: DataFrame, right: DataFrame) -> F.Column:
+    cond = None
+    for k in ITEM_KEYS:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def transfer_totals_stream(
+    spark: SparkSession, base: str, root: str, source: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Monthly and yearly balanced-transfer counts, retracting items when later reversals arrive.
+
+    Per micro-batch only the transfer items it touches are recomputed: the
+    items of its own moves and the items of the moves its reversals cancel.
+    They are rebuilt from the raw moves of those items (reversed ids are read
+    from all raw moves, one column), replace their rows in the table of
+    balanced items, and the totals are recomputed from that table, which
+    holds one row per balanced item.
+    """
+    raw_path, items_path, target = f"{root}/raw", f"{root}/items", f"{root}/result"
+    moves = read_stream(spark, base, "stock_moves", source, files_per_batch)
     raw_schema = T.StructType(list(SCHEMAS["stock_moves"].fields) + [T.StructField("micro_batch", T.LongType(), True)])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -220,7 +255,26 @@ def transfer_totals_stream(spark: SparkSession, base: str, root: str) -> DataFra
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("micro_batch").parquet(raw_path)
         raw = spark.read.schema(raw_schema).parquet(raw_path).drop("micro_batch")
-        cut_lineage(transfer_totals(balanced_items(raw))).write.mode("overwrite").parquet(target)
+        targets = batch.filter(F.col("cancelled_stock_move_id").isNotNull()).select(
+            F.col("cancelled_stock_move_id").alias("id")
+        )
+        touched = (
+            batch.select(*ITEM_KEYS)
+            .unionByName(raw.join(targets, "id", "left_semi").select(*ITEM_KEYS))
+            .distinct()
+        )
+        touched = cut_lineage(touched)
+        reversal_rows = raw.filter(F.col("cancelled_stock_move_id").isNotNull())
+        item_moves = raw.join(touched, _keys_match(raw, touched), "left_semi")
+        rebuilt = balanced_items(item_moves.unionByName(reversal_rows).distinct())
+        rebuilt = rebuilt.join(touched, _keys_match(rebuilt, touched), "left_semi")
+        old = _existing(spark, items_path, rebuilt.schema)
+        items = rebuilt if old is None else old.join(touched, _keys_match(old, touched), "left_anti").unionByName(rebuilt)
+        items = cut_lineage(items, as_table=True)
+        items.write.mode("overwrite").parquet(items_path)
+        cut_lineage(transfer_totals(spark.read.schema(items.schema).parquet(items_path))).write.mode(
+            "overwrite"
+        ).parquet(target)
 
     run_available(moves, f"{root}/checkpoint", handle, "append")
     return _result(spark, target, TOTALS_SCHEMA).orderBy("year", F.col("month") == "CELKEM ZA ROK", "month")

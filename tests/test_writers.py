@@ -85,3 +85,18 @@ def test_streams_equal_batch_answers(spark, sf0001, scratch):
     assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, batch.collect()))
     breaks = open_breaks_stream(spark, sf0001, f"{scratch}/s3")
     assert breaks.count() >= 0
+
+
+def test_late_reversal_retracts_an_earlier_transfer(spark, sf0001, scratch):
+    moves = read_table(spark, sf0001, "stock_moves")
+    early = moves.filter(F.col("cancelled_stock_move_id").isNull())
+    late = moves.filter(F.col("cancelled_stock_move_id").isNotNull())
+    folder, state = f"{scratch}/moves", f"{scratch}/state"
+    early.coalesce(1).write.parquet(folder)
+    before = sorted(map(tuple, transfer_totals_stream(spark, sf0001, state, source=folder).collect()))
+    # The reversals land as a new file; the restarted stream reads only that file as a later micro-batch.
+    late.coalesce(1).write.mode("append").parquet(folder)
+    after = sorted(map(tuple, transfer_totals_stream(spark, sf0001, state, source=folder, files_per_batch=1).collect()))
+    assert before == sorted(map(tuple, transfer_totals(balanced_items(early)).collect()))
+    assert after == sorted(map(tuple, transfer_totals(balanced_items(moves)).collect()))
+    assert before != after
