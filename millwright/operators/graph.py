@@ -163,7 +163,7 @@ def shortest_cycles(edges: DataFrame) -> DataFrame:
     return _union(found_levels).select(F.col("seed_id").alias("node"), F.col("cycle_length").cast("int"))
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, jumps: int = 3) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None, jumps: int = 1) -> DataFrame:
     """Smallest node id of every node's undirected connected component.
 
     Label propagation in the style of Shiloach and Vishkin.  Every node
@@ -171,7 +171,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, jumps
     label trees: a label takes the smallest label seen across any edge
     leaving a node that carries it, and every node follows its label's new
     value; (2) jumps pointers ``jumps`` times (a node takes its label's
-    label).  Labels only decrease and stay inside the component, so when a
+    label).  Each extra jump joins the previous result with itself, which
+    doubles the plan, so one jump per round is the default.  Labels only decrease and stay inside the component, so when a
     round changes nothing each component carries its minimum.  Returns
     ``node, component``.
     """
