@@ -34,17 +34,20 @@ def _with_as_of(fn, as_of: dt.datetime):
         return {}
     default = params["as_of"].default
     if isinstance(default, dt.datetime):
-        return {"as_of": as_of}
+        return {"as_of": as_of + (default - DEFAULT_AS_OF)}
     if isinstance(default, dt.date):
-        return {"as_of": as_of.date() if as_of.time() != dt.time(0) else (as_of - dt.timedelta(days=1)).date()}
+        # Keep the report's own offset: a cut-off day before a midnight stays the day before.
+        return {"as_of": (as_of + (dt.datetime.combine(default, dt.time(0)) - DEFAULT_AS_OF)).date()}
     return {}
 
 
 def run_reports(spark: SparkSession, base: str, out: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Write every report for ``as_of`` to ``out/<report>`` and return one row per report.
 
-    Reports with a date cut-off get the day before ``as_of`` when
-    ``as_of`` is a midnight.  Each report is written by its own Spark job;
+    Each report's own as-of parameter is moved by the same amount as
+    ``as_of`` differs from the default (a report whose default is the day
+    before the default midnight gets the day before ``as_of``).  Each report
+    is written by its own Spark job;
     the returned rows name the report, its folder and its row count.
     """
     from millwright.catalog import REPORTS
