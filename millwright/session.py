@@ -58,7 +58,10 @@ def table_root(spark: SparkSession) -> str:
     configured = spark.conf.get("millwright.tables.dir", None)
     if configured:
         return configured.rstrip("/")
-    return f"{checkpoint_root(spark).rstrip('/')}/millwright-tables"
+    # The configured folder itself, not the per-application subfolder Spark creates in it,
+    # so a restarted application finds the tables and progress of earlier runs.
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{shared.rstrip('/')}/millwright-tables"
 
 
 def source_tag(base: str) -> str:
