@@ -41,26 +41,32 @@ def _with_as_of(fn, as_of: dt.datetime):
     return {}
 
 
-def run_reports(spark: SparkSession, base: str, out: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def run_reports(
+    spark: SparkSession, base: str, out: str, as_of: dt.datetime = DEFAULT_AS_OF, parallel: int = 4
+) -> DataFrame:
     """Write every report for ``as_of`` to ``out/<report>`` and return one row per report.
 
     Each report's own as-of parameter is moved by the same amount as
     ``as_of`` differs from the default (a report whose default is the day
     before the default midnight gets the day before ``as_of``).  Each report
-    is written by its own Spark job;
-    the returned rows name the report, its folder and its row count.
+    is written by its own Spark job; ``parallel`` reports are submitted at
+    once from driver threads, so the many small jobs of graph walks overlap
+    with other reports instead of leaving the cluster idle between them.
+    The returned rows name the report, its folder and its row count.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from millwright.catalog import REPORTS
 
-    rows = []
-    for name, fn in REPORTS.items():
-        if name in SKIPPED:
-            continue
+    def write(item):
+        name, fn = item
         path = f"{out.rstrip('/')}/{name}"
-        df = fn(spark, base, **_with_as_of(fn, as_of))
-        df.write.mode("overwrite").parquet(path)
-        count = spark.read.parquet(path).count()
-        rows.append((name, path, count))
+        fn(spark, base, **_with_as_of(fn, as_of)).write.mode("overwrite").parquet(path)
+        return name, path, spark.read.parquet(path).count()
+
+    todo = [(n, f) for n, f in REPORTS.items() if n not in SKIPPED]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(write, todo))
     schema = T.StructType(
         [
             T.StructField("report", T.StringType(), False),
