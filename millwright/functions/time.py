@@ -91,21 +91,31 @@ def _floor_div(x: Column, d: int) -> Column:
     return ((x - F.pmod(x, F.lit(d))).cast("decimal(38,0)") / F.lit(d).cast("decimal(19,0)")).cast("bigint")
 
 
-def round_hours(micros: Column | str, scale: int = 2) -> Column:
-    """Hours from microseconds, rounded half away from zero, as ``decimal(18, scale)``.
+def round_units(micros: Column | str, unit_micros: int, scale: int) -> Column:
+    """A microsecond count in units of ``unit_micros``, rounded half away from zero.
 
-    Done in integer arithmetic, so a value exactly half-way is never pushed
-    the wrong way by an intermediate rounding.
+    Done in integer arithmetic, so a value at or near half-way is never
+    pushed the wrong way by an intermediate rounding.  Returns
+    ``decimal(18, scale)``.
     """
     u = _col(micros)
     unit = 10**scale
-    half = MICROS_PER_HOUR // 2
-    units = _floor_div(F.abs(u) * F.lit(unit) + F.lit(half), MICROS_PER_HOUR) * F.signum(u).cast("bigint")
+    units = _floor_div(F.abs(u) * F.lit(2 * unit) + F.lit(unit_micros), 2 * unit_micros) * F.signum(u).cast("bigint")
     return (units.cast("decimal(18,0)") * F.lit(1 / unit).cast(f"decimal({scale + 1},{scale})")).cast(
         f"decimal(18,{scale})"
     )
 
 
+def round_hours(micros: Column | str, scale: int = 2) -> Column:
+    """Hours from microseconds, rounded half away from zero, as ``decimal(18, scale)``."""
+    return round_units(micros, MICROS_PER_HOUR, scale)
+
+
+def round_minutes(micros: Column | str, scale: int = 1) -> Column:
+    """Minutes from microseconds, rounded half away from zero, as ``decimal(18, scale)``."""
+    return round_units(micros, MICROS_PER_MINUTE, scale)
+
+
 def hours_to_micros(hours: Column | str) -> Column:
     """Exact microseconds of a decimal number of hours (at most 6 decimals)."""
     return (_col(hours) * F.lit(MICROS_PER_HOUR)).cast("bigint")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from millwright import labels
 from millwright.functions import elapsed_micros, first_of_month, ntz
+from millwright.functions.time import minutes_to_micros, round_minutes
 from millwright.functions.rows import live
 from millwright.plans.overtime.reports import DEFAULT_BASE_URL
 from millwright.plans.supply.graphs import demand_reach, genealogy_edges
@@ -155,8 +156,9 @@ def evidence_variance(
         norms, (recent["batch_id"] == norms["batch_id"]) & recent["stage_id"].eqNullSafe(norms["stage_id"]), "left"
     ).drop(norms["batch_id"]).drop(norms["stage_id"])
     end = F.coalesce(F.col("finished_at"), ntz(as_of))
-    duration = elapsed_micros("started_at", end).cast("decimal(20,0)") / F.lit(60_000_000)
-    norm = F.when(F.col("quantity") > 0, F.coalesce("stage_norm", F.lit(0))).otherwise(F.lit(0))
+    elapsed = elapsed_micros("started_at", end)
+    zero = F.lit(0).cast("decimal(28,4)")
+    norm = F.when(F.col("quantity") > 0, F.coalesce(F.col("stage_norm"), zero)).otherwise(zero)
     names = people.select(F.col("id").alias("person_id"), F.col("firstname").alias("first_name"),
                           F.col("lastname").alias("last_name"))
     return (
@@ -167,13 +169,13 @@ def evidence_variance(
             "last_name",
             F.col("started_at").alias("start_time"),
             F.col("finished_at").alias("end_time"),
-            _round1(duration).alias("duration"),
+            round_minutes(elapsed).alias("duration"),
             _round1(norm).alias("norm_time"),
             F.coalesce(F.col("stage_id").cast("string"), F.lit(other_label)).alias("workplace"),
             "quantity",
             F.col("batch_id"),
             F.concat(F.lit(f"{base_url}/ui/batch/"), F.col("batch_id").cast("string")).alias("batch_url"),
-            _round1(duration - norm).alias("diff_time"),
+            round_minutes(elapsed - minutes_to_micros(norm)).alias("diff_time"),
         )
         .orderBy(F.col("start_time").desc())
     )

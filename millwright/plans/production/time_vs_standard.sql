@@ -1,0 +1,22 @@
+WITH e AS (
+  SELECT * FROM work_records WHERE deleted = false AND batch_id IS NOT NULL
+), n AS (
+  SELECT batch_id, stage_id, sum(effectiveness_standard_time_minutes) AS stage_norm FROM e GROUP BY 1, 2
+), r AS (
+  SELECT e.*, CASE WHEN e.quantity > 0 THEN coalesce(n.stage_norm, 0) ELSE 0 END AS norm,
+         CAST(epoch_us(coalesce(e.finished_at, TIMESTAMP '2027-01-01 00:00:00')) - epoch_us(e.started_at) AS HUGEINT) AS us
+  FROM e LEFT JOIN n ON n.batch_id = e.batch_id AND n.stage_id IS NOT DISTINCT FROM e.stage_id
+  WHERE e.started_at > TIMESTAMP '2027-01-01 00:00:00' - INTERVAL 30 DAY
+    AND e.started_at <= TIMESTAMP '2027-01-01 00:00:00'
+), d AS (
+  SELECT r.*, us - CAST(norm * 60000000 AS HUGEINT) AS diff_us FROM r
+)
+SELECT d.id AS evidence_id, p.firstname AS first_name, p.lastname AS last_name,
+       d.started_at AS start_time, d.finished_at AS end_time,
+       CAST(sign(us) * ((abs(us) * 20 + 60000000) // 120000000) AS DECIMAL(18,0)) * 0.1 AS duration,
+       CAST(round(norm, 1) AS DECIMAL(18,1)) AS norm_time,
+       coalesce(CAST(d.stage_id AS VARCHAR), 'Ostatní') AS workplace,
+       d.quantity, d.batch_id,
+       'https://erp.example.com/ui/batch/' || CAST(d.batch_id AS VARCHAR) AS batch_url,
+       CAST(sign(diff_us) * ((abs(diff_us) * 20 + 60000000) // 120000000) AS DECIMAL(18,0)) * 0.1 AS diff_time
+FROM d LEFT JOIN people p ON p.id = d.person_id
