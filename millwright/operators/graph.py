@@ -205,3 +205,36 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, jumps
         labels = new_labels
         if changed.isEmpty():
             return labels.select("node", F.col("label").alias("component"))
+
+
+def pair_distances(edges: DataFrame, max_depth: int) -> DataFrame:
+    """Shortest distance (1 to ``max_depth`` steps) between every pair of nodes, by path doubling.
+
+    Starting from the edges (distance 1), each round joins the distance
+    table with itself on the middle node and keeps the smaller distance per
+    pair.  After a round covering ``k`` steps every pair within ``2k`` steps
+    carries its exact shortest distance, because a shortest path splits at
+    its middle into two shortest paths of at most ``k`` steps.  So about
+    log2(``max_depth``) rounds replace ``max_depth`` breadth-first levels.
+    A node on a cycle gets a pair with itself at the cycle's length.
+    Returns ``src, dst, depth``.
+    """
+    d = cut_lineage(clean_edges(edges).withColumn("depth", F.lit(1)))
+    covered = 1
+    while covered < max_depth:
+        left = d.select(F.col("src"), F.col("dst").alias("mid"), F.col("depth").alias("d1"))
+        right = d.select(F.col("src").alias("mid"), F.col("dst"), F.col("depth").alias("d2"))
+        longer = (
+            left.join(right, "mid")
+            .select("src", "dst", (F.col("d1") + F.col("d2")).alias("depth"))
+            .filter(F.col("depth") <= max_depth)
+        )
+        merged = cut_lineage(
+            d.unionByName(longer).groupBy("src", "dst").agg(F.min("depth").cast("int").alias("depth"))
+        )
+        covered *= 2
+        changed = merged.join(d, ["src", "dst", "depth"], "left_anti")
+        d = merged
+        if changed.isEmpty():
+            break
+    return d

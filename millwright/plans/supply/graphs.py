@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.operators.graph import connected_components, reach, reach_beyond_seed, shortest_cycles
+from millwright.operators.graph import connected_components, pair_distances, reach, shortest_cycles
 from millwright.sources import read_table
 
 
@@ -40,10 +40,14 @@ def closure(seeds: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def bounded_supply_reach(batches: DataFrame, matches: DataFrame, max_depth: int = 20) -> DataFrame:
-    """Supplies each batch feeds within ``max_depth`` batch supply hops, with the fewest hops."""
-    seeds = batches.select(F.col("id").alias("seed_id")).distinct()
-    walked = reach_beyond_seed(seeds, batch_supply_edges(matches), max_depth)
-    return walked.select("seed_id", F.col("node").alias("supply_id"), F.col("depth").cast("int"))
+    """Supplies each batch feeds within ``max_depth`` batch supply hops, with the fewest hops.
+
+    Every batch is a seed, so the walk is done for all nodes at once by
+    path doubling and the pairs starting at a batch are kept.
+    """
+    seeds = batches.select(F.col("id").alias("src")).distinct()
+    pairs = pair_distances(batch_supply_edges(matches), max_depth).join(seeds, "src", "left_semi")
+    return pairs.select(F.col("src").alias("seed_id"), F.col("dst").alias("supply_id"), F.col("depth").cast("int"))
 
 
 def demand_reach(batches: DataFrame, matches: DataFrame, max_depth: int = 30) -> DataFrame:

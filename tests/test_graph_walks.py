@@ -71,3 +71,15 @@ def test_components_on_a_long_chain_and_a_cycle(spark):
     for a, b in edges:
         components.setdefault(a, {a}).add(b)
     assert set(got) == {n for e in edges for n in e}
+
+
+def test_path_doubling_matches_brute_force(spark):
+    from millwright.operators.graph import pair_distances
+
+    rnd = random.Random(23)
+    for max_depth in (3, 5):
+        edges = random_graph(rnd, nodes=14, edges=24)
+        got = {(r["src"], r["dst"]): r["depth"] for r in pair_distances(edge_df(spark, edges), max_depth).collect()}
+        nodes = {n for e in edges for n in e}
+        want = {(s, n): d for s in nodes for n, d in brute_depths(edges, s, max_depth, include_seed=False).items()}
+        assert got == want
