@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.operators.graph import connected_components, pair_distances, reach, shortest_cycles
+from millwright.session import cut_lineage
 from millwright.sources import read_table
 
 
@@ -54,20 +55,45 @@ def demand_reach(batches: DataFrame, matches: DataFrame, max_depth: int = 30) ->
     """From each batch, follow supply matches until rows carrying a demand, up to ``max_depth`` levels.
 
     Level 0 is the batch's own ``is_batch`` rows; deeper levels take every
-    row of the reached supply.  Rows with a demand end a walk and are the
-    candidates: ``seed_id, demand_id, linked_batch_id`` (the candidate's
-    supply when it is a batch) with the smallest depth.
+    row of the reached supply, and a walk never returns to a supply it has
+    passed.  Rows with a demand end a walk and are the candidates:
+    ``seed_id, demand_id, linked_batch_id`` (the candidate's supply when it
+    is a batch) with the smallest depth.
+
+    Distances between supplies come from path doubling over the rows
+    without a demand (about log2 of the depth in rounds).  A shortest path
+    never repeats a supply, so this is exact except for a seed reachable
+    again from its own first steps; those few seeds are walked breadth-first
+    with the seed blocked.
     """
     m = matches.select("used_supply_id", "using_supply_id", "is_batch", "demand_id")
     seeds = batches.select(F.col("id").alias("seed_id")).distinct()
     first = seeds.join(m.filter(F.col("is_batch") == F.lit(True)), seeds["seed_id"] == m["used_supply_id"])
     passing = F.col("demand_id").isNull() & F.col("using_supply_id").isNotNull()
-    starts = first.filter(passing & (F.col("using_supply_id") != F.col("seed_id"))).select(
-        "seed_id", F.col("using_supply_id").alias("node")
+    starts = cut_lineage(
+        first.filter(passing & (F.col("using_supply_id") != F.col("seed_id")))
+        .select("seed_id", F.col("using_supply_id").alias("node"))
+        .distinct()
     )
     edges = m.filter(passing).select(F.col("used_supply_id").alias("src"), F.col("using_supply_id").alias("dst"))
-    seed_nodes = seeds.select("seed_id", F.col("seed_id").alias("node"))
-    deeper = reach(starts, edges, max_depth=max_depth, start_depth=1, visited=seed_nodes.unionByName(starts))
+    dist = pair_distances(edges, max_depth - 1)
+    back = dist.select(F.col("src").alias("node"), F.col("dst").alias("seed_id"))
+    returns = starts.join(back, ["node", "seed_id"], "left_semi")
+    looping = returns.select("seed_id").distinct()
+    plain = starts.join(looping, "seed_id", "left_anti")
+    hops = dist.select(F.col("src").alias("node"), F.col("dst").alias("reached"), F.col("depth").alias("hops"))
+    onward = plain.join(hops, "node").select("seed_id", F.col("reached").alias("node"), (F.col("hops") + 1).alias("depth"))
+    walked = plain.withColumn("depth", F.lit(1)).unionByName(onward)
+    loop_starts = starts.join(looping, "seed_id", "left_semi")
+    seed_nodes = looping.select("seed_id", F.col("seed_id").alias("node"))
+    walked_loops = reach(
+        loop_starts, edges, max_depth=max_depth, start_depth=1, visited=seed_nodes.unionByName(loop_starts)
+    )
+    deeper = (
+        walked.unionByName(walked_loops.select("seed_id", "node", "depth"))
+        .groupBy("seed_id", "node")
+        .agg(F.min("depth").alias("depth"))
+    )
     terminal = m.filter(F.col("demand_id").isNotNull())
     reached = deeper.join(terminal, deeper["node"] == terminal["used_supply_id"]).select(
         "seed_id", "demand_id", "used_supply_id", "depth"
