@@ -100,3 +100,44 @@ def test_late_reversal_retracts_an_earlier_transfer(spark, sf0001, scratch):
     assert before == sorted(map(tuple, transfer_totals(balanced_items(early)).collect()))
     assert after == sorted(map(tuple, transfer_totals(balanced_items(moves)).collect()))
     assert before != after
+
+
+RESUME_SCRIPT = """
+import sys
+from millwright.session import checkpoint_root, local_session, table_root
+from millwright.sources import read_table
+from millwright.sources.increments import resume_daily
+
+spark = local_session(cores=2, shuffle_partitions=2)
+spark.conf.set("millwright.tables.dir", sys.argv[3])
+checkpoint_root(spark)
+stop = int(sys.argv[4]) if len(sys.argv) > 4 else None
+resume_daily(read_table(spark, sys.argv[1], "attendance_records"), sys.argv[2], stop_after=stop).count()
+print("ROOT=" + table_root(spark))
+"""
+
+
+def test_daily_attendance_resumes_in_a_new_application(spark, sf0001, scratch):
+    import os
+    import subprocess
+    import sys
+
+    script = f"{scratch}/resume.py"
+    with open(script, "w") as fh:
+        fh.write(RESUME_SCRIPT)
+    from pathlib import Path
+
+    repo = str(Path(__file__).resolve().parents[1])
+    env = dict(os.environ, PYTHONPATH=os.pathsep.join([repo, os.environ.get("PYTHONPATH", "")]))
+    root, tables = f"{scratch}/daily", f"{scratch}/tables"
+    roots = []
+    for extra in (["2"], []):
+        out = subprocess.run(
+            [sys.executable, script, sf0001, root, tables, *extra], env=env, capture_output=True, text=True, timeout=600
+        )
+        assert out.returncode == 0, out.stderr[-2000:]
+        roots += [line for line in out.stdout.splitlines() if line.startswith("ROOT=")]
+    assert roots == [f"ROOT={tables}", f"ROOT={tables}"]
+    got = spark.read.parquet(f"{root}/daily")
+    want = first_and_last(read_table(spark, sf0001, "attendance_records")).select(*got.columns)
+    assert rows(got, ["person_id", "day"]) == rows(want, ["person_id", "day"])
