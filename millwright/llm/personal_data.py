@@ -141,10 +141,11 @@ def personal_data_report(spark: SparkSession, base: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [
-        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS
-    ]
-    base_spans = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
+    def of_kind(*kinds):
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
+    base_spans = of_kind(*BASE_KINDS)
     return found.select(
         "doc_id", *counts, F.sha2(listed(base_spans), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )

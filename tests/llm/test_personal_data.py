@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from millwright.llm.personal_data import find_personal_data, passes_luhn, passes_mod97, spans_of
+from millwright.llm.personal_data import (
+    find_personal_data,
+    passes_luhn,
+    passes_mod97,
+    personal_data_report,
+    spans_of,
+)
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -51,3 +58,16 @@ def test_documents_with_odd_rows(documents):
     assert [s["kind"] for s in got[3]] == ["email"] and got[3][0]["end"] == len(long)
     assert got[4] == got[5] and got[4][0]["score"] > 0.6
     assert find_personal_data(documents([]).limit(0)).count() == 0
+
+
+def test_report_lists_the_plain_spans(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
+    report = {r["doc_id"]: r for r in personal_data_report(spark, sf001).collect()}
+    for doc_id, text in docs:
+        found = list(plain_spans(text))
+        listed = ",".join(f"{k}:{a}:{b}" for k, a, b in found)
+        row = report.pop(doc_id)
+        assert [row[f"n_{k}"] for k in PLAIN] == [sum(s[0] == k for s in found) for k in PLAIN]
+        assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+        assert row["spans"].startswith(listed)
+    assert not report
