@@ -27,9 +27,12 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(words: str, offsets: tuple[int, ...]) -> Column:
+def _seeds(number: int) -> Column:
     """One hash per word position, of the words that a seed laid there looks at."""
-    return F.transform(words, lambda _, i: F.xxhash64(*(F.get(F.col(words), i + o) for o in offsets)))
+    looked_at = SEEDS[number]
+    return F.transform(
+        "words", lambda _, i: F.xxhash64(F.lit(number), *(F.get(F.col("words"), i + o) for o in looked_at))
+    )
 
 
 def _total(numbers: Column) -> Column:
@@ -37,11 +40,11 @@ def _total(numbers: Column) -> Column:
 
 
 def _seeded(texts: DataFrame) -> DataFrame:
-    """``id, seed, at``: every seed hash of every text; those of the second pattern follow those of the first."""
-    both = F.concat(*(_seeds("words", s) for s in SEEDS))
-    return texts.select("id", F.size("words").alias("n"), F.posexplode(both).alias("place", "seed")).select(
-        "id", "n", "seed", (F.col("place") % F.col("n")).alias("at"), F.floor(F.col("place") / F.col("n")).alias("pattern")
-    )
+    """``id, n, place, seed``: all seed hashes of every text of ``n`` words; ``place % n`` is the word they begin at."""
+    # The hashes are made before they are unfolded, so that no row carries its text's whole array.
+    hashed = texts.select("id", F.size("words").alias("n"), F.concat(*map(_seeds, range(len(SEEDS)))).alias("seeds"))
+    # The outer form keeps Spark from testing the arrays' size below, where it would make them again word by word.
+    return hashed.select("id", "n", F.posexplode_outer("seeds").alias("place", "seed"))
 
 
 def benchmark_overlaps(
@@ -68,14 +71,15 @@ def benchmark_overlaps(
     ).filter("id is not null")
     sought = (
         _seeded(items)
-        .filter(F.col("at") <= F.col("n") - SEED_SPAN)
-        .select(F.col("id").alias("item"), "seed", "pattern", F.col("at").alias("item_at"))
+        .select(F.col("id").alias("item"), "seed", F.expr("place % n").alias("item_at"), F.col("n").alias("item_n"))
+        .filter(F.col("item_at") <= F.col("item_n") - SEED_SPAN)
+        .drop("item_n")
         .distinct()
     )
     hits = (
         _seeded(texts)
-        .join(broadcast_if_small(sought, most_seeds), ["seed", "pattern"])
-        .select("id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
+        .join(broadcast_if_small(sought, most_seeds), "seed")
+        .select("id", "item", F.expr("place % n - item_at").alias("shift"))
         .distinct()
     )
     found = texts.join(broadcast_if_small(hits, most_seeds), "id").join(
@@ -90,17 +94,17 @@ def benchmark_overlaps(
     length = F.least(F.size("same"), F.lit(WINDOW))
     agreeing = F.ceil(length * AGREEING / WINDOW)
     starts = F.sequence(F.lit(1), F.size("same") - length + 1)
-    return (
-        found.select("id", "item", "shift", same.alias("same"))
-        .filter(F.exists(starts, lambda s: _total(F.slice("same", s, length)) >= agreeing))
-        .groupBy("id", "item")
-        .agg(F.max(F.struct(_total(F.col("same")).alias("n"), (-F.col("shift")).alias("back"))).alias("best"))
-        .select(
-            F.col("id").alias(id_column),
-            F.col("item").alias(item_column),
-            (-F.col("best.back")).alias("at"),
-            F.col("best.n").alias("matching_words"),
-        )
+    laid = found.select("id", "item", "shift", same.alias("same")).select(
+        F.col("id").alias(id_column),
+        F.col("item").alias(item_column),
+        F.exists(starts, lambda s: _total(F.slice("same", s, length)) >= agreeing).alias("passes"),
+        _total(F.col("same")).alias("matching_words"),
+        (-F.col("shift")).alias("back"),
+    )
+    # Of several places where an item lies in a document, the fullest and then the first is told.
+    best = laid.groupBy(id_column, item_column).agg(F.max(F.struct("passes", "matching_words", "back")).alias("best"))
+    return best.filter("best.passes").select(
+        id_column, item_column, (-F.col("best.back")).alias("at"), "best.matching_words"
     )
 
 
