@@ -3,9 +3,9 @@
 A phrase is a run of 13 words.  The documents are dealt into parts of a few
 megabytes.  Each part announces every distinct phrase once, by hash, with the
 smallest document it starts in; sorting the announcements by hash tells each part
-which of its phrases start in an earlier document elsewhere.  The part then compiles
-the phrases that recur, as sequences of words, into automata and streams all of its
-documents through them to find every occurrence.  A phrase that a third of the corpus
+which of its phrases start in an earlier document elsewhere.  The part then joins the
+phrases that recur into passages, compiles these, as sequences of words, into automata
+and streams all of its documents through them to find every occurrence.  A phrase that a third of the corpus
 shares is announced once per part, however many documents hold it.
 """
 
@@ -26,8 +26,8 @@ from millwright.llm.tables import parts_for, text_table, texts_by_id
 from millwright.llm.words import Words, distinct, split_words, window_hashes
 
 PHRASE_WORDS = 13
-#: Phrases per automaton; their words fit the letters of one string.
-_AUTOMATON_PHRASES = 50_000
+#: Words of passages per automaton; they fit the letters that a string can hold.
+_AUTOMATON_WORDS = 500_000
 _OTHER_WORD, _BREAK = 1, 2
 
 
@@ -107,28 +107,58 @@ def _letters(numbers: np.ndarray) -> np.ndarray:
     return np.where(letters >= 0xD800, letters + 0x800, letters).astype("<u4")
 
 
-def _occurrences(part: _Part, recurring: np.ndarray, owner: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """First words of all occurrences of recurring phrases that have an owner before their document."""
+def _passages(part: _Part, shared: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Recurring phrases joined into passages: the first phrase place of each, and how many phrases it has.
+
+    A phrase joins the next one when neither ever occurs in this part without the other
+    and both have one owner.  So a passage occurs whole wherever one of its phrases does.
+    """
+    which, follows = part.which, np.diff(part.at) == 1
+    after = np.append(np.where(follows, which[1:], -1), -1)
+    before = np.insert(np.where(follows, which[:-1], -1), 0, -1)
+    next_of, last_of = after[part.first], before[part.first]
+    always_next, always_last = np.ones(len(part.first), bool), np.ones(len(part.first), bool)
+    always_next[which[after != next_of[which]]] = False
+    always_last[which[before != last_of[which]]] = False
+    joined = shared & always_next & (next_of >= 0)
+    joined &= shared[next_of] & always_last[next_of] & (owner[next_of] == owner)
+    heads = shared.copy()
+    heads[next_of[joined]] = False
+    start = part.first[np.flatnonzero(heads)]
+    ends = np.flatnonzero(~joined[which])
+    return start, ends[np.searchsorted(ends, start)] - start + 1
+
+
+def _occurrences(part: _Part, shared: np.ndarray, owner: np.ndarray, size: int) -> Iterator[tuple]:
+    """First words and lengths of all occurrences of passages that have an owner before their document."""
+    start, phrases = _passages(part, shared, owner)
+    lengths, row = phrases + size - 1, part.word_row
     words, word_number = distinct(part.word_hashes)
-    row = part.word_row
-    for begin in range(0, len(recurring), _AUTOMATON_PHRASES):
-        chosen = recurring[begin : begin + _AUTOMATON_PHRASES]
-        numbers = word_number[part.at[part.first[chosen]][:, None] + np.arange(size)]
+    place = np.arange(len(row)) + row
+    totals = np.cumsum(lengths)
+    begin = 0
+    while begin < len(start):
+        before = totals[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(totals, before + _AUTOMATON_WORDS, "right")))
+        size_of, at = lengths[begin:end], part.at[start[begin:end]]
+        offsets = np.cumsum(size_of) - size_of
+        numbers = word_number[np.repeat(at - offsets, size_of) + np.arange(size_of.sum())]
         used = np.unique(numbers)
         letter = np.full(len(words), _OTHER_WORD, "<u4")
         letter[used] = _letters(np.arange(len(used)))
         keys = letter[numbers].tobytes().decode("utf-32-le")
         automaton = ahocorasick.Automaton()
-        for i, value in enumerate(owner[chosen].tolist()):
-            automaton.add_word(keys[i * size : (i + 1) * size], value)
+        for i, (a, n) in enumerate(zip(offsets.tolist(), size_of.tolist())):
+            automaton.add_word(keys[a : a + n], i)
         automaton.make_automaton()
         stream = np.full(len(row) + len(part.rank), _BREAK, "<u4")
-        stream[np.arange(len(row)) + row] = letter[word_number]
-        found = np.fromiter(
-            (x for hit in automaton.iter(stream.tobytes().decode("utf-32-le")) for x in hit), np.int64
-        ).reshape(-1, 2)
-        at = np.searchsorted(np.arange(len(row)) + row, found[:, 0]) - (size - 1)
-        yield at[found[:, 1] < part.rank[row[at]]]
+        stream[place] = letter[word_number]
+        hits = automaton.iter(stream.tobytes().decode("utf-32-le"))
+        found = np.fromiter((x for hit in hits for x in hit), np.int64).reshape(-1, 2)
+        first = np.searchsorted(place, found[:, 0]) - size_of[found[:, 1]] + 1
+        late = owner[part.which[start[begin:end]]][found[:, 1]] < part.rank[row[first]]
+        yield first[late], size_of[found[late, 1]]
+        begin = end
 
 
 def _cut(part: _Part, answers: pa.Table, size: int) -> pa.Table:
@@ -142,9 +172,9 @@ def _cut(part: _Part, answers: pa.Table, size: int) -> pa.Table:
     shared = earlier.copy()
     shared[part.which[part.phrase_rank != owner[part.which]]] = True
     edges = np.zeros(len(part.word_row) + 1, np.int64)
-    for at in _occurrences(part, np.flatnonzero(shared), owner, size):
+    for at, length in _occurrences(part, shared, owner, size) if shared.any() else ():
         np.add.at(edges, at, 1)
-        np.add.at(edges, at + size, -1)
+        np.add.at(edges, at + length, -1)
     kept = np.flatnonzero(np.cumsum(edges[:-1]) == 0)
     offsets = np.searchsorted(kept, part.words.rows)
     lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), part.words.pick(kept).cast(pa.binary()))
