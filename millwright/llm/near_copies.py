@@ -4,8 +4,9 @@ A document is the set of its distinct runs of words.  Documents with the same se
 form a class, and only the smallest of each class goes on.  Signatures that agree in
 a band make two documents candidates.  In each band a first document is compared with
 the others, which settles large groups of copies in as many comparisons as they have
-members.  Only where a band still holds unlinked groups are their members compared
-across groups.  Every link is confirmed on the full sets.
+members.  Where a band still holds unlinked groups, their members are compared across
+groups if they share one of their rarest runs, without which they cannot be alike
+enough.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -129,6 +130,34 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _shared_by_groups(members: DataFrame, key: list[str]) -> DataFrame:
+    """Members whose ``key`` occurs in more than one group, with the ``largest`` of these groups."""
+    sizes = members.groupBy(*key, "group").count()
+    split = sizes.groupBy(*key).agg(
+        F.count("*").alias("groups"), F.max_by("group", F.struct("count", "group")).alias("largest")
+    )
+    return members.join(split.filter("groups > 1").drop("groups"), key)
+
+
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Of each set so many of its rarest shingles that two sets without a common one cannot be linked.
+
+    Sets that have at least ``percent`` in common share more than all but so many of
+    their shingles, in whatever order these stand.  With the rare ones first, documents
+    that only have a widespread passage in common seldom meet.  ``left`` counts the
+    set's shingles from this one on.
+    """
+    each = sets.select("id", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counted = each.join(each.groupBy("shingle").agg(F.count("*").alias("held")), "shingle")
+    first = F.slice(F.array_sort(F.collect_list(F.struct("held", "shingle"))), 1, F.expr(f"n - ceil(n * {percent} / 100) + 1").cast("int"))
+    return (
+        counted.groupBy("id", "group", "n")
+        .agg(first.alias("first"))
+        .select("id", "group", "n", F.posexplode("first").alias("at", "one"))
+        .select("id", "group", (F.col("n") - F.col("at")).alias("left"), "n", "one.shingle")
+    )
+
+
 def near_copies(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -154,8 +183,15 @@ def near_copies(
         described.filter("n > 0").groupBy(*same).agg(F.min(F.struct("id", "bands")).alias("first")).select(*same, "first.*")
     )
     members = classes.select("id", "n", F.posexplode("bands").alias("band", "value"))
-    shared = members.groupBy("band", "value").agg(F.min("id").alias("first"), F.count("*").alias("size"))
-    members = cut_lineage(members.join(shared.filter("size > 1").drop("size"), ["band", "value"]), as_table=True)
+    shared = members.groupBy("band", "value").agg(F.count("*").alias("size")).filter("size > 1")
+    members = cut_lineage(members.join(shared, ["band", "value"]), as_table=True)
+    # The original of many copies meets more documents than any copy does, so the best-met one is compared first.
+    met = members.groupBy("id").agg(F.sum("size").alias("met"))
+    firsts = members.join(met, "id").groupBy("band", "value").agg(F.max(F.struct("met", (-F.col("id")).alias("back"))).alias("top"))
+    members = cut_lineage(
+        members.drop("size").join(firsts.select("band", "value", (-F.col("top.back")).alias("first")), ["band", "value"]),
+        as_table=True,
+    )
 
     candidates = members.select("id").distinct()
     sets = cut_lineage(
@@ -168,26 +204,22 @@ def near_copies(
     links = cut_lineage(_linked(stars, sets, percent), as_table=True)
     groups = group_links(links)
 
-    # Bands that hold more than one group: all but the largest are compared with the others.
+    # Bands that hold more than one group: links between their members can still be missing.
     grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "group", F.coalesce("group", "id")
     )
-    sizes = grouped.groupBy("band", "value", "group").count()
-    split = (
-        sizes.groupBy("band", "value")
-        .agg(F.count("*").alias("groups"), F.max_by("group", F.struct("count", "group")).alias("largest"))
-        .filter("groups > 1")
-    )
-    open_members = cut_lineage(grouped.join(split, ["band", "value"]).drop("groups", "first"), as_table=True)
-    small = open_members.filter("group != largest").select(
-        "band", "value", F.col("id").alias("a"), F.col("group").alias("group_a"), F.col("n").alias("n_a")
+    unsettled = _shared_by_groups(grouped, ["band", "value"]).select("id", "group").distinct()
+    rare = cut_lineage(_shared_by_groups(_rarest_shingles(sets.join(unsettled, "id"), percent), ["shingle"]), as_table=True)
+    small = rare.filter("group != largest").select(
+        "shingle", F.col("id").alias("a"), F.col("group").alias("group_a"), F.col("n").alias("n_a"), F.col("left").alias("left_a")
     )
+    # From the first shingle that two sets share, no more can be common than either has left.
+    enough = (100 + percent) * F.least("left", "left_a") >= percent * (F.col("n") + F.col("n_a"))
     across = (
-        small.join(open_members, ["band", "value"])
-        .filter((F.col("group") != F.col("group_a")) & (100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")))
+        small.join(rare, "shingle")
+        .filter((F.col("group") != F.col("group_a")) & enough)
         .select(F.greatest("id", "a").alias("node"), F.least("id", "a").alias("to"))
         .distinct()
-        .join(stars.select(F.greatest("node", "to").alias("node"), F.least("node", "to").alias("to")), ["node", "to"], "left_anti")
     )
     more = cut_lineage(_linked(across, sets, percent), as_table=True)
     if not more.isEmpty():
