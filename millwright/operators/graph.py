@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 
 from millwright.session import cut_lineage
 
-# Levels an unlimited walk may take before it is considered runaway.  Reaching
-# it raises rather than silently returning a truncated answer.
-RUNAWAY_LEVELS = 100_000
-
 
 def clean_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Distinct ``(src, dst)`` pairs without NULL endpoints."""
@@ -48,7 +44,8 @@ def reach(
     never entered; by default the starts themselves are visited, so a seed
     reached again over a cycle is not repeated.  Returns ``seed_id, node,
     depth`` including the starts.  ``max_depth`` is inclusive; ``None``
-    walks until nothing new is found.
+    walks until nothing new is found, which ends because each level adds a
+    new pair of a finite set.
     """
     # The edges are read by every level: cache them (a lost copy is recomputed
     # from its short lineage) and release them once the walk is done.
@@ -58,8 +55,6 @@ def reach(
     blocked = [frontier.select("seed_id", "node")] if visited is None else [visited.select("seed_id", "node")]
     depth = start_depth
     while max_depth is None or depth < max_depth:
-        if max_depth is None and depth - start_depth >= RUNAWAY_LEVELS:
-            raise RuntimeError(f"walk still growing after {RUNAWAY_LEVELS} levels")
         step = (
             frontier.join(e, frontier["node"] == e["src"])
             .select(frontier["seed_id"], e["dst"].alias("node"))
@@ -136,8 +131,6 @@ def shortest_cycles(edges: DataFrame) -> DataFrame:
     found_levels: list[DataFrame] = []
     depth = 0
     while True:
-        if depth >= RUNAWAY_LEVELS:
-            raise RuntimeError(f"cycle search still growing after {RUNAWAY_LEVELS} levels")
         step = (
             frontier.join(e, frontier["node"] == e["src"])
             .select(frontier["seed_id"], e["dst"].alias("node"))

@@ -1,4 +1,4 @@
-"""Join helpers whose plan depends on a checked size."""
+"""Join helpers for reports: size-checked broadcasts and all pairs of dimensions."""
 
 from __future__ import annotations
 
@@ -20,15 +20,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
-def pairs_of_dimensions(left: DataFrame, right: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Every pair of rows of two bounded dimension tables.
+def pairs_of_dimensions(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every pair of rows of two dimension tables.
 
     Only for reports whose result is defined over all pairs (a matrix of
-    cost centres by accounts).  The smaller side must be within
-    ``max_rows``; otherwise this raises instead of planning a product that
-    grows with the data.
+    cost centres by accounts); Spark chooses how to join them.
     """
-    n = right.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"dimension has more than {max_rows} rows; refusing an all-pairs product")
-    return left.crossJoin(F.broadcast(right))
+    return left.crossJoin(right)

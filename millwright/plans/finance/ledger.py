@@ -266,7 +266,10 @@ def spend_outlook(
         "first_month",
         F.explode(F.sequence("first_month", F.trunc(last_month, "month"), F.expr("INTERVAL 1 MONTH"))).alias("month"),
     )
-    filled = grid.join(monthly, ["code", "category", "month"], "left").select(
+    # The centre without a code has a history too, so codes are compared with NULL equal to NULL.
+    spent = monthly.select(*[F.col(c).alias(f"own_{c}") for c in ("code", "category", "month")], "spent")
+    same = [F.col(c).eqNullSafe(F.col(f"own_{c}")) for c in ("code", "category", "month")]
+    filled = grid.join(spent, same, "left").select(
         "code",
         "category",
         "month",

@@ -170,7 +170,8 @@ def upsert_by_id(target: str, schema: T.StructType, partition: str, partition_va
         inc = inc.drop("_increment").withColumn(partition, partition_value)
         # Within the increment the row of the latest creation wins, as with one upsert per day.
         cols = [f.name for f in schema.fields]
-        inc = inc.select(*cols).dropDuplicates(["id"])
+        newest = F.struct(F.col("created_at").isNotNull(), "created_at")
+        inc = inc.groupBy("id").agg(F.max_by(F.struct(*cols), newest).alias("row")).select("row.*")
         old = read_existing(spark, target, schema)
         if old is None:
             new = inc

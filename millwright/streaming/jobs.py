@@ -48,7 +48,8 @@ def read_stream(
     """Read a table as a file stream with its declared schema.
 
     ``source`` names a folder into which the table's files land; without it
-    the folder ``base`` is watched for the single file ``<table>.parquet``.
+    the table ``<table>.parquet`` in ``base`` is read: its part files when it is a
+    folder, else the single file.
     ``files_per_batch`` bounds how many new files one micro-batch takes.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
@@ -56,6 +57,9 @@ def read_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if source is not None:
         return reader.parquet(source)
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/{table}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(f"{base}/{table}.parquet")
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(base)
 
 

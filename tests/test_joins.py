@@ -1,9 +1,7 @@
-"""Size-checked broadcasts and the bounded all-pairs product."""
+"""Size-checked broadcasts and all pairs of dimensions."""
 
 from __future__ import annotations
 
-import pytest
-
 from millwright.operators.joins import broadcast_if_small, pairs_of_dimensions
 
 
@@ -24,8 +22,6 @@ def test_broadcast_only_under_the_bound(spark):
     assert "broadcast" not in _plan(broadcast_if_small(big, max_rows=100)).lower()
 
 
-def test_all_pairs_refuses_a_large_dimension(spark):
-    left = spark.range(3)
-    assert pairs_of_dimensions(left, spark.range(4).withColumnRenamed("id", "other"), max_rows=10).count() == 12
-    with pytest.raises(ValueError):
-        pairs_of_dimensions(left, spark.range(20).withColumnRenamed("id", "other"), max_rows=10)
+def test_all_pairs_of_any_size(spark):
+    left, right = spark.range(3), spark.range(50_000).withColumnRenamed("id", "other")
+    assert pairs_of_dimensions(left, right).count() == 150_000

@@ -141,3 +141,15 @@ def test_daily_attendance_resumes_in_a_new_application(spark, sf0001, scratch):
     got = spark.read.parquet(f"{root}/daily")
     want = first_and_last(read_table(spark, sf0001, "attendance_records")).select(*got.columns)
     assert rows(got, ["person_id", "day"]) == rows(want, ["person_id", "day"])
+
+
+def test_stream_reads_a_table_of_part_files(spark, sf0001, tmp_path):
+    from millwright.streaming.jobs import stream_daily_attendance
+
+    punches = spark.read.parquet(f"{sf0001}/attendance_records.parquet")
+    punches.repartition(3).write.parquet(f"{tmp_path}/parts/attendance_records.parquet")
+    for table in ("people", "cost_centers"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").write.parquet(f"{tmp_path}/parts/{table}.parquet")
+    whole = stream_daily_attendance(spark, sf0001)
+    parts = stream_daily_attendance(spark, f"{tmp_path}/parts")
+    assert whole.count() > 0 and parts.exceptAll(whole).isEmpty() and whole.exceptAll(parts).isEmpty()
