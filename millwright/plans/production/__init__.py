@@ -3,6 +3,7 @@
 from millwright.plans.production.standards import (
     approx_stage_duration_quantiles,
     record_variance,
+    sales_order_labour,
     stage_month_efficiency,
     time_vs_standard,
     time_vs_standard_by_order,
@@ -12,6 +13,7 @@ from millwright.plans.production.standards import (
 __all__ = [
     "approx_stage_duration_quantiles",
     "record_variance",
+    "sales_order_labour",
     "stage_month_efficiency",
     "time_vs_standard",
     "time_vs_standard_by_order",

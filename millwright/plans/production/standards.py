@@ -2,28 +2,27 @@
 
 ``work_records`` carries, per booking, the worker minutes and the standard
 (norm) minutes of the operation; the reports compare them per record, per
-batch and stage, and per stage and month, and attribute each record's batch
-to a sales-order reference by walking the batch and supply graphs.
+stage and month, and per sales order.  ``production_evidence`` carries the
+entries of the shop floor, compared with the norm of their batch and stage.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright import labels
 from millwright.functions import elapsed_micros, first_of_month, ntz
 from millwright.functions.time import minutes_to_micros, round_minutes
 from millwright.functions.rows import live
-from millwright.plans.overtime.reports import DEFAULT_BASE_URL
-from millwright.plans.supply.graphs import demand_reach, genealogy_edges
-from millwright.operators.graph import reach
+from millwright.functions.text import localized
+from millwright.plans.orders.attribution import attributed, machines
 from millwright.sources import read_table
 
 DEFAULT_AS_OF = dt.datetime(2027, 1, 1)
+COMPANY_URL = "https://company.com"
 STD = "effectiveness_standard_time_minutes"
 
 
@@ -31,19 +30,22 @@ def _round1(c: F.Column) -> F.Column:
     return F.round(c, 1).cast("decimal(18,1)")
 
 
-def recent_records(work: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 100) -> DataFrame:
-    """Live records with a person and batch, outside delivery bills, started in (as_of - days, as_of]."""
-    since = as_of - dt.timedelta(days=days)
+def countable_records(work: DataFrame) -> DataFrame:
+    """Live records with a person and batch, outside delivery bills."""
     return live(work).filter(
         F.col("person_id").isNotNull()
         & F.col("batch_id").isNotNull()
         & F.col("delivery_bill_id").isNull()
         & F.col("delivery_bill_package_id").isNull()
-        & (F.col("started_at") > ntz(since))
-        & (F.col("started_at") <= ntz(as_of))
     )
 
 
+def recent_records(work: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 100) -> DataFrame:
+    """Countable records started in (as_of - days, as_of]."""
+    since = as_of - dt.timedelta(days=days)
+    return countable_records(work).filter((F.col("started_at") > ntz(since)) & (F.col("started_at") <= ntz(as_of)))
+
+
 def variance(work: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 100) -> DataFrame:
     """Booked minutes against the record's standard minutes, 1 dp (difference taken before rounding)."""
     return recent_records(work, as_of, days).select(
@@ -93,173 +95,152 @@ def stage_quantiles(work: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def minutes_model(
-    work: DataFrame, split: dt.datetime = dt.datetime(2026, 9, 1), accuracy: int = 10_000
+    work: DataFrame, split: dt.datetime = dt.datetime(2026, 9, 1), accuracy: int = 10_000, least_history: int = 30
 ) -> DataFrame:
     """Predict booked minutes of records from ``split`` on, learnt from the records before it.
 
-    Model: booked minutes are about the standard minutes times a stage's
-    typical overrun.  The fit is per-stage medians (sketches) of the ratio
-    booked / standard and of booked minutes, and the overall medians; a
-    record is predicted as ratio x standard minutes, else the stage's
-    median minutes, else the overall median, never below zero.  Medians are
-    robust to the dirty bookings the table holds.  Scored records' minutes
-    are not used.
+    Booked minutes are about the standard minutes times a typical overrun, else the
+    quantity times the minutes a piece takes.  Both are medians (sketches, robust to dirty
+    bookings) taken per stage and operation, then per stage, then over all records, and
+    the most specific one that is known is used; the last resort is the median of booked
+    minutes.  Predictions are never below zero.  Scored records' minutes are not used.
     """
-    history = live(work).filter(F.col("worker_minutes").isNotNull() & (F.col("started_at") < ntz(split)))
-    ratio = F.col("worker_minutes") / F.nullif(F.col(STD), F.lit(0))
-    per_stage = history.groupBy("stage_id").agg(
-        F.percentile_approx(ratio.cast("double"), 0.5, accuracy).alias("stage_ratio"),
-        F.percentile_approx(F.col("worker_minutes").cast("double"), 0.5, accuracy).alias("stage_median"),
+    minutes, std = F.col("worker_minutes").cast("double"), F.col(STD).cast("double")
+    quantity = F.col("quantity").cast("double")
+    history = live(work).filter(F.col("worker_minutes").isNotNull() & (F.col("started_at") < ntz(split))).select(
+        "stage_id",
+        "workflow_operation_id",
+        minutes.alias("minutes"),
+        F.when(std > 0, minutes / std).alias("overrun"),
+        F.when(quantity > 0, minutes / quantity).alias("piece"),
     )
-    overall = history.agg(
-        F.percentile_approx(ratio.cast("double"), 0.5, accuracy).alias("all_ratio"),
-        F.percentile_approx(F.col("worker_minutes").cast("double"), 0.5, accuracy).alias("all_median"),
-    ).withColumn("one", F.lit(1))
-    scored = live(work).filter(F.col("started_at") >= ntz(split)).select("id", "stage_id", STD)
-    # ``overall`` is one row; broadcasting it is one row per task.
+
+    def medians(level: str) -> list[F.Column]:
+        return [F.percentile_approx(c, 0.5, accuracy).alias(f"{level}_{c}") for c in ("overrun", "piece", "minutes")]
+
+    operation = history.filter(F.col("workflow_operation_id").isNotNull()).groupBy("stage_id", "workflow_operation_id").agg(
+        *medians("operation"), F.count(F.lit(1)).alias("n")
+    ).filter(F.col("n") >= least_history)
+    stage = history.groupBy("stage_id").agg(*medians("stage"))
+    scored = live(work).filter(F.col("started_at") >= ntz(split)).select(
+        "id", "stage_id", "workflow_operation_id", "quantity", STD
+    )
+    # The overall medians are one row; broadcasting it is one row per task.
     joined = (
-        scored.join(per_stage, "stage_id", "left")
-        .withColumn("one", F.lit(1))
-        .join(F.broadcast(overall), "one")
+        scored.join(operation, ["stage_id", "workflow_operation_id"], "left")
+        .join(stage, "stage_id", "left")
+        .crossJoin(F.broadcast(history.agg(*medians("all"))))
     )
-    std = F.col(STD).cast("double")
-    pred = F.coalesce(
-        F.when(std.isNotNull(), std * F.coalesce("stage_ratio", "all_ratio")),
-        F.col("stage_median"),
-        F.col("all_median"),
+
+    def known(name: str) -> F.Column:
+        return F.coalesce(*[F.col(f"{level}_{name}") for level in ("operation", "stage", "all")])
+
+    predicted = F.coalesce(
+        F.when(std > 0, std * known("overrun")), F.when(quantity > 0, quantity * known("piece")), known("minutes")
     )
-    return joined.select("id", F.greatest(pred, F.lit(0.0)).alias("predicted_minutes"))
+    return joined.select("id", F.greatest(predicted, F.lit(0.0)).alias("predicted_minutes"))
 
 
 def evidence_variance(
     people: DataFrame,
-    work: DataFrame,
+    evidence: DataFrame,
+    batches: DataFrame,
+    goods: DataFrame,
+    enum_values: DataFrame,
     as_of: dt.datetime = DEFAULT_AS_OF,
     days: int = 30,
-    base_url: str = DEFAULT_BASE_URL,
+    base_url: str = COMPANY_URL,
     other_label: str = labels.OTHER_WORKPLACE,
 ) -> DataFrame:
-    """Per production entry of the last ``days``: elapsed minutes against the batch-stage norm.
-
-    The norm is the sum of standard minutes of the whole (batch, stage)
-    history, given to every entry with a positive quantity (0 otherwise).
-    It is aggregated over all history with a map-side combined ``groupBy``
-    (so a batch and stage holding many entries costs one partial row per
-    task) and joined to the recent entries only.  Elapsed time runs to the
-    end, or to ``as_of`` while unfinished.
+    """Per work entry of the last ``days``: elapsed minutes against the batch-stage norm.
+
+    The norm is the sum of standard minutes of the whole (batch, stage) history, given to
+    every entry with a positive count (0 otherwise); entries without a batch or stage form
+    pairs of their own.  Only the history of pairs with recent entries is summed.  Elapsed
+    time runs to the end, or to ``as_of`` while unfinished.
     """
-    entries = live(work).filter(F.col("batch_id").isNotNull())
-    norms = entries.groupBy("batch_id", "stage_id").agg(F.sum(STD).alias("stage_norm"))
+    entries = live(evidence).filter(F.col("type") == "WORK")
     since = as_of - dt.timedelta(days=days)
     recent = entries.filter((F.col("started_at") > ntz(since)) & (F.col("started_at") <= ntz(as_of)))
-    recent = recent.join(
-        norms, (recent["batch_id"] == norms["batch_id"]) & recent["stage_id"].eqNullSafe(norms["stage_id"]), "left"
-    ).drop(norms["batch_id"]).drop(norms["stage_id"])
-    end = F.coalesce(F.col("finished_at"), ntz(as_of))
-    elapsed = elapsed_micros("started_at", end)
     zero = F.lit(0).cast("decimal(28,4)")
-    norm = F.when(F.col("quantity") > 0, F.coalesce(F.col("stage_norm"), zero)).otherwise(zero)
-    names = people.select(F.col("id").alias("person_id"), F.col("firstname").alias("first_name"),
-                          F.col("lastname").alias("last_name"))
+    pairs = recent.select(F.col("batch_id").alias("norm_batch"), F.col("stage_id").alias("norm_stage")).distinct()
+    same_pair = F.col("batch_id").eqNullSafe(F.col("norm_batch")) & F.col("stage_id").eqNullSafe(F.col("norm_stage"))
+    norms = (
+        entries.select("batch_id", "stage_id", "standard_time_minutes")
+        .join(pairs, same_pair, "left_semi")
+        .groupBy(F.col("batch_id").alias("norm_batch"), F.col("stage_id").alias("norm_stage"))
+        .agg(F.coalesce(F.sum("standard_time_minutes").cast("decimal(28,4)"), zero).alias("stage_norm"))
+    )
+    elapsed = elapsed_micros("started_at", F.coalesce(F.col("finished_at"), ntz(as_of)))
+    norm = F.when(F.col("count") > 0, F.col("stage_norm")).otherwise(zero)
+    names = people.select(
+        F.col("id").alias("person_id"), F.col("firstname").alias("first_name"), F.col("lastname").alias("last_name")
+    )
+    made = batches.select(F.col("id").alias("batch_id"), "number", "goods_id", F.col("finished_at").alias("batch_end_time"))
+    items = goods.select(
+        F.col("id").alias("goods_id"), "code", localized("name", ["2", "cz", "1"], raw_fallback=True).alias("goods_name")
+    )
+    places = enum_values.filter(F.col("enum_id") == "stage").select(
+        F.col("id").alias("stage_id"), F.coalesce(localized("label", ["2", "cz"]), F.col("code")).alias("place")
+    )
+    text = [F.coalesce(c, F.lit("")) for c in ("number", "code", "goods_name")]
     return (
-        recent.join(names, "person_id", "left")
+        recent.join(norms, same_pair, "left")
+        .join(names, "person_id", "left")
+        .join(made, "batch_id", "left")
+        .join(items, "goods_id", "left")
+        .join(places, "stage_id", "left")
         .select(
             F.col("id").alias("evidence_id"),
             "first_name",
             "last_name",
             F.col("started_at").alias("start_time"),
             F.col("finished_at").alias("end_time"),
+            "batch_end_time",
             round_minutes(elapsed).alias("duration"),
             _round1(norm).alias("norm_time"),
-            F.coalesce(F.col("stage_id").cast("string"), F.lit(other_label)).alias("workplace"),
-            "quantity",
-            F.col("batch_id"),
-            F.concat(F.lit(f"{base_url}/ui/batch/"), F.col("batch_id").cast("string")).alias("batch_url"),
+            F.coalesce("place", F.lit(other_label)).alias("workplace"),
+            F.col("count").alias("quantity"),
+            F.concat_ws(" ", *text).alias("batch_label"),
+            F.concat(F.lit(f"{base_url}/ui/batch/"), text[0]).alias("batch_url"),
             round_minutes(elapsed - minutes_to_micros(norm)).alias("diff_time"),
         )
         .orderBy(F.col("start_time").desc())
     )
 
 
-def order_candidates(batches: DataFrame, matches: DataFrame, seeds: DataFrame, max_depth: int = 20) -> DataFrame:
-    """Sales-order references of each seed batch with priority and depth.
-
-    1: the batch's own order item (depth 0); 2: an order item of a batch
-    related through root and repair links; 3: a consuming sales order of the
-    batch or a related one; 4: a demand the planner's supply matches end in.
-    """
-    starts = seeds.select("seed_id", F.col("seed_id").alias("node"))
-    related = reach(starts, genealogy_edges(batches), max_depth).select(
-        "seed_id", F.col("node").alias("linked_batch_id"), "depth"
-    )
-    b = batches.select(
-        F.col("id").alias("linked_batch_id"), "sales_order_item_id", "consuming_sales_order_ids"
-    )
-    rel = related.join(b, "linked_batch_id")
-    items = rel.filter(F.col("sales_order_item_id").isNotNull()).select(
-        "seed_id",
-        F.when(F.col("depth") == 0, F.lit(1)).otherwise(F.lit(2)).alias("priority"),
-        "depth",
-        "linked_batch_id",
-        F.col("sales_order_item_id").alias("sales_order_item_id"),
-        F.lit(None).cast("bigint").alias("sales_order_id"),
-    )
-    consuming = rel.select(
-        "seed_id", "depth", "linked_batch_id", F.explode("consuming_sales_order_ids").alias("sales_order_id")
-    ).filter(F.col("sales_order_id").isNotNull()).select(
-        "seed_id", F.lit(3).alias("priority"), "depth", "linked_batch_id",
-        F.lit(None).cast("bigint").alias("sales_order_item_id"), "sales_order_id",
-    )
-    planned = demand_reach(seeds.select(F.col("seed_id").alias("id")), matches, 30).select(
-        "seed_id", F.lit(4).alias("priority"), "depth", "linked_batch_id",
-        F.col("demand_id").alias("sales_order_item_id"), F.lit(None).cast("bigint").alias("sales_order_id"),
-    )
-    return items.unionByName(consuming).unionByName(planned)
-
-
-def best_reference(candidates: DataFrame) -> DataFrame:
-    """One reference per batch: lowest priority, then depth, then lowest linked batch, then highest id."""
-    order = Window.partitionBy("seed_id").orderBy(
-        "priority",
-        "depth",
-        F.col("linked_batch_id").asc_nulls_last(),
-        F.col("sales_order_id").desc_nulls_last(),
-        F.col("sales_order_item_id").desc_nulls_last(),
-    )
-    return candidates.withColumn("rn", F.row_number().over(order)).filter(F.col("rn") == 1).drop("rn")
-
-
 def record_attribution(
-    work: DataFrame,
+    records: DataFrame,
+    links: DataFrame,
+    orders: DataFrame,
     batches: DataFrame,
-    matches: DataFrame,
     people: DataFrame,
-    as_of: dt.datetime = DEFAULT_AS_OF,
-    days: int = 100,
-    base_url: str = DEFAULT_BASE_URL,
-    assignment_labels: Mapping[int, str] = labels.ASSIGNMENT_TYPE,
+    base_url: str = COMPANY_URL,
 ) -> DataFrame:
-    """Per recent work record: booked against standard minutes, with the batch's sales-order reference."""
-    recs = recent_records(work, as_of, days)
-    seeds = recs.select(F.col("batch_id").alias("seed_id")).distinct()
-    best = best_reference(order_candidates(batches, matches, seeds)).withColumnRenamed("seed_id", "batch_id")
-    label = F.create_map(*[x for k, v in sorted(assignment_labels.items()) for x in (F.lit(k), F.lit(v))])
-    names = people.select(F.col("id").alias("person_id"), F.col("firstname").alias("first_name"),
-                          F.col("lastname").alias("last_name"))
+    """Per work record: booked against standard minutes, with its batch's sales order and machine.
+
+    ``links`` names one order a batch, as :func:`millwright.plans.orders.attribution.attribute_batches` returns.
+    """
+    names = people.select(
+        F.col("id").alias("person_id"), F.col("firstname").alias("first_name"), F.col("lastname").alias("last_name")
+    )
     info = batches.select(F.col("id").alias("batch_id"), "number", F.col("finished_at").alias("batch_end_time"))
     return (
-        recs.join(names, "person_id", "left")
+        records.join(names, "person_id", "left")
         .join(info, "batch_id", "left")
-        .join(best, "batch_id", "left")
+        .join(links, "batch_id", "left")
+        .join(machines(orders), "sales_order_id", "left")
         .select(
             "id",
             "last_name",
             "first_name",
             F.coalesce(F.col("stage_id").cast("string"), F.lit(labels.OTHER_WORKPLACE)).alias("workplace"),
             "sales_order_id",
-            "sales_order_item_id",
-            F.element_at(label, F.col("priority")).alias("assignment_type"),
-            F.col("depth").alias("assignment_depth"),
+            "machine_type",
+            "serial_number",
+            "assignment_type",
+            "assignment_depth",
+            "assignment_days_difference",
             "linked_batch_id",
             F.col("started_at").alias("start_time"),
             F.col("finished_at").alias("end_time"),
@@ -275,6 +256,30 @@ def record_attribution(
     )
 
 
+def order_labour(work: DataFrame, links: DataFrame, orders: DataFrame) -> DataFrame:
+    """Booked and standard minutes of each sales order over all its batches; unattributed records form one row."""
+    zero = F.lit(0).cast("decimal(28,4)")
+    return (
+        countable_records(work)
+        .join(links.select("batch_id", "sales_order_id"), "batch_id", "left")
+        .groupBy("sales_order_id")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_distinct("batch_id").alias("batches"),
+            F.count_distinct("person_id").alias("people"),
+            F.coalesce(F.sum("worker_minutes").cast("decimal(28,4)"), zero).alias("worker_minutes"),
+            F.coalesce(F.sum(STD).cast("decimal(28,4)"), zero).alias("standard_minutes"),
+            F.min("started_at").alias("first_started_at"),
+            F.max("started_at").alias("last_started_at"),
+        )
+        .join(machines(orders), "sales_order_id", "left")
+        .select(
+            "sales_order_id", "machine_type", "serial_number", "records", "batches", "people",
+            "worker_minutes", "standard_minutes", "first_started_at", "last_started_at",
+        )
+    )
+
+
 # ---- reports over a table folder -------------------------------------------------------------
 
 
@@ -300,15 +305,24 @@ def work_minutes_model(spark: SparkSession, base: str) -> DataFrame:
 
 def time_vs_standard(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per production entry of the last 30 days, elapsed minutes against its batch-stage norm."""
-    return evidence_variance(read_table(spark, base, "people"), read_table(spark, base, "work_records"), as_of)
+    tables = ("people", "production_evidence", "batches", "goods", "enum_values")
+    return evidence_variance(*[read_table(spark, base, t) for t in tables], as_of=as_of)
 
 
 def time_vs_standard_by_order(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Per work record of the last 100 days, booked against standard minutes, tied to a sales-order reference."""
-    return record_attribution(
-        read_table(spark, base, "work_records"),
-        read_table(spark, base, "batches"),
-        read_table(spark, base, "supply_demand_matches"),
-        read_table(spark, base, "people"),
-        as_of,
+    """Per work record of the last 100 days, booked against standard minutes, tied to a sales order."""
+    records = recent_records(read_table(spark, base, "work_records"), as_of)
+    links = attributed(spark, base, records.select(F.col("batch_id").alias("seed_id")))
+    tables = ("sales_orders", "batches", "people")
+    return record_attribution(records, links, *[read_table(spark, base, t) for t in tables])
+
+
+def sales_order_labour(spark: SparkSession, base: str) -> DataFrame:
+    """Booked and standard labour minutes of every sales order over its whole history, with the machine built."""
+    work = read_table(spark, base, "work_records")
+    seeds = countable_records(work).select(F.col("batch_id").alias("seed_id"))
+    # Only ids of known batches are attributed: a record may name a missing one.
+    known = read_table(spark, base, "batches").select(F.col("id").alias("seed_id"))
+    return order_labour(
+        work, attributed(spark, base, known.join(seeds, "seed_id", "left_semi")), read_table(spark, base, "sales_orders")
     )

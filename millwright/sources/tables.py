@@ -161,6 +161,44 @@ SCHEMAS: dict[str, T.StructType] = {
         ("created_at", _TS),
         ("steps", T.ArrayType(STEP)),
     ),
+    "sales_orders": _struct(
+        ("id", _L),
+        ("created_at", _TS),
+        ("free_attributes", _S),
+        ("serial_number", _S),
+        ("items", T.ArrayType(_struct(("id", _L), ("deleted", _B)))),
+    ),
+    "production_evidence": _struct(
+        ("id", _L),
+        ("type", _S),
+        ("person_id", _L),
+        ("batch_id", _L),
+        ("stage_id", _L),
+        ("started_at", _TS),
+        ("finished_at", _TS),
+        ("count", _AMOUNT),
+        ("standard_time_minutes", _AMOUNT),
+        ("deleted", _B),
+        ("target_batch_id", _L),
+    ),
+    "goods": _struct(
+        ("id", _L),
+        ("code", _S),
+        ("name", _S),
+        ("workflow_id", _L),
+        ("free_attributes", _S),
+        ("used_in", T.ArrayType(_struct(("goods_id", _L), ("ignored", _B)))),
+        (
+            "used_by_operations",
+            T.ArrayType(_struct(("workflow_operation_id", _L), ("workflow_id", _L), ("deleted", _B))),
+        ),
+    ),
+    "enum_values": _struct(
+        ("id", _L),
+        ("enum_id", _S),
+        ("code", _S),
+        ("label", _S),
+    ),
 }
 
 

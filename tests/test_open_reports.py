@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from millwright.plans.overtime.reports import leave_risk
 from millwright.plans.overtime.requests import actual_times, overtime_requests_of
-from millwright.plans.production.standards import best_reference, order_candidates
 from millwright.sources import read_table
 from millwright.streaming.jobs import ledger_spend_stream, open_breaks_stream
-from tests.builders import table, ts
 
 
 def test_ledger_stream_equals_batch(spark, sf0001):
@@ -58,20 +56,3 @@ def test_leave_risk_formula(spark, sf001):
         k = sum(outcome[p]["actual_to"] is None for p in mine)
         assert abs(got[rid]["risk"] - (k + 5 * base) / (len(mine) + 5)) < 1e-4
         assert 0 <= got[rid]["risk"] <= 1
-
-
-def test_order_item_beats_consuming_order(spark):
-    batches = table(spark, "batches", [
-        {"id": 1, "root_batch_id": 2, "consuming_sales_order_ids": [900]},
-        {"id": 2, "root_batch_id": 3},
-        {"id": 3, "root_batch_id": 4},
-        {"id": 4, "sales_order_item_id": 77},
-        {"id": 5, "sales_order_item_id": 55, "consuming_sales_order_ids": [901]},
-    ])
-    matches = table(spark, "supply_demand_matches", [
-        {"id": 1, "used_supply_id": 1, "using_supply_id": None, "is_batch": True, "demand_id": 66},
-    ])
-    seeds = spark.createDataFrame([(1,), (5,)], "seed_id long")
-    best = {r["seed_id"]: r for r in best_reference(order_candidates(batches, matches, seeds)).collect()}
-    assert (best[1]["priority"], best[1]["depth"], best[1]["sales_order_item_id"]) == (2, 3, 77)
-    assert (best[5]["priority"], best[5]["depth"], best[5]["sales_order_item_id"]) == (1, 0, 55)
