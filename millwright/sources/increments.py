@@ -4,10 +4,11 @@ A job replays its input as increments (a month, a day, a range of days),
 in order.  Each increment is upserted by key into the target: only the
 partitions it touches are recomputed, materialised in the shared checkpoint
 folder and written back with dynamic partition overwrite.  After each
-commit the increment's key is appended to a progress table; a restarted job
-skips the increments already recorded, and re-applying an increment gives
-the same table, so a stop between the data write and the progress write
-loses and repeats nothing.
+commit the increment's key and a fingerprint of its rows are appended to a
+progress table; a restarted job skips the increments recorded with the rows
+they hold now, and applies again one that gained or changed rows.
+Re-applying an increment gives the same table, so a stop between the data
+write and the progress write loses and repeats nothing.
 """
 
 from __future__ import annotations
@@ -26,34 +27,45 @@ from millwright.sources.tables import SCHEMAS, read_table
 UNDATED = "undated"
 
 
+def read_existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class IncrementLog:
-    """Keys of the increments already committed to a target, kept as a small Parquet table."""
+    """The increments committed to a target, each with a fingerprint of its rows, as a small Parquet table."""
+
+    SCHEMA = T.StructType(
+        [
+            T.StructField("increment", T.StringType()),
+            T.StructField("content", T.StringType()),
+            T.StructField("committed_at", T.TimestampType()),
+        ]
+    )
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def done(self) -> set[str]:
-        try:
-            rows = self.spark.read.parquet(self.path).select("increment").distinct().collect()
-        except AnalysisException:
-            return set()
-        return {r["increment"] for r in rows}
+    def done(self) -> dict[str, str]:
+        """Fingerprint of each increment as it was last committed."""
+        log = read_existing(self.spark, self.path, self.SCHEMA)
+        if log is None:
+            return {}
+        return dict(map(tuple, log.groupBy("increment").agg(F.max_by("content", "committed_at")).collect()))
 
-    def record(self, keys: list[str]) -> None:
-        """Append the keys of one commit (one small file per commit)."""
-        self.spark.createDataFrame([(k,) for k in keys], "increment string").coalesce(1).withColumn(
+    def record(self, increments: dict[str, str]) -> None:
+        """Append the increments of one commit (one small file per commit)."""
+        self.spark.createDataFrame(list(increments.items()), "increment string, content string").coalesce(1).withColumn(
             "committed_at", F.current_timestamp()
         ).write.mode("append").parquet(self.path)
 
 
-def read_existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
     """Replace only the partitions of ``path`` present in ``df``."""
     (
@@ -65,11 +77,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
     )
 
 
-def increment_keys(df: DataFrame, key: F.Column) -> list[str]:
-    """Distinct increment keys in order, undated rows last (a short list: one key per period)."""
-    keys = [r[0] for r in df.select(key.alias("k")).distinct().collect()]
-    dated = sorted(k for k in keys if k != UNDATED)
-    return dated + ([UNDATED] if UNDATED in keys else [])
+def increment_contents(df: DataFrame, key: str) -> dict[str, str]:
+    """Increment keys in order, undated rows last, each with a fingerprint of its rows (one entry per period)."""
+    row_hash = F.xxhash64(*[c for c in df.columns if c != key]).cast("decimal(38,0)")
+    print_of = F.concat_ws(":", F.count(F.lit(1)), F.sum(row_hash))
+    found = dict(map(tuple, df.groupBy(key).agg(print_of).collect()))
+    return {k: found[k] for k in sorted(found, key=lambda k: (k == UNDATED, k))}
 
 
 def replay(
@@ -82,64 +95,87 @@ def replay(
 ) -> int:
     """Apply ``source`` increment by increment (``group`` consecutive keys per commit).
 
-    Increments already in ``log`` are skipped.  ``stop_after`` ends the run
+    Increments that ``log`` holds with the same rows are skipped.  ``stop_after`` ends the run
     after that many commits, as a stopped job would.  Returns the commits made.
     """
     tagged = source.withColumn("_increment", key)
     done = log.done()
-    pending = [k for k in increment_keys(tagged, F.col("_increment")) if k not in done]
+    contents = increment_contents(tagged, "_increment")
+    pending = [k for k, content in contents.items() if done.get(k) != content]
     commits = 0
     for start in range(0, len(pending), group):
         if stop_after is not None and commits >= stop_after:
             break
         batch = pending[start : start + group]
         apply(tagged.filter(F.col("_increment").isin(batch)), batch[-1])
-        log.record(batch)
+        log.record({k: contents[k] for k in batch})
         commits += 1
     return commits
 
 
+def upserted(old: DataFrame | None, inc: DataFrame, partition: str, newest: str, also: DataFrame | None = None) -> DataFrame:
+    """The touched partitions of ``old`` after ``inc`` is upserted by ``id``.
+
+    Of all versions of an id the one with the latest ``newest`` stays, whatever order they
+    arrive in; of equally late ones, the one that arrived last.  An id that moved to another
+    partition leaves a row marked ``superseded`` in the old one, so that a partition losing
+    its last row is still rewritten.  ``also`` names further partitions to return.
+    """
+    fields = [c for c in inc.columns if c != "superseded"]
+    inc = inc.withColumn("superseded", F.lit(False)).withColumn("_incoming", F.lit(True))
+    if old is None:
+        versions, places = inc, inc.select("id", partition)
+    else:
+        same = old.join(inc.select("id").distinct(), "id", "left_semi")
+        versions = inc.unionByName(same.filter(~F.col("superseded")).withColumn("_incoming", F.lit(False)))
+        places = inc.select("id", partition).unionByName(same.select("id", partition))
+    order = F.struct(F.col(newest).isNotNull(), newest, "_incoming")
+    winners = versions.groupBy("id").agg(F.max_by(F.struct(*fields), order).alias("row")).select("row.*")
+    home = winners.select("id", F.col(partition).alias("_home"))
+    left = (
+        places.distinct().join(home, "id").filter(~F.col(partition).eqNullSafe(F.col("_home"))).drop("_home")
+        .withColumn("superseded", F.lit(True))
+    )
+    new = winners.withColumn("superseded", F.lit(False)).unionByName(left, allowMissingColumns=True)
+    if old is None:
+        return new
+    touched = places.select(partition)
+    touched = (touched if also is None else touched.unionByName(also)).distinct()
+    others = old.join(touched, old[partition].eqNullSafe(touched[partition]), "left_semi")
+    return new.unionByName(others.join(inc.select("id"), "id", "left_anti"))
+
+
 # ---- stock moves: monthly upsert with reversal marks -------------------------------------------
 
 STOCK_SCHEMA = T.StructType(
     list(SCHEMAS["stock_moves"].fields)
-    + [T.StructField("reversed", T.BooleanType(), True), T.StructField("move_month", T.DateType(), True)]
+    + [
+        T.StructField("reversed", T.BooleanType(), True),
+        T.StructField("superseded", T.BooleanType(), True),
+        T.StructField("move_month", T.DateType(), True),
+    ]
 )
 
 
 def upsert_stock_increment(target: str) -> Callable[[DataFrame, str], None]:
     """An increment applier that upserts stock moves by id and marks reversed moves."""
 
+    def cancelled(moves: DataFrame) -> DataFrame:
+        ids = moves.select(F.col("cancelled_stock_move_id").alias("id"))
+        return ids.filter(F.col("id").isNotNull()).distinct()
+
     def apply(inc: DataFrame, _: str) -> None:
-        spark = inc.sparkSession
-        inc = inc.drop("_increment").withColumn("move_month", first_of_month("moved_at"))
-        old = read_existing(spark, target, STOCK_SCHEMA)
-        refs = inc.filter(F.col("cancelled_stock_move_id").isNotNull()).select(
-            F.col("cancelled_stock_move_id").alias("id")
-        ).distinct()
-        if old is None:
-            referenced = refs
-            touched_old = None
-        else:
-            old_refs = old.filter(F.col("cancelled_stock_move_id").isNotNull()).select(
-                F.col("cancelled_stock_move_id").alias("id")
-            )
-            referenced = refs.unionByName(old_refs).distinct()
-            months = inc.select("move_month").unionByName(
-                old.join(refs, "id", "left_semi").select("move_month")
-            ).distinct()
-            touched_old = old.join(months, old["move_month"].eqNullSafe(months["move_month"]), "left_semi").join(
-                inc.select("id"), "id", "left_anti"
-            )
-            touched_old = touched_old.join(refs.withColumn("hit", F.lit(True)), "id", "left").withColumn(
-                "reversed", F.col("reversed") | F.coalesce("hit", F.lit(False))
-            ).drop("hit")
-        fresh = inc.join(referenced.withColumn("hit", F.lit(True)), "id", "left").withColumn(
-            "reversed", F.coalesce("hit", F.lit(False))
-        ).drop("hit")
-        cols = [f.name for f in STOCK_SCHEMA.fields]
-        new = fresh.select(*cols) if touched_old is None else fresh.select(*cols).unionByName(touched_old.select(*cols))
-        overwrite_partitions(cut_lineage(new), target, "move_month")
+        inc = inc.drop("_increment").withColumn("move_month", first_of_month("moved_at")).withColumn("reversed", F.lit(False))
+        old = read_existing(inc.sparkSession, target, STOCK_SCHEMA)
+        hits = cancelled(inc)
+        # Earlier moves that this increment reverses are rewritten with it.
+        also = None if old is None else old.join(hits, "id", "left_semi").select("move_month")
+        new = upserted(old, inc, "move_month", "moved_at", also)
+        hits = hits if old is None else hits.unionByName(cancelled(old)).distinct()
+        new = new.join(hits.withColumn("hit", F.lit(True)), "id", "left").withColumn(
+            "reversed", F.coalesce("reversed", F.lit(False)) | F.coalesce("hit", F.lit(False))
+        )
+        overwrite_partitions(cut_lineage(new.select(*STOCK_SCHEMA.names)), target, "move_month")
 
     return apply
 
@@ -151,38 +187,24 @@ def merge_stock_increments(
     spark = moves.sparkSession
     key = F.coalesce(F.date_format("moved_at", "yyyy-MM"), F.lit(UNDATED))
     replay(moves, key, upsert_stock_increment(target), IncrementLog(spark, progress), months_per_commit, stop_after)
-    cols = [f.name for f in STOCK_SCHEMA.fields if f.name != "move_month"]
-    return spark.read.schema(STOCK_SCHEMA).parquet(target).select(*cols)
+    return spark.read.schema(STOCK_SCHEMA).parquet(target).filter(~F.col("superseded")).drop("superseded", "move_month")
 
 
 # ---- work records: daily upsert into start-day partitions ---------------------------------------
 
 WORK_SCHEMA = T.StructType(
-    list(SCHEMAS["work_records"].fields) + [T.StructField("start_day", T.DateType(), True)]
+    list(SCHEMAS["work_records"].fields)
+    + [T.StructField("superseded", T.BooleanType(), True), T.StructField("start_day", T.DateType(), True)]
 )
 
 
-def upsert_by_id(target: str, schema: T.StructType, partition: str, partition_value: F.Column):
-    """An increment applier that upserts rows by ``id`` into a table partitioned by ``partition``."""
+def upsert_work_increment(target: str) -> Callable[[DataFrame, str], None]:
+    """An increment applier that upserts work records by id into the partition of their start day."""
 
     def apply(inc: DataFrame, _: str) -> None:
-        spark = inc.sparkSession
-        inc = inc.drop("_increment").withColumn(partition, partition_value)
-        # Within the increment the row of the latest creation wins, as with one upsert per day.
-        cols = [f.name for f in schema.fields]
-        newest = F.struct(F.col("created_at").isNotNull(), "created_at")
-        inc = inc.groupBy("id").agg(F.max_by(F.struct(*cols), newest).alias("row")).select("row.*")
-        old = read_existing(spark, target, schema)
-        if old is None:
-            new = inc
-        else:
-            parts = inc.select(partition).unionByName(old.join(inc.select("id"), "id", "left_semi").select(partition))
-            parts = parts.distinct()
-            kept = old.join(parts, old[partition].eqNullSafe(parts[partition]), "left_semi").join(
-                inc.select("id"), "id", "left_anti"
-            )
-            new = inc.unionByName(kept.select(*cols))
-        overwrite_partitions(cut_lineage(new), target, partition)
+        inc = inc.drop("_increment").withColumn("start_day", F.to_date("started_at"))
+        new = upserted(read_existing(inc.sparkSession, target, WORK_SCHEMA), inc, "start_day", "created_at")
+        overwrite_partitions(cut_lineage(new.select(*WORK_SCHEMA.names)), target, "start_day")
 
     return apply
 
@@ -198,9 +220,8 @@ def merge_work_increments(
     """
     spark = work.sparkSession
     key = F.coalesce(F.date_format("created_at", "yyyy-MM-dd"), F.lit(UNDATED))
-    apply = upsert_by_id(target, WORK_SCHEMA, "start_day", F.to_date("started_at"))
-    replay(work, key, apply, IncrementLog(spark, progress), days_per_commit, stop_after)
-    return spark.read.schema(WORK_SCHEMA).parquet(target).select(*[f.name for f in WORK_SCHEMA.fields])
+    replay(work, key, upsert_work_increment(target), IncrementLog(spark, progress), days_per_commit, stop_after)
+    return spark.read.schema(WORK_SCHEMA).parquet(target).filter(~F.col("superseded")).drop("superseded")
 
 
 # ---- daily attendance: resumable partial aggregates ---------------------------------------------

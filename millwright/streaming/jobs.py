@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +29,7 @@ from pyspark.sql import types as T
 from millwright.functions import first_of_month
 from millwright.plans.warehouse.transfers import ITEM_KEYS, balanced_items, transfer_totals
 from millwright.session import cut_lineage, source_tag, table_root
+from millwright.sources.increments import read_existing
 from millwright.sources.tables import SCHEMAS
 
 KEY_COLS = {
@@ -63,17 +63,10 @@ def read_stream(
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(base)
 
 
-def _existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def upsert_keys(batch: DataFrame, target: str, keys: list[str]) -> None:
     """Replace the rows of ``target`` whose keys appear in ``batch`` by ``batch``'s rows (NULL keys equal)."""
     spark = batch.sparkSession
-    old = _existing(spark, target, batch.schema)
+    old = read_existing(spark, target, batch.schema)
     if old is None:
         new = batch
     else:
@@ -98,7 +91,7 @@ def run_available(query_df: DataFrame, checkpoint: str, handler: Callable[[DataF
 
 
 def _result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    existing = _existing(spark, path, schema)
+    existing = read_existing(spark, path, schema)
     return existing if existing is not None else spark.createDataFrame([], schema)
 
 
@@ -218,7 +211,7 @@ def open_breaks_stream(
         touched = batch.select("person_id", "day").distinct()
         cond = raw["person_id"].eqNullSafe(touched["person_id"]) & raw["day"].eqNullSafe(touched["day"])
         recomputed = open_leaves(raw.join(touched, cond, "left_semi"))
-        old = _existing(spark, target, OPEN_SCHEMA)
+        old = read_existing(spark, target, OPEN_SCHEMA)
         if old is None:
             new = recomputed
         else:
@@ -272,7 +265,7 @@ def transfer_totals_stream(
         item_moves = raw.join(touched, _keys_match(raw, touched), "left_semi")
         rebuilt = balanced_items(item_moves.unionByName(reversal_rows).distinct())
         rebuilt = rebuilt.join(touched, _keys_match(rebuilt, touched), "left_semi")
-        old = _existing(spark, items_path, rebuilt.schema)
+        old = read_existing(spark, items_path, rebuilt.schema)
         items = rebuilt if old is None else old.join(touched, _keys_match(old, touched), "left_anti").unionByName(rebuilt)
         items = cut_lineage(items, as_table=True)
         items.write.mode("overwrite").parquet(items_path)

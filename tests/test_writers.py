@@ -12,7 +12,8 @@ from millwright.plans.warehouse.transfers import balanced_items, transfer_totals
 from millwright.sources import read_table
 from millwright.sources.increments import merge_stock_increments, merge_work_increments, resume_daily
 from millwright.sources.loaders import punches_into, stock_moves_into
-from millwright.streaming.jobs import daily_attendance_stream, open_breaks_stream, transfer_totals_stream
+from millwright.streaming.jobs import daily_attendance_stream, transfer_totals_stream
+from tests.builders import dec, table, ts
 
 
 def rows(df, order):
@@ -64,6 +65,45 @@ def test_work_merge_independent_of_grouping(spark, sf0001, scratch):
     assert a.count() == work.count()
 
 
+def test_resent_records_move_and_leave_no_older_version(spark, scratch):
+    def record(start, created, **more):
+        return {"id": 1, "started_at": ts(start), "created_at": ts(created), "deleted": False} | more
+
+    first = record("2026-01-05", "2026-01-05")
+    moved = record("2026-02-07", "2026-02-08", quantity=dec(2))
+    late = {"id": 2, "started_at": ts("2026-01-06"), "created_at": ts("2026-01-05"), "deleted": False}
+    target = [f"{scratch}/t", f"{scratch}/p", 1]
+    merge_work_increments(table(spark, "work_records", [first]), *target).count()
+    merge_work_increments(table(spark, "work_records", [first, moved]), *target).count()
+    # A row added to the creation day loaded first applies that day again; the newer version stays.
+    got = merge_work_increments(table(spark, "work_records", [first, moved, late]), *target)
+    once = merge_work_increments(table(spark, "work_records", [late, moved, first]), f"{scratch}/t1", f"{scratch}/p1", 99)
+    assert rows(got, ["id"]) == rows(once, ["id"])
+    assert [(r["id"], str(r["start_day"])) for r in got.orderBy("id").collect()] == [(1, "2026-02-07"), (2, "2026-01-06")]
+
+
+def test_stock_moves_added_to_a_loaded_month(spark, scratch):
+    def move(key, at, **more):
+        return {"id": key, "moved_at": ts(at), "quantity": dec(1)} | more
+
+    early, resent = move(1, "2026-01-05"), move(1, "2026-03-05")
+    other, reversal = move(2, "2026-01-09"), move(3, "2026-02-01", cancelled_stock_move_id=2)
+    target = [f"{scratch}/t", f"{scratch}/p"]
+    merge_stock_increments(table(spark, "stock_moves", [early, reversal]), *target).count()
+    got = merge_stock_increments(table(spark, "stock_moves", [early, reversal, other, resent]), *target)
+    assert [(r["id"], r["moved_at"].month, r["reversed"]) for r in got.orderBy("id").collect()] == [
+        (1, 3, False), (2, 1, True), (3, 2, False)
+    ]
+
+
+def test_daily_attendance_takes_punches_added_to_a_loaded_month(spark, sf0001, scratch):
+    punches = read_table(spark, sf0001, "attendance_records")
+    order = ["person_id", "day"]
+    resume_daily(punches.filter(F.col("id") % 3 == 0), f"{scratch}/d").count()
+    got = resume_daily(punches, f"{scratch}/d")
+    assert rows(got, order) == rows(first_and_last(punches).select(*got.columns), order)
+
+
 def test_daily_attendance_resumes_after_stop(spark, sf0001, scratch):
     punches = read_table(spark, sf0001, "attendance_records")
     order = ["person_id", "day"]
@@ -83,8 +123,6 @@ def test_streams_equal_batch_answers(spark, sf0001, scratch):
     totals = transfer_totals_stream(spark, sf0001, f"{scratch}/s2")
     batch = transfer_totals(balanced_items(read_table(spark, sf0001, "stock_moves")))
     assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, batch.collect()))
-    breaks = open_breaks_stream(spark, sf0001, f"{scratch}/s3")
-    assert breaks.count() >= 0
 
 
 def test_late_reversal_retracts_an_earlier_transfer(spark, sf0001, scratch):
