@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import inspect
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -28,17 +29,28 @@ SKIPPED = {
 }
 
 
-def _with_as_of(fn, as_of: dt.datetime):
-    params = inspect.signature(fn).parameters
-    if "as_of" not in params:
-        return {}
-    default = params["as_of"].default
-    if isinstance(default, dt.datetime):
-        return {"as_of": as_of + (default - DEFAULT_AS_OF)}
-    if isinstance(default, dt.date):
-        # Keep the report's own offset: a cut-off day before a midnight stays the day before.
-        return {"as_of": (as_of + (dt.datetime.combine(default, dt.time(0)) - DEFAULT_AS_OF)).date()}
-    return {}
+def parameters_at(report: Callable, as_of: dt.datetime) -> dict:
+    """Date parameters of ``report`` moved from the default as-of time to ``as_of``.
+
+    Years, and periods that start or end with a year, move by whole years to the year that
+    ``as_of`` closes or falls in; other dates keep their distance from the as-of time.
+    """
+    moment = dt.timedelta(microseconds=1)
+    years = (as_of - moment).year - (DEFAULT_AS_OF - moment).year
+    moved = {}
+    for name, parameter in inspect.signature(report).parameters.items():
+        default = parameter.default
+        if name == "year" and isinstance(default, int):
+            moved[name] = default + years
+        elif isinstance(default, dt.date):
+            if name != "as_of" and (default.month, default.day) == (1, 1):
+                moved[name] = default.replace(year=default.year + years)
+            elif isinstance(default, dt.datetime):
+                moved[name] = as_of + (default - DEFAULT_AS_OF)
+            else:
+                # A cut-off day before a midnight stays the day before.
+                moved[name] = (as_of + (dt.datetime.combine(default, dt.time(0)) - DEFAULT_AS_OF)).date()
+    return moved
 
 
 def run_reports(
@@ -46,10 +58,8 @@ def run_reports(
 ) -> DataFrame:
     """Write every report for ``as_of`` to ``out/<report>`` and return one row per report.
 
-    Each report's own as-of parameter is moved by the same amount as
-    ``as_of`` differs from the default (a report whose default is the day
-    before the default midnight gets the day before ``as_of``).  Each report
-    is written by its own Spark job; ``parallel`` reports are submitted at
+    The reports' years, periods and as-of times follow ``as_of`` (see
+    :func:`parameters_at`).  Each report is written by its own Spark job; ``parallel`` reports are submitted at
     once from driver threads, so the many small jobs of graph walks overlap
     with other reports instead of leaving the cluster idle between them.
     The returned rows name the report, its folder and its row count.
@@ -61,7 +71,7 @@ def run_reports(
     def write(item):
         name, fn = item
         path = f"{out.rstrip('/')}/{name}"
-        fn(spark, base, **_with_as_of(fn, as_of)).write.mode("overwrite").parquet(path)
+        fn(spark, base, **parameters_at(fn, as_of)).write.mode("overwrite").parquet(path)
         return name, path, spark.read.parquet(path).count()
 
     todo = [(n, f) for n, f in REPORTS.items() if n not in SKIPPED]
