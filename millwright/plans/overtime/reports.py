@@ -203,8 +203,8 @@ def leave_risk(
     """Chance that no real leave gets recorded for each new overtime request.
 
     Requests planned before ``new_from`` are history: each either found a
-    real leave or not (see :func:`actual_times`); requests without an end, or with one
-    before their start, say nothing about it and are left out.  A person's risk is their
+    real leave or not (see :func:`actual_times`); requests without an end, or with none
+    after their start, say nothing about it and are left out.  A person's risk is their
     share of requests without a leave, shrunk towards everybody's share with
     the weight of ``prior_weight`` requests (a beta prior), so people with
     little history get the common rate.  Requests planned from ``new_from``
@@ -212,7 +212,7 @@ def leave_risk(
     """
     outcome = actual_times(requests, punches, as_of)
     past = outcome.filter(F.col("planned_from") < ntz(new_from)).join(
-        requests.filter(F.col("planned_to") >= F.col("planned_from")).select("request_id", "person_id"), "request_id"
+        requests.filter(F.col("planned_to") > F.col("planned_from")).select("request_id", "person_id"), "request_id"
     )
     missed = F.col("actual_to").isNull()
     per_person = past.groupBy("person_id").agg(

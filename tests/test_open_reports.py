@@ -47,7 +47,10 @@ def test_leave_risk_formula(spark, sf001):
     got = {r["request_id"]: r for r in leave_risk(reqs, punches, new_from).collect()}
     outcome = {r["request_id"]: r for r in actual_times(reqs, punches).collect()}
     person = {r["request_id"]: r["person_id"] for r in reqs.collect()}
-    past = [rid for rid, r in outcome.items() if r["planned_from"] is not None and r["planned_from"] < new_from]
+    usable = {r["request_id"] for r in reqs.collect()
+              if r["planned_from"] is not None and r["planned_to"] is not None and r["planned_to"] > r["planned_from"]}
+    past = [rid for rid in usable if outcome[rid]["planned_from"] < new_from]
+    assert len(past) < sum(r["planned_from"] is not None and r["planned_from"] < new_from for r in outcome.values())
     base = sum(outcome[rid]["actual_to"] is None for rid in past) / len(past)
     new = [rid for rid, r in outcome.items() if r["planned_from"] is not None and r["planned_from"] >= new_from]
     assert set(got) == set(new)
