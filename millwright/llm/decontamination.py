@@ -1,6 +1,6 @@
 """Benchmark passages in training documents, found through spaced seeds.
 
-A seed is a pattern over ten consecutive words that looks at six of them and ignores
+A seed is a pattern over consecutive words that looks at five of them and ignores
 the rest, so a passage is still found when some of its words were replaced.  The
 seeds of the benchmark, hashed, are joined with those of every document.  Around each
 hit the benchmark item is laid beside the document, and the passage counts when ten
@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from millwright.llm.tables import text_table
 from millwright.operators.joins import broadcast_if_small
 
-#: The word positions each seed looks at.
-SEEDS = ((0, 1, 3, 4, 8, 9), (0, 2, 5, 7, 8, 9))
-SEED_SPAN = 10
+#: The word positions each seed looks at.  However the words that may differ are spread, one of these lies between them.
+SEEDS = ((0, 1, 2, 4, 5), (0, 1, 2, 8, 9), (0, 1, 3, 5, 6))
 WINDOW, AGREEING = 13, 10
+#: Shorter items must stand word for word.
+SHORTEST_VARIED = 10
 
 
 def _word_hashes(text: Column) -> Column:
@@ -27,24 +28,21 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(number: int) -> Column:
-    """One hash per word position, of the words that a seed laid there looks at."""
-    looked_at = SEEDS[number]
-    return F.transform(
-        "words", lambda _, i: F.xxhash64(F.lit(number), *(F.get(F.col("words"), i + o) for o in looked_at))
-    )
-
-
 def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), lambda a, b: a + b)
 
 
-def _seeded(texts: DataFrame) -> DataFrame:
-    """``id, n, place, seed``: all seed hashes of every text of ``n`` words; ``place % n`` is the word they begin at."""
-    # The hashes are made before they are unfolded, so that no row carries its text's whole array.
-    hashed = texts.select("id", F.size("words").alias("n"), F.concat(*map(_seeds, range(len(SEEDS)))).alias("seeds"))
-    # The outer form keeps Spark from testing the arrays' size below, where it would make them again word by word.
-    return hashed.select("id", "n", F.posexplode_outer("seeds").alias("place", "seed"))
+def _seeded(texts: DataFrame, seeds: list[tuple[int, ...]]) -> DataFrame:
+    """``id, n, place, number, seed``: the hash of every seed laid at every word of every text of ``n`` words."""
+    # The outer forms keep Spark from testing the arrays' size below, where it would make them again word by word.
+    placed = texts.select("id", "words", F.posexplode_outer("words").alias("place", "word"))
+    hashes = [
+        F.xxhash64(F.lit(number), *(F.get("words", F.col("place") + o) for o in looked_at))
+        for number, looked_at in enumerate(seeds)
+    ]
+    return placed.select(
+        "id", F.size("words").alias("n"), "place", F.posexplode_outer(F.array(*hashes)).alias("number", "seed")
+    )
 
 
 def benchmark_overlaps(
@@ -60,27 +58,39 @@ def benchmark_overlaps(
 
     ``at`` is the word of the document that the item's first word falls on (it can lie
     before the first), ``matching_words`` how many of the item's words stand in their
-    place.  A passage counts when 10 of 13 consecutive words agree, or three quarters
-    of a shorter item; items of fewer than ten words have no seed and are never found.
-    Null texts hold nothing, and rows without an id are left out.  The benchmark's seeds are broadcast only while there are at most
-    ``most_seeds``; beyond that the join shuffles.
+    place.  A passage counts when 10 of 13 consecutive words agree, or as large a share
+    of a shorter item; items of fewer than ten words count when all their words agree.
+    Null and blank texts hold nothing, and rows without an id are left out.  The
+    benchmark's seeds are broadcast only while there are at most ``most_seeds``; beyond
+    that the join shuffles.
     """
     texts = docs.select(F.col(id_column).alias("id"), _word_hashes(F.col(text_column)).alias("words")).filter("id is not null")
-    items = benchmark.select(
-        F.col(item_column).alias("id"), _word_hashes(F.col(item_text_column)).alias("words")
-    ).filter("id is not null")
+    item_text = F.btrim(F.col(item_text_column), F.lit(" \t\n\x0b\x0c\r"))
+    items = (
+        benchmark.filter(item_text != "")
+        .select(F.col(item_column).alias("id"), _word_hashes(item_text).alias("words"))
+        .filter("id is not null")
+    )
+    # Every length of short items needs a seed of its own, which looks at all words.
+    short = items.select(F.size("words").alias("n")).filter(F.col("n") < SHORTEST_VARIED).distinct().collect()
+    seeds = [*SEEDS, *(tuple(range(n)) for n in sorted(r["n"] for r in short))]
+    span = F.get(F.array(*(F.lit(looked_at[-1] + 1) for looked_at in seeds)), F.col("number"))
+    fits = F.when(F.col("number") < len(SEEDS), F.col("n") >= SHORTEST_VARIED).otherwise(F.col("n") == span)
     sought = (
-        _seeded(items)
-        .select(F.col("id").alias("item"), "seed", F.expr("place % n").alias("item_at"), F.col("n").alias("item_n"))
-        .filter(F.col("item_at") <= F.col("item_n") - SEED_SPAN)
-        .drop("item_n")
+        _seeded(items, seeds)
+        .filter(fits & (F.col("place") + span <= F.col("n")))
+        .select(F.col("id").alias("item"), "seed", F.col("place").alias("item_at"), F.col("n").alias("item_n"))
         .distinct()
     )
+    # A short item is the same wherever it stands, so its first place is enough.
+    shift = F.col("place") - F.col("item_at")
     hits = (
-        _seeded(texts)
+        _seeded(texts, seeds)
+        .select("id", "place", "seed")
         .join(broadcast_if_small(sought, most_seeds), "seed")
-        .select("id", "item", F.expr("place % n - item_at").alias("shift"))
-        .distinct()
+        .groupBy("id", "item", F.when(F.col("item_n") >= SHORTEST_VARIED, shift).alias("varied"))
+        .agg(F.min(shift).alias("shift"))
+        .drop("varied")
     )
     found = texts.join(broadcast_if_small(hits, most_seeds), "id").join(
         items.select(F.col("id").alias("item"), F.col("words").alias("item_words")), "item"
@@ -92,7 +102,7 @@ def benchmark_overlaps(
         ).otherwise(0),
     )
     length = F.least(F.size("same"), F.lit(WINDOW))
-    agreeing = F.ceil(length * AGREEING / WINDOW)
+    agreeing = F.when(length < SHORTEST_VARIED, length).otherwise(F.ceil(length * AGREEING / WINDOW))
     starts = F.sequence(F.lit(1), F.size("same") - length + 1)
     laid = found.select("id", "item", "shift", same.alias("same")).select(
         F.col("id").alias(id_column),

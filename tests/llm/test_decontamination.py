@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 from millwright.llm.decontamination import benchmark_overlaps, without_benchmark_text
 
@@ -38,3 +39,23 @@ def test_planted_passages_are_found_and_clean_texts_are_not(spark, documents):
     assert {r["doc_id"] for r in clean.collect()} == {r[0] for r in rows} - {e[0] for e in expected}
     assert benchmark_overlaps(docs.limit(0), benchmark).count() == 0
     assert benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
+
+
+def test_every_allowed_replacement_is_found(spark, documents):
+    items, rows = [], []
+    for n, replaced in ((10, 2), (11, 2), (12, 2), (13, 3)):
+        words = [f"w{n}_{i}" for i in range(n)]
+        items.append((n, " ".join(words)))
+        for places in combinations(range(n), replaced):
+            rows.append((len(rows), " ".join("other" if i in places else w for i, w in enumerate(["before", *words], -1))))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = benchmark_overlaps(documents(rows), benchmark).collect()
+    assert sorted(r["doc_id"] for r in got) == [i for i, _ in rows] and {r["at"] for r in got} == {1}
+
+
+def test_short_items_are_found_word_for_word(spark, documents):
+    items = [(1, "Yes"), (2, " what is\tthe capital of France?\n"), (3, "a b c d e f g h i"), (4, " "), (5, "")]
+    rows = ["no, yes and yes", "So what is the capital of france? Yes", "what is the capital of Spain?", "a b c d e f g h j", "", " "]
+    rows.append("0 a b c d e f g h i")
+    got = benchmark_overlaps(documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 1, 1), (1, 1, 7, 1), (1, 2, 1, 6), (6, 3, 1, 9)]
