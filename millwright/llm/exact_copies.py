@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.llm.tables import text_table, texts_by_id
@@ -151,7 +151,7 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def text_owners(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", budget: int = 256 << 20):
-    """One row per distinct text: ``text_sha256`` of its bytes without white space, ``keep_id``, ``group_size``."""
+    """One row per distinct text: ``text_sha256`` of its bytes without white space, ``keep_id``, ``keep_length``, ``group_size``."""
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PatriciaTrie(budget)
@@ -160,8 +160,8 @@ def text_owners(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             for key, *owner in zip(*columns):
                 trie.insert(key, tuple(owner))
         rows: list[tuple] = []
-        for key, (n, _, keep) in trie.items():
-            rows.append((hashlib.sha256(key).hexdigest(), keep, n))
+        for key, (n, points, keep) in trie.items():
+            rows.append((hashlib.sha256(key).hexdigest(), keep, points, n))
             if len(rows) == 10_000:
                 yield _owners(rows)
                 rows = []
@@ -171,21 +171,29 @@ def text_owners(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         _fold, "length long, content long, key binary, n long, points long, owner long"
     )
     return folded.repartition("length", "content").mapInArrow(
-        own, "text_sha256 string, keep_id long, group_size long"
+        own, "text_sha256 string, keep_id long, keep_length long, group_size long"
     )
 
 
 def _owners(rows: list[tuple]) -> pa.RecordBatch:
-    sha, keep, n = zip(*rows) if rows else ((), (), ())
+    sha, keep, points, n = zip(*rows) if rows else ((), (), (), ())
     return pa.record_batch(
         {
             "text_sha256": pa.array(sha, pa.string()),
             "keep_id": pa.array(keep, pa.int64()),
+            "keep_length": pa.array(points, pa.int64()),
             "group_size": pa.array(n, pa.int64()),
         }
     )
 
 
+def _text_sha256(text_column: str) -> Column:
+    text = F.coalesce(text_column, F.lit(""))
+    for c in SPACE:
+        text = F.replace(text, F.lit(c), F.lit(""))
+    return F.sha2(text, 256)
+
+
 def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
@@ -195,10 +203,9 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     that is repeated with its id is answered once for each time; a row without an id is
     left out.  Other columns are ignored.
     """
-    text = F.coalesce("text", F.lit(""))
-    for c in SPACE:
-        text = F.replace(text, F.lit(c), F.lit(""))
-    rows = texts_by_id(docs, id_column, text_column).select(F.col("id").alias(id_column), F.sha2(text, 256).alias("text_sha256"))
+    rows = texts_by_id(docs, id_column, text_column).select(
+        F.col("id").alias(id_column), _text_sha256("text").alias("text_sha256")
+    )
     return rows.join(text_owners(docs, id_column, text_column), "text_sha256").select(
         id_column, "keep_id", "group_size", (F.col(id_column) == F.col("keep_id")).alias("kept"), "text_sha256"
     )
@@ -210,6 +217,9 @@ def exact_copies_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def without_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay when only one of each group of equal texts does."""
-    owners = text_owners(docs, id_column, text_column).select(F.col("keep_id").alias(id_column))
-    return docs.join(owners, id_column, "left_semi")
+    """The rows of ``docs`` that stay when only one of each group of equal texts does, also when rows share an id."""
+    owner = ["_owner", "_sha256", "_length"]
+    owners = text_owners(docs, id_column, text_column).select("keep_id", "text_sha256", "keep_length").toDF(*owner)
+    length = F.length(F.coalesce(text_column, F.lit(""))).cast("long")
+    rows = docs.withColumns(dict(zip(owner, (F.col(id_column).cast("long"), _text_sha256(text_column), length))))
+    return rows.join(owners, owner, "left_semi").dropDuplicates(owner).select(docs.columns)

@@ -246,6 +246,23 @@ def near_copies_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay when only one document of each group of near duplicates does."""
-    dropped = near_copies(docs, id_column, text_column).filter("not kept").select(id_column).distinct()
-    return docs.join(dropped, id_column, "left_anti").select(docs.columns)
+    """The rows of ``docs`` that stay when only one document of each group of near duplicates does.
+
+    Of a row that is repeated with its id one stays; different texts under one id are judged each for itself.
+    """
+    text = F.xxhash64(F.coalesce(text_column, F.lit("")))
+    repeated = docs.groupBy(id_column).agg(F.min(text).alias("_first"), F.count(F.lit(1)).alias("n")).filter(
+        F.col("n") > 1
+    ).filter(F.col(id_column).isNotNull())
+    if repeated.isEmpty():
+        dropped = near_copies(docs, id_column, text_column).filter("not kept").select(id_column)
+        return docs.join(dropped, id_column, "left_anti").select(docs.columns)
+    # Further texts of an id get ids of their own, above all others.
+    own = F.xxhash64(id_column, text).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    rows = docs.join(broadcast_if_small(repeated.drop("n")), id_column, "left").withColumn(
+        "_row", F.when(F.col("_first") != text, own).otherwise(F.col(id_column).cast("long"))
+    )
+    dropped = near_copies(rows, "_row", text_column).filter("not kept").select("_row")
+    kept = rows.join(dropped, "_row", "left_anti")
+    without_id = kept.filter(F.col("_row").isNull())
+    return kept.filter(F.col("_row").isNotNull()).dropDuplicates(["_row"]).union(without_id).select(docs.columns)

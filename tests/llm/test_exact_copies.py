@@ -45,3 +45,9 @@ def test_filter_keeps_whole_rows_of_owners(documents):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
     assert exact_copies(docs.limit(0)).count() == 0
+
+
+def test_filter_keeps_one_of_repeated_rows(documents):
+    rows = [(1, "a b"), (1, "a b"), (1, "ab"), (1, "another text"), (2, "ab"), (3, None), (3, None)]
+    kept = without_exact_copies(documents(rows)).collect()
+    assert sorted((r["doc_id"], r["text"] or "") for r in kept) == [(1, "a b"), (1, "another text"), (3, "")]

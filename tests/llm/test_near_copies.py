@@ -73,3 +73,11 @@ def test_filter_and_empty_table(documents):
     kept = without_near_copies(docs)
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [2, 7, 8]
     assert near_copies(docs.limit(0)).count() == 0
+
+
+def test_filter_with_repeated_ids(documents):
+    text = " ".join(map(str, range(100)))
+    rows = [(2, text), (2, text), (4, text + " end"), (4, "another text"), (7, "other"), (7, "other")]
+    kept = without_near_copies(documents(rows)).collect()
+    texts = [r["text"] for r in kept]
+    assert len(kept) == 3 and {"another text", "other"} < set(texts)
