@@ -42,6 +42,8 @@ _AROUND_NAME = re.compile(
     r"skip|search|complementary|contentinfo|alert)(?:$|[\s_-])",
     re.I,
 )
+#: Class names that tell what a page has or lacks, not what the element is.
+_STATE_NAME = re.compile(r"(?:has|no|with|without)[_-]", re.I)
 _ARTICLE = frozenset(("article", "main"))
 _ARTICLE_NAME = re.compile(r"(?:^|[\s_-])(?:article|post|entry|story|main|content|body)(?:$|[\s_-])", re.I)
 
@@ -51,6 +53,12 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 
 
+#: Places while a page is read: in surroundings that an article can still begin in, and in a form.
+_NAMED, _FORM = -2, -3
+#: A form that holds a block of so many words, few of them linked, stands around the page's text.
+_FORM_TEXT_WORDS = 30
+
+
 @dataclass
 class Block:
     """A run of text between block-level markup; ``place``: 1 in an article, -1 in what surrounds it, else 0."""
@@ -61,17 +69,48 @@ class Block:
     place: int
 
 
+def _names_surroundings(value: str, in_article: bool) -> bool:
+    for name in value.split():
+        # An article's own header holds its title.
+        name = re.sub("header", "", name, flags=re.I) if in_article else name
+        if not _STATE_NAME.match(name) and _AROUND_NAME.search(name):
+            return True
+    return False
+
+
 def _place(tag: str, attributes: str, outer: int) -> int:
-    if outer < 0 or tag in _AROUND and not (tag == "header" and outer > 0):
+    if outer == -1:
         return -1
-    if attributes:
-        for name, *values in _NAMES.findall(attributes):
-            value = "".join(values)
-            if name.lower() == "hidden" or name.lower() == "aria-hidden" and value == "true" or _AROUND_NAME.search(value):
-                return -1
-            if _ARTICLE_NAME.search(value):
-                outer = 1
-    return 1 if tag in _ARTICLE else outer
+    # What surrounds an article can hold it, but what stands inside one, such as comments, holds no other.
+    around = -1 if outer > 0 else _NAMED
+    place = outer
+    if tag == "form" and outer == 0:
+        place = _FORM
+    elif tag in _AROUND and not (tag == "header" and outer > 0):
+        place = around if tag in ("form", "header", "fieldset") else -1
+    elif tag in _ARTICLE:
+        place = 1
+    for name, *values in _NAMES.findall(attributes or ""):
+        name, value = name.lower(), "".join(values)
+        if name == "hidden" or name == "aria-hidden" and value == "true":
+            return -1
+        if name == "aria-hidden" or tag in ("html", "body"):
+            continue
+        if _names_surroundings(value, place > 0):
+            return around
+        if place == 0 and _ARTICLE_NAME.search(value):
+            place = 1
+    return place
+
+
+def _settle_forms(blocks: list[Block], forms: list[int]) -> None:
+    """Give the blocks of each form their place: that of plain text if the form stands around text."""
+    around_text = {
+        f for b, f in zip(blocks, forms) if b.place in (_FORM, 1) and b.words >= _FORM_TEXT_WORDS and 3 * b.linked < b.words
+    }
+    for b, f in zip(blocks, forms):
+        if b.place < 0:
+            b.place = 0 if b.place == _FORM and f in around_text else -1
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -81,7 +120,8 @@ def blocks_of(page: str) -> list[Block]:
     depth: dict[str, int] = {}
     text: list[str] = []
     linked: list[str] = []
-    place, at, size = 0, 0, len(page)
+    forms: list[int] = []
+    place, at, size, form = 0, 0, len(page), 0
 
     def end_block() -> None:
         if text:
@@ -89,6 +129,7 @@ def blocks_of(page: str) -> list[Block]:
             if words:
                 in_links = len(html.unescape(" ".join(linked)).split())
                 blocks.append(Block(" ".join(words), len(words), in_links, place))
+                forms.append(form)
             text.clear()
             linked.clear()
 
@@ -99,7 +140,7 @@ def blocks_of(page: str) -> list[Block]:
                 linked.append(piece)
 
     def leave(tag: str) -> None:
-        nonlocal place
+        nonlocal place, form
         name = None
         while name != tag:
             name, before = open_tags.pop()
@@ -107,6 +148,7 @@ def blocks_of(page: str) -> list[Block]:
             if name not in _INLINE or before != place:
                 end_block()
             place = before
+            form += name == "form"
 
     while at < size:
         token = _TOKEN.search(page, at)
@@ -137,7 +179,9 @@ def blocks_of(page: str) -> list[Block]:
             open_tags.append((tag, place))
             depth[tag] = depth.get(tag, 0) + 1
             place = inner
+            form += tag == "form"
     end_block()
+    _settle_forms(blocks, forms)
     return blocks
 
 

@@ -31,6 +31,21 @@ def test_pages_without_an_article_element():
     assert main_text(page) == " ".join([*long.split(), "Short.", *long.split()])
 
 
+def test_names_and_forms_around_an_article_do_not_hide_it():
+    for name in ("has-sidebar", "no-sidebar", "single has-header-image", "search"):
+        assert main_text(f"<body class='{name}'><article>{ARTICLE}</article></body>") == EXPECTED
+        assert main_text(f"<div class='{name}'><main>{ARTICLE}</main></div>") == EXPECTED
+    titled = ARTICLE.replace("<h1>A title</h1>", "<header class='entry-header'><h1>A title</h1></header>")
+    assert main_text(f"<article>{titled}</article>") == EXPECTED
+    long = ("These are the words of a story that goes on for quite a while, " * 3).strip()
+    menu = "<nav><a href=1>One</a></nav>"
+    assert main_text(f"<form id=page>{menu}<div><p>{long}<p>Short.<p>{long}</div></form>") == f"{long} Short. {long}"
+    assert main_text(f"<form>{menu}<article>{ARTICLE}</article></form>") == EXPECTED
+    assert main_text(f"<form><p>Get our letters every week</form><article><p>{long}</article>") == long
+    comments = "<div id=comments><article><p>I am a reader.</article></div>"
+    assert main_text(f"<article>{ARTICLE}{comments}</article>") == EXPECTED
+
+
 def test_broken_markup():
     assert main_text("<article><p>cut &am") == "cut &am"
     assert main_text("<article><p>open <b") == "open"
