@@ -30,6 +30,21 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Characters of an IBAN by country.
+_IBAN_LENGTHS = {
+    country: int(length)
+    for length, countries in (
+        line.split(":")
+        for line in (
+            "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV",
+            "22:BG BH CR DE GB GE IE ME RS VA", "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK RO SA SE SK TN VG",
+            "25:AO CV GW LY MZ PT ST", "26:DZ IR IS TR", "27:BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+            "28:AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+            "29:BR EG PS QA UA", "30:JO KW MU YE", "31:MT SC", "32:LC", "33:RU",
+        )
+    )
+    for country in countries.split()
+}
 
 #: Words of four languages that make a kind of personal data likelier when they stand near it.
 CONTEXT = {
@@ -75,6 +90,20 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(done, at + 1))
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers from left to right; capitals and digits that follow one, such as a bank code, are not part of it."""
+    m = _IBAN.search(text)
+    while m:
+        end = m.end()
+        while end > m.start():
+            number = text[m.start() : end].replace(" ", "")
+            if len(number) == _IBAN_LENGTHS.get(number[:2]) and passes_mod97(number):
+                yield m.start(), end
+                break
+            end = max(m.start(), text.rfind(" ", m.start(), end))
+        m = _IBAN.search(text, max(end, m.start() + 1))
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -93,9 +122,8 @@ def spans_of(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 8 <= len(_digits(m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if passes_mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    for begin, end in _ibans(text):
+        yield "iban", begin, end
 
 
 def score(text: str, kind: str, begin: int, end: int) -> float:

@@ -49,6 +49,14 @@ def test_checksums():
     assert passes_mod97("GB82WEST12345698765432") and not passes_mod97("GB82WEST12345698765433")
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Example numbers, not real accounts.
+    gb, de = "GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00"
+    for text in (f"{gb} BIC NWBKGB2L", f"{gb} A", f"{gb} 2024", f"{gb} {de} BIC X", f"AB12 {gb} {de}", f"{de} {gb}"):
+        expected = sorted((text.index(n), text.index(n) + len(n)) for n in (gb, de) if n in text)
+        assert [s[1:] for s in spans_of(text) if s[0] == "iban"] == expected
+
+
 def test_documents_with_odd_rows(documents):
     long = "1" * 200_000 + " x" * 1000 + " mail a@b.example"
     rows = [None, "", "IBAN GB82 WEST 1234 5698 7654 32 now", long, "call +1 (389) 555-5010", "call +1 (389) 555-5010"]
