@@ -17,8 +17,6 @@ import xxhash
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_ONLY_SPACE = np.zeros(256, bool)
-_ONLY_SPACE[0x20] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -68,10 +66,10 @@ class Words:
         return spans(self.data, self.start[which], self.end[which])
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """All words of a text column; ``lower`` lower-cases A to Z first."""
+def split_words(texts: pa.Array, lower: bool = False, apart: np.ndarray = _SPACE) -> Words:
+    """All words of a text column; ``lower`` lower-cases A to Z first, ``apart`` marks the bytes between words."""
     data, at = bytes_of(texts)
-    return _runs(_LOWER[data] if lower else data, at, _SPACE)
+    return _runs(_LOWER[data] if lower else data, at, apart)
 
 
 def _runs(data: np.ndarray, at: np.ndarray, space: np.ndarray) -> Words:
