@@ -28,6 +28,8 @@ from millwright.session import cut_lineage
 REGISTERS = 83
 #: Two documents as alike as 0.8 share none of 20 bands of 4 registers once in 38,000 times.
 BANDS, BAND_REGISTERS = 20, 4
+#: Text described at once; a task's arrays take about 50 times as much memory.
+SLICE_BYTES = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -81,7 +83,7 @@ def signatures(elements: np.ndarray, rows: np.ndarray) -> np.ndarray:
 def _describe(size: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 sets, rows = shingles(part["text"], size)
                 bands = np.zeros((len(part), BANDS), np.uint64)
                 numbers = signatures(sets, rows)
@@ -109,7 +111,7 @@ def _describe(size: int):
 def _full_sets(size: int):
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 sets, rows = shingles(part["text"], size)
                 lists = pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(sets.view(np.int64)))
                 yield pa.record_batch({"id": part["id"], "shingles": lists})

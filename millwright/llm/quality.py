@@ -19,6 +19,9 @@ from millwright.llm.additive import AdditiveModel, fit
 from millwright.llm.tables import text_table, texts_by_id
 from millwright.llm.words import bytes_of, distinct, mix, slices, split_words
 
+#: Text measured at once; a task's arrays take about 50 times as much memory.
+SLICE_BYTES = 1 << 20
+
 FEATURES = (
     "log_words",
     "word_length",
@@ -114,7 +117,7 @@ def learn_quality(
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 values = pa.FixedSizeListArray.from_arrays(pa.array(features(part["text"]).ravel()), len(FEATURES))
                 yield pa.record_batch({"quality": part["quality"], "features": values.cast(pa.list_(pa.float64()))})
 
@@ -134,7 +137,7 @@ def score_quality(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 yield pa.record_batch({"id": part["id"], "score": model.score(features(part["text"]))})
 
     out = texts_by_id(docs, id_column, text_column).mapInArrow(score, "id long, score double")
@@ -155,7 +158,7 @@ def good_documents(docs: DataFrame, model: AdditiveModel, text_column: str = "te
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text_column):
+            for part in slices(batch, text_column, SLICE_BYTES):
                 yield part.filter(pa.array(model.score(features(part[text_column])) >= 0.5))
 
     return docs.mapInArrow(keep, docs.schema)
