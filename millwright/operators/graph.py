@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.session import cut_lineage
+from millwright.session import cut_lineage, scratch_path
 
 
 def clean_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -74,6 +74,82 @@ def reach(
     return _union(levels)
 
 
+def nearest(sources: DataFrame, edges: DataFrame, max_depth: int) -> DataFrame:
+    """For every node, the fewest steps to a source and the smallest value among the sources that near.
+
+    ``sources`` has columns ``kind, node, value``; kinds are told apart, and ``value`` is
+    anything that can be ordered.  ``edges`` has ``src, dst`` and is followed from ``src``.
+    Returns ``kind, node, depth, value``.
+
+    The walk starts at the sources and goes against the edges.  All sources nearest to a
+    node lie behind neighbours that are settled one step earlier, so the state holds one
+    row a node and kind, and never pairs of nodes.  The first steps, which meet most nodes,
+    are written one by one; later ones, which follow long chains, up to four at a time.
+    """
+    spark = sources.sparkSession
+    back = cut_lineage(clean_edges(edges), as_table=True)
+    level = sources.groupBy("kind", "node").agg(F.min("value").alias("value")).filter(F.col("node").isNotNull())
+    level, depth, written = level.withColumn("depth", F.lit(0)), 0, []
+    folder = scratch_path(spark, "nearest")
+    while True:
+        written.append(f"{folder}/{depth}")
+        level.write.parquet(written[-1])
+        settled = spark.read.schema(level.schema).parquet(*written)
+        step = settled.filter(F.col("depth") == depth)
+        if depth == max_depth or step.isEmpty():
+            return settled
+        found = []
+        for _ in range(min(max(1, depth), 4, max_depth - depth)):
+            depth += 1
+            step = (
+                back.join(step.withColumnRenamed("node", "dst"), "dst")
+                .groupBy("kind", F.col("src").alias("node"))
+                .agg(F.min("value").alias("value"))
+            )
+            found.append(step.withColumn("depth", F.lit(depth)))
+        first = F.min(F.struct("depth", "value")).alias("first")
+        level = (
+            _union(found)
+            .groupBy("kind", "node")
+            .agg(first)
+            .join(settled.select("kind", "node"), ["kind", "node"], "left_anti")
+            .select("kind", "node", "first.value", "first.depth")
+        )
+
+
+def shortest_paths(starts: DataFrame, edges: DataFrame, max_depth: int) -> DataFrame:
+    """One shortest path from each seed to every node it reaches, up to ``max_depth`` nodes after the seed.
+
+    ``starts`` has columns ``seed_id, path``, arrays that begin with the seed; ``edges``
+    has ``src, dst``.  A path never comes back to its seed or to another of its nodes.  Of
+    equally short paths the one with the smallest ids is kept.  Returns ``seed_id, node,
+    depth, path``, the starts included.
+    """
+    spark, folder = starts.sparkSession, scratch_path(starts.sparkSession, "paths")
+    onward = cut_lineage(clean_edges(edges), as_table=True)
+
+    def one_each(paths: DataFrame) -> DataFrame:
+        return (
+            paths.withColumn("node", F.element_at("path", -1))
+            .filter(F.size("path") == F.size(F.array_distinct("path")))
+            .groupBy("seed_id", "node")
+            .agg(F.min("path").alias("path"))
+            .withColumn("depth", F.size("path") - 1)
+        )
+
+    level, written = one_each(starts), []
+    while True:
+        written.append(f"{folder}/{len(written)}")
+        level.write.parquet(written[-1])
+        level = spark.read.schema(level.schema).parquet(written[-1])
+        known = spark.read.schema(level.schema).parquet(*written)
+        further = level.filter(F.col("depth") < max_depth)
+        if further.isEmpty():
+            return known
+        longer = further.join(onward, further["node"] == onward["src"]).select("seed_id", F.array_append("path", F.col("dst")).alias("path"))
+        level = one_each(longer).join(known.select("seed_id", "node"), ["seed_id", "node"], "left_anti")
+
+
 def reach_beyond_seed(seeds: DataFrame, edges: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Nodes reachable in one or more steps; the seed itself only if it lies on a cycle.
 

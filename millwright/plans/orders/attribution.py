@@ -18,25 +18,16 @@ from millwright import labels
 from millwright.functions.rows import live
 from millwright.functions.text import json_text
 from millwright.functions.time import epoch_micros, round_units
-from millwright.operators.graph import reach
-from millwright.plans.overtime.reports import demand_links, request_closure
+from millwright.operators.graph import nearest, reach
+from millwright.plans.overtime.reports import closure_orders, order_items, request_closure
 from millwright.plans.overtime.requests import overtime_requests_of
-from millwright.plans.supply.graphs import demand_reach
+from millwright.plans.supply.graphs import nearest_demand
 from millwright.session import cut_lineage
 from millwright.sources import read_table
 
 MICROS_PER_DAY = 86_400_000_000
 
 
-def order_items(orders: DataFrame) -> DataFrame:
-    """``item_id, sales_order_id, deleted`` of every item of every order."""
-    return (
-        orders.select(F.col("id").alias("sales_order_id"), F.explode("items").alias("item"))
-        .select(F.col("item.id").alias("item_id"), "sales_order_id", F.col("item.deleted").alias("deleted"))
-        .filter(F.col("item_id").isNotNull())
-    )
-
-
 def live_order_items(orders: DataFrame) -> DataFrame:
     """``item_id, sales_order_id`` of the items that are not deleted (an unknown flag does not pass)."""
     return live(order_items(orders)).select("item_id", "sales_order_id").distinct()
@@ -79,8 +70,19 @@ def lineage_orders(
     walked = reach(starts, lineage_edges(batches, evidence), max_depth).select(
         "seed_id", F.col("node").alias("linked_batch_id"), F.col("depth").cast("int").alias("depth")
     )
+    references = named_orders(batches, orders)
+    return walked.join(references, "linked_batch_id").select(
+        "seed_id", "linked_batch_id", "sales_order_id", _lineage_priority().alias("priority"), "depth"
+    )
+
+
+def _lineage_priority() -> F.Column:
+    return F.when(F.col("consuming"), 3).when(F.col("depth") == 0, 1).otherwise(2)
+
+
+def named_orders(batches: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders that each batch (``linked_batch_id``) names by its item or as ``consuming`` ones."""
     named = batches.select(F.col("id").alias("linked_batch_id"), "sales_order_item_id", "consuming_sales_order_ids")
-    # What a batch names is worked out once a batch, before the many pairs of the walk meet it.
     items = (
         named.join(live_order_items(orders).withColumnRenamed("item_id", "sales_order_item_id"), "sales_order_item_id")
         .select("linked_batch_id", "sales_order_id", F.lit(False).alias("consuming"))
@@ -88,10 +90,35 @@ def lineage_orders(
     consuming = named.select(
         "linked_batch_id", F.explode("consuming_sales_order_ids").alias("sales_order_id"), F.lit(True).alias("consuming")
     ).filter(F.col("sales_order_id").isNotNull())
-    references = items.unionByName(consuming).distinct()
-    priority = F.when(F.col("consuming"), 3).when(F.col("depth") == 0, 1).otherwise(2)
-    return walked.join(references, "linked_batch_id").select(
-        "seed_id", "linked_batch_id", "sales_order_id", priority.alias("priority"), "depth"
+    return items.unionByName(consuming).distinct()
+
+
+def nearest_lineage_order(
+    seeds: DataFrame, batches: DataFrame, evidence: DataFrame, orders: DataFrame, known: DataFrame, max_depth: int = 20
+) -> DataFrame:
+    """The candidates of :func:`lineage_orders` among ``known`` orders that can be a seed's best, at most two each.
+
+    These are the nearest order by item and the nearest consuming one; of equally near
+    ones the largest order counts, then the smallest batch that names it.
+    """
+    sources = (
+        named_orders(batches, orders)
+        .join(known, "sales_order_id", "left_semi")
+        .select(
+            F.col("consuming").alias("kind"),
+            F.col("linked_batch_id").alias("node"),
+            F.struct((-F.col("sales_order_id")).alias("minus_order"), "linked_batch_id").alias("value"),
+        )
+    )
+    near = nearest(sources, lineage_edges(batches, evidence), max_depth).withColumnsRenamed(
+        {"node": "seed_id", "kind": "consuming"}
+    )
+    return near.join(seeds, "seed_id", "left_semi").select(
+        "seed_id",
+        "value.linked_batch_id",
+        (-F.col("value.minus_order")).alias("sales_order_id"),
+        _lineage_priority().alias("priority"),
+        "depth",
     )
 
 
@@ -232,11 +259,12 @@ def attribute_batches(
     none, zero = F.lit(None), F.lit(0).cast("bigint")
     plain = {"gap": zero, "days_difference": none.cast("decimal(18,1)")}
     seeds = seeds.select("seed_id").distinct()
-    by_lineage = lineage_orders(seeds, batches, evidence, orders).join(known, "sales_order_id", "left_semi")
-    by_plan = (
-        demand_reach(seeds.select(F.col("seed_id").alias("id")), matches)
-        .join(live_order_items(orders).withColumnRenamed("item_id", "demand_id"), "demand_id")
-        .select("seed_id", "linked_batch_id", "sales_order_id", F.lit(4).alias("priority"), "depth")
+    by_lineage = nearest_lineage_order(seeds, batches, evidence, orders, known)
+    demands = live_order_items(orders).groupBy(F.col("item_id").alias("demand_id")).agg(
+        F.min(-F.col("sales_order_id")).alias("rank")
+    )
+    by_plan = nearest_demand(seeds, matches, demands).select(
+        "seed_id", "linked_batch_id", (-F.col("rank")).alias("sales_order_id"), F.lit(4).alias("priority"), "depth"
     )
     linked = by_lineage.unionByName(by_plan).withColumnRenamed("seed_id", "batch_id").withColumns(plain)
     linked = cut_lineage(_best(linked), as_table=True)
@@ -266,29 +294,6 @@ def attribute_batches(
     )
 
 
-def closure_orders(pairs: DataFrame, batches: DataFrame, matches: DataFrame, orders: DataFrame) -> DataFrame:
-    """Orders behind each seed's supply closure (``seed_id, supply_id``): planned ones, else direct ones."""
-    items = order_items(orders).select("item_id", "sales_order_id").distinct()
-    planned = (
-        demand_links(pairs, matches)
-        .join(items.withColumnRenamed("item_id", "demand_id"), "demand_id")
-        .select("seed_id", "sales_order_id")
-        .distinct()
-    )
-    b = batches.select(F.col("id").alias("supply_id"), "sales_order_item_id", "consuming_sales_order_ids")
-    named = b.join(items.withColumnRenamed("item_id", "sales_order_item_id"), "sales_order_item_id").select(
-        "supply_id", "sales_order_id"
-    ).unionByName(b.select("supply_id", F.explode("consuming_sales_order_ids").alias("sales_order_id")))
-    direct = (
-        pairs.join(named.distinct(), "supply_id")
-        .join(orders.select(F.col("id").alias("sales_order_id")), "sales_order_id", "left_semi")
-        .select("seed_id", "sales_order_id")
-        .distinct()
-        .join(planned.select("seed_id").distinct(), "seed_id", "left_anti")
-    )
-    return planned.withColumn("source", F.lit("planned")).unionByName(direct.withColumn("source", F.lit("direct")))
-
-
 # ---- reports over a table folder -------------------------------------------------------------
 
 

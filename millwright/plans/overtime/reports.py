@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millwright import labels
 from millwright.functions import blank_to_null, elapsed_micros, ntz
+from millwright.functions.text import json_text
 from millwright.plans.overtime.requests import (
     DEFAULT_AS_OF,
     actual_times,
@@ -18,6 +19,7 @@ from millwright.plans.overtime.requests import (
     resolve_batches,
 )
 from millwright.plans.supply.graphs import closure
+from millwright.session import cut_lineage
 from millwright.sources import read_table
 
 DEFAULT_BASE_URL = "https://erp.example.com"
@@ -51,51 +53,90 @@ def closure_serials(pairs: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def order_summary(pairs: DataFrame, batches: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per seed: linked demand items and sales orders.
+def order_items(orders: DataFrame) -> DataFrame:
+    """``item_id, sales_order_id, deleted`` of every item of every order."""
+    return (
+        orders.select(F.col("id").alias("sales_order_id"), F.explode("items").alias("item"))
+        .select(F.col("item.id").alias("item_id"), "sales_order_id", F.col("item.deleted").alias("deleted"))
+        .filter(F.col("item_id").isNotNull())
+    )
 
-    Planned links are the demands the closure ends in.  Direct links, the
-    order items and consuming orders of the closure's batches, count only
-    for seeds without any planned link.  Lists are joined by ', ' in
-    numeric order.
-    """
-    planned = demand_links(pairs, matches)
-    closure_batches = pairs.join(
-        batches.select(F.col("id").alias("supply_id"), "sales_order_item_id", "consuming_sales_order_ids"), "supply_id"
+
+def closure_orders(pairs: DataFrame, batches: DataFrame, matches: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders behind each seed's supply closure (``seed_id, supply_id``): planned ones, else direct ones."""
+    items = order_items(orders).select("item_id", "sales_order_id").distinct()
+    planned = (
+        demand_links(pairs, matches)
+        .join(items.withColumnRenamed("item_id", "demand_id"), "demand_id")
+        .select("seed_id", "sales_order_id")
+        .distinct()
     )
-    direct_items = closure_batches.select("seed_id", F.col("sales_order_item_id").alias("demand_id")).filter(
-        F.col("demand_id").isNotNull()
+    b = batches.select(F.col("id").alias("supply_id"), "sales_order_item_id", "consuming_sales_order_ids")
+    named = b.join(items.withColumnRenamed("item_id", "sales_order_item_id"), "sales_order_item_id").select(
+        "supply_id", "sales_order_id"
+    ).unionByName(b.select("supply_id", F.explode("consuming_sales_order_ids").alias("sales_order_id")))
+    direct = (
+        pairs.join(named.distinct(), "supply_id")
+        .join(orders.select(F.col("id").alias("sales_order_id")), "sales_order_id", "left_semi")
+        .select("seed_id", "sales_order_id")
+        .distinct()
+        .join(planned.select("seed_id").distinct(), "seed_id", "left_anti")
     )
-    direct_orders = closure_batches.select(
-        "seed_id", F.explode("consuming_sales_order_ids").alias("sales_order_id")
-    ).filter(F.col("sales_order_id").isNotNull())
-    has_planned = planned.select("seed_id").distinct()
-    items = planned.unionByName(direct_items.join(has_planned, "seed_id", "left_anti")).distinct()
-    orders = direct_orders.join(has_planned, "seed_id", "left_anti").distinct()
-    item_lists = items.groupBy("seed_id").agg(F.array_sort(F.collect_list("demand_id")).alias("items"))
-    order_lists = orders.groupBy("seed_id").agg(F.array_sort(F.collect_list("sales_order_id")).alias("orders"))
-    return item_lists.join(order_lists, "seed_id", "full").select(
+    return planned.withColumn("source", F.lit("planned")).unionByName(direct.withColumn("source", F.lit("direct")))
+
+
+def order_summary(links: DataFrame) -> DataFrame:
+    """Per seed, its sales orders as text in numeric order, and the order if there is just one."""
+    lists = links.groupBy("seed_id").agg(F.array_sort(F.collect_set("sales_order_id")).alias("orders"))
+    return lists.select(
         "seed_id",
-        F.array_join(F.transform("items", lambda x: x.cast("string")), ", ").alias("demand_items"),
         F.array_join(F.transform("orders", lambda x: x.cast("string")), ", ").alias("sales_orders"),
         F.when(F.size("orders") == 1, F.element_at("orders", 1)).alias("single_order"),
     )
 
 
+def linked_serials(pairs: DataFrame, links: DataFrame, batches: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seed, serials of its closure's batches and machine numbers of its sales orders, as sorted text."""
+    numbers = orders.select(F.col("id").alias("sales_order_id"), json_text("free_attributes", "MACHINE_NO").alias("serial"))
+    of_batches = batches.select(F.col("id").alias("supply_id"), F.explode("serial_numbers").alias("serial"))
+    both = links.join(numbers, "sales_order_id").select("seed_id", "serial").unionByName(
+        pairs.join(of_batches, "supply_id").select("seed_id", "serial")
+    )
+    return (
+        both.select("seed_id", blank_to_null("serial").alias("serial"))
+        .groupBy("seed_id")
+        .agg(F.array_join(F.array_sort(F.collect_set("serial")), ", ").alias("serials"))
+        .filter(F.col("serials") != "")
+    )
+
+
+def reason_labels(enum_values: DataFrame) -> DataFrame:
+    """``reason_code, reason_label`` of the overtime reasons that have a label."""
+    label = F.coalesce(*[F.nullif(json_text("label", language), F.lit("")) for language in ("2", "cs")])
+    return (
+        enum_values.filter((F.col("enum_id") == "overtime_reason") & label.isNotNull())
+        .groupBy(F.col("code").alias("reason_code"))
+        .agg(F.min_by(label, "id").alias("reason_label"))
+    )
+
+
 def request_details(
     requests: DataFrame,
     punches: DataFrame,
     batches: DataFrame,
     matches: DataFrame,
     people: DataFrame,
+    sales_orders: DataFrame,
+    enum_values: DataFrame,
     as_of: dt.datetime,
     base_url: str,
 ) -> DataFrame:
     """Everything both overtime reports show, one row per request."""
     resolved = resolve_batches(requests, batches)
     pairs = request_closure(requests, batches, matches)
-    orders = order_summary(pairs, batches, matches).withColumnRenamed("seed_id", "batch_id")
-    serials = closure_serials(pairs, batches).withColumnRenamed("seed_id", "batch_id")
+    links = cut_lineage(closure_orders(pairs, batches, matches, sales_orders), as_table=True)
+    orders = order_summary(links).withColumnRenamed("seed_id", "batch_id")
+    serials = linked_serials(pairs, links, batches, sales_orders).withColumnRenamed("seed_id", "batch_id")
     actual = actual_times(requests, punches, as_of).select("request_id", "actual_from", "actual_to")
     names = people.select(F.col("id").alias("person_id"), F.col("firstname").alias("first_name"),
                           F.col("lastname").alias("last_name"))
@@ -103,7 +144,9 @@ def request_details(
         resolved.join(actual, "request_id", "left")
         .join(names, "person_id", "left")
         .join(orders, "batch_id", "left")
-        .join(serials.select("batch_id", "serials"), "batch_id", "left")
+        .join(serials, "batch_id", "left")
+        .join(reason_labels(enum_values), F.col("reason") == F.col("reason_code"), "left")
+        .withColumn("reason", F.coalesce("reason_label", "reason"))
         .select(
             "*",
             F.when(F.col("batch_id").isNotNull(), F.concat(F.lit(f"{base_url}/ui/batch/"), F.col("batch_id").cast("string")))
@@ -118,11 +161,11 @@ def request_details(
 
 
 def display_requests(details: DataFrame) -> DataFrame:
-    """Overtime requests as display text (times as dd.MM.yyyy HH:mm), newest first."""
+    """Overtime requests as display text (times as dd.MM.yyyy HH:mm), undated ones first, then the newest."""
     def fmt(c: str) -> F.Column:
         return F.date_format(c, DISPLAY_TIME)
 
-    return details.orderBy(F.col("created_at").desc_nulls_last(), F.col("request_id").desc()).select(
+    return details.orderBy(F.col("created_at").desc_nulls_first(), F.col("request_id").desc()).select(
         F.col("request_id").cast("string").alias("process_id"),
         "ordered_by",
         "first_name",
@@ -135,7 +178,6 @@ def display_requests(details: DataFrame) -> DataFrame:
         "batch_id",
         "batch_url",
         "machine_serials",
-        "demand_items",
         "sales_orders",
         "sales_order_url",
         "reason",
@@ -169,7 +211,7 @@ def net_hours(
         .when(F.col("brk") > F.col("total_min"), F.lit(status_labels["breaks_exceed"]))
         .otherwise(F.lit(status_labels["ok"]))
     )
-    return d.orderBy(F.col("created_at").desc_nulls_last(), F.col("request_id").desc()).select(
+    return d.orderBy(F.col("created_at").desc_nulls_first(), F.col("request_id").desc()).select(
         F.col("request_id").cast("string").alias("process_id"),
         "ordered_by",
         "first_name",
@@ -186,7 +228,6 @@ def net_hours(
         "batch_id",
         "batch_url",
         "machine_serials",
-        "demand_items",
         "sales_orders",
         "sales_order_url",
         "reason",
@@ -252,6 +293,8 @@ def _details(spark: SparkSession, base: str, as_of: dt.datetime, base_url: str)
         read_table(spark, base, "batches"),
         read_table(spark, base, "supply_demand_matches"),
         read_table(spark, base, "people"),
+        read_table(spark, base, "sales_orders"),
+        read_table(spark, base, "enum_values"),
         as_of,
         base_url,
     )

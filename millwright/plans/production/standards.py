@@ -141,6 +141,13 @@ def minutes_model(
     return joined.select("id", F.greatest(predicted, F.lit(0.0)).alias("predicted_minutes"))
 
 
+def workplaces(enum_values: DataFrame) -> DataFrame:
+    """``stage_id, place``: the name of each production stage's group, else its shortcut."""
+    return enum_values.filter(F.col("enum_id") == "stage").select(
+        F.col("id").alias("stage_id"), F.coalesce(localized("label", ["2", "cz"]), F.col("code")).alias("place")
+    )
+
+
 def evidence_variance(
     people: DataFrame,
     evidence: DataFrame,
@@ -180,16 +187,13 @@ def evidence_variance(
     items = goods.select(
         F.col("id").alias("goods_id"), "code", localized("name", ["2", "cz", "1"], raw_fallback=True).alias("goods_name")
     )
-    places = enum_values.filter(F.col("enum_id") == "stage").select(
-        F.col("id").alias("stage_id"), F.coalesce(localized("label", ["2", "cz"]), F.col("code")).alias("place")
-    )
     text = [F.coalesce(c, F.lit("")) for c in ("number", "code", "goods_name")]
     return (
         recent.join(norms, same_pair, "left")
         .join(names, "person_id", "left")
         .join(made, "batch_id", "left")
         .join(items, "goods_id", "left")
-        .join(places, "stage_id", "left")
+        .join(workplaces(enum_values), "stage_id", "left")
         .select(
             F.col("id").alias("evidence_id"),
             "first_name",
@@ -215,6 +219,7 @@ def record_attribution(
     orders: DataFrame,
     batches: DataFrame,
     people: DataFrame,
+    enum_values: DataFrame,
     base_url: str = COMPANY_URL,
 ) -> DataFrame:
     """Per work record: booked against standard minutes, with its batch's sales order and machine.
@@ -230,11 +235,12 @@ def record_attribution(
         .join(info, "batch_id", "left")
         .join(links, "batch_id", "left")
         .join(machines(orders), "sales_order_id", "left")
+        .join(workplaces(enum_values), "stage_id", "left")
         .select(
             "id",
             "last_name",
             "first_name",
-            F.coalesce(F.col("stage_id").cast("string"), F.lit(labels.OTHER_WORKPLACE)).alias("workplace"),
+            F.coalesce("place", F.lit(labels.OTHER_WORKPLACE)).alias("workplace"),
             "sales_order_id",
             "machine_type",
             "serial_number",
@@ -313,7 +319,7 @@ def time_vs_standard_by_order(spark: SparkSession, base: str, as_of: dt.datetime
     """Per work record of the last 100 days, booked against standard minutes, tied to a sales order."""
     records = recent_records(read_table(spark, base, "work_records"), as_of)
     links = attributed(spark, base, records.select(F.col("batch_id").alias("seed_id")))
-    tables = ("sales_orders", "batches", "people")
+    tables = ("sales_orders", "batches", "people", "enum_values")
     return record_attribution(records, links, *[read_table(spark, base, t) for t in tables])
 
 

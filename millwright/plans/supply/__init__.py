@@ -7,6 +7,7 @@ from millwright.plans.supply.graphs import (
     supply_bounded_reach,
     supply_components,
     supply_graph_cycles,
+    supply_paths,
 )
 
 __all__ = [
@@ -16,4 +17,5 @@ __all__ = [
     "supply_bounded_reach",
     "supply_components",
     "supply_graph_cycles",
+    "supply_paths",
 ]

@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.operators.graph import connected_components, pair_distances, reach, shortest_cycles
+from millwright.operators.graph import (
+    connected_components,
+    nearest,
+    pair_distances,
+    reach,
+    shortest_cycles,
+    shortest_paths,
+)
 from millwright.session import cut_lineage
 from millwright.sources import read_table
 
@@ -107,6 +114,89 @@ def demand_reach(batches: DataFrame, matches: DataFrame, max_depth: int = 30) ->
     return candidates.groupBy("seed_id", "demand_id", "linked_batch_id").agg(F.min("depth").cast("int").alias("depth"))
 
 
+def _passing(matches: DataFrame) -> DataFrame:
+    """Rows that lead on to another supply: those without a demand."""
+    return matches.filter(F.col("demand_id").isNull() & F.col("using_supply_id").isNotNull())
+
+
+def _first_steps(seeds: DataFrame, matches: DataFrame) -> DataFrame:
+    """Supplies that each seed batch (``seed_id``) feeds directly, by its batch rows."""
+    own = _passing(matches).filter((F.col("is_batch") == F.lit(True)) & (F.col("using_supply_id") != F.col("used_supply_id")))
+    return seeds.join(own.withColumnRenamed("used_supply_id", "seed_id"), "seed_id").select(
+        "seed_id", F.col("using_supply_id").alias("node")
+    )
+
+
+def nearest_demand(seeds: DataFrame, matches: DataFrame, demands: DataFrame, max_depth: int = 30) -> DataFrame:
+    """For each seed batch (``seed_id``), the nearest demand of ``demands`` that :func:`demand_reach` finds.
+
+    ``demands`` has ``demand_id, rank``; of equally near ones the smallest rank counts, then
+    the smallest linked batch.  Returns ``seed_id, depth, rank, linked_batch_id``.
+
+    Distances are found from the demands backwards, one row a supply.  These do not know
+    which rows a seed may begin with.  Where a seed is two steps nearer to a demand by its
+    other rows, the path found could lead back through the seed; seeds that do come back
+    to themselves that soon are walked forwards, with the seed blocked.
+    """
+    supply = F.col("used_supply_id")
+    linked = F.when(supply > 0, supply)
+    ends = matches.join(demands, "demand_id").select(
+        supply.alias("node"), "is_batch", F.struct("rank", linked.isNull().alias("unlinked"), linked.alias("linked")).alias("value")
+    )
+    passing = _passing(matches).select(supply.alias("src"), F.col("using_supply_id").alias("dst"))
+    near = nearest(ends.select(F.lit("demand").alias("kind"), "node", "value"), passing, max_depth)
+    seeds = seeds.select("seed_id").distinct()
+    found = F.struct("depth", "value").alias("found")
+    at_seed = (
+        ends.filter(F.col("is_batch") == F.lit(True))
+        .withColumnRenamed("node", "seed_id")
+        .join(seeds, "seed_id", "left_semi")
+        .select("seed_id", F.struct(F.lit(0).alias("depth"), "value").alias("found"))
+    )
+    first = _first_steps(seeds, matches)
+    onward = first.join(near.filter(F.col("depth") < max_depth), "node").select(
+        "seed_id", F.struct((F.col("depth") + 1).alias("depth"), "value").alias("found")
+    )
+    best = cut_lineage(at_seed.unionByName(onward).groupBy("seed_id").agg(F.min("found").alias("found")), as_table=True)
+
+    detour = F.col("found.depth") - F.col("any_depth")
+    unsure = cut_lineage(
+        best.join(near.select(F.col("node").alias("seed_id"), F.col("depth").alias("any_depth")), "seed_id")
+        .filter(detour >= 2)
+        .select("seed_id", detour.alias("detour")),
+        as_table=True,
+    )
+    longest = unsure.agg(F.max("detour")).first()[0]
+    if longest:
+        starts = first.join(unsure.select("seed_id"), "seed_id", "left_semi")
+        back = reach(starts, passing, longest, start_depth=1).filter(F.col("node") == F.col("seed_id")).select("seed_id")
+        looping = cut_lineage(back, as_table=True)
+        if not looping.isEmpty():
+            starts = starts.join(looping, "seed_id", "left_semi").distinct()
+            blocked = starts.unionByName(looping.select("seed_id", F.col("seed_id").alias("node")))
+            walked = reach(starts, passing, max_depth, start_depth=1, visited=blocked)
+            again = walked.join(ends, "node").groupBy("seed_id").agg(F.min(found).alias("found"))
+            best = best.join(looping, "seed_id", "left_anti").unionByName(again)
+    return best.select("seed_id", "found.depth", "found.value.rank", F.col("found.value.linked").alias("linked_batch_id"))
+
+
+def demand_paths(batches: DataFrame, matches: DataFrame, max_depth: int = 30) -> DataFrame:
+    """One shortest supply path from each batch to every demand that :func:`demand_reach` finds."""
+    seeds = batches.select(F.col("id").alias("seed_id")).distinct()
+    starts = _first_steps(seeds, matches).select("seed_id", F.array("seed_id", "node").alias("path"))
+    passing = _passing(matches).select(F.col("used_supply_id").alias("src"), F.col("using_supply_id").alias("dst"))
+    ends = matches.filter(F.col("demand_id").isNotNull()).select(F.col("used_supply_id").alias("node"), "demand_id", "is_batch")
+    at_seed = ends.filter(F.col("is_batch") == F.lit(True)).withColumnRenamed("node", "seed_id").join(seeds, "seed_id", "left_semi")
+    reached = shortest_paths(starts, passing, max_depth).join(ends, "node").select("seed_id", "demand_id", "path")
+    return (
+        at_seed.select("seed_id", "demand_id", F.array("seed_id").alias("path"))
+        .unionByName(reached)
+        .groupBy("seed_id", "demand_id")
+        .agg(F.min(F.struct((F.size("path") - 1).alias("depth"), "path")).alias("best"))
+        .select("seed_id", "demand_id", "best.depth", "best.path")
+    )
+
+
 def genealogy_edges(batches: DataFrame) -> DataFrame:
     """Edges from each batch to its root batch and to the batch repairing it."""
     b = batches.select("id", "root_batch_id", "repairing_batch_id")
@@ -165,6 +255,11 @@ def planning_reach(spark: SparkSession, base: str, max_depth: int = 30) -> DataF
     return demand_reach(read_table(spark, base, "batches"), read_table(spark, base, "supply_demand_matches"), max_depth)
 
 
+def supply_paths(spark: SparkSession, base: str, max_depth: int = 30) -> DataFrame:
+    """For every batch and each demand it serves, one shortest supply path."""
+    return demand_paths(read_table(spark, base, "batches"), read_table(spark, base, "supply_demand_matches"), max_depth)
+
+
 def batch_genealogy_reach(spark: SparkSession, base: str, max_depth: int = 20) -> DataFrame:
     """Related batches through root and repair links within twenty steps."""
     return genealogy_reach(read_table(spark, base, "batches"), max_depth)
