@@ -2,8 +2,9 @@
 
 A job replays its input as increments (a month, a day, a range of days),
 in order.  Each increment is upserted by key into the target: only the
-partitions it touches are recomputed, materialised in the shared checkpoint
-folder and written back with dynamic partition overwrite.  After each
+partitions it touches are recomputed, written to a folder beside the
+target and from there over the old partitions.  A stop while old partitions are
+being replaced loses nothing: the next run first writes the last ones again.  After each
 commit the increment's key and a fingerprint of its rows are appended to a
 progress table; a restarted job skips the increments recorded with the rows
 they hold now, and applies again one that gained or changed rows.
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 from millwright.functions import first_of_month
 from millwright.session import cut_lineage, source_tag, table_root
 from millwright.sources.tables import SCHEMAS, read_table
+from millwright.sources.versions import VersionedTable
 
 UNDATED = "undated"
 
@@ -77,6 +79,25 @@ def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
     )
 
 
+class PartitionedTarget:
+    """A table partitioned by one column, whose partitions are replaced so that a stop can be made good."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition: str):
+        self.spark, self.path, self.schema, self.partition = spark, path, schema, partition
+        self.staged = VersionedTable(spark, f"{path.rstrip('/')}-staged", schema)
+        last = self.staged.read()
+        if last is not None:
+            overwrite_partitions(last, path, partition)
+
+    def read(self) -> DataFrame | None:
+        """All rows, or None before the first write."""
+        return read_existing(self.spark, self.path, self.schema)
+
+    def replace(self, df: DataFrame) -> None:
+        """Replace the partitions present in ``df``, which is kept until the next replacement."""
+        overwrite_partitions(self.staged.replace(df), self.path, self.partition)
+
+
 def increment_contents(df: DataFrame, key: str) -> dict[str, str]:
     """Increment keys in order, undated rows last, each with a fingerprint of its rows (one entry per period)."""
     row_hash = F.xxhash64(*[c for c in df.columns if c != key]).cast("decimal(38,0)")
@@ -157,7 +178,7 @@ STOCK_SCHEMA = T.StructType(
 )
 
 
-def upsert_stock_increment(target: str) -> Callable[[DataFrame, str], None]:
+def upsert_stock_increment(target: PartitionedTarget) -> Callable[[DataFrame, str], None]:
     """An increment applier that upserts stock moves by id and marks reversed moves."""
 
     def cancelled(moves: DataFrame) -> DataFrame:
@@ -166,7 +187,7 @@ def upsert_stock_increment(target: str) -> Callable[[DataFrame, str], None]:
 
     def apply(inc: DataFrame, _: str) -> None:
         inc = inc.drop("_increment").withColumn("move_month", first_of_month("moved_at")).withColumn("reversed", F.lit(False))
-        old = read_existing(inc.sparkSession, target, STOCK_SCHEMA)
+        old = target.read()
         hits = cancelled(inc)
         # Earlier moves that this increment reverses are rewritten with it.
         also = None if old is None else old.join(hits, "id", "left_semi").select("move_month")
@@ -175,7 +196,7 @@ def upsert_stock_increment(target: str) -> Callable[[DataFrame, str], None]:
         new = new.join(hits.withColumn("hit", F.lit(True)), "id", "left").withColumn(
             "reversed", F.coalesce("reversed", F.lit(False)) | F.coalesce("hit", F.lit(False))
         )
-        overwrite_partitions(cut_lineage(new.select(*STOCK_SCHEMA.names)), target, "move_month")
+        target.replace(new)
 
     return apply
 
@@ -186,7 +207,8 @@ def merge_stock_increments(
     """Upsert stock moves month by month of ``moved_at`` into ``target``; return the table."""
     spark = moves.sparkSession
     key = F.coalesce(F.date_format("moved_at", "yyyy-MM"), F.lit(UNDATED))
-    replay(moves, key, upsert_stock_increment(target), IncrementLog(spark, progress), months_per_commit, stop_after)
+    table = PartitionedTarget(spark, target, STOCK_SCHEMA, "move_month")
+    replay(moves, key, upsert_stock_increment(table), IncrementLog(spark, progress), months_per_commit, stop_after)
     return spark.read.schema(STOCK_SCHEMA).parquet(target).filter(~F.col("superseded")).drop("superseded", "move_month")
 
 
@@ -198,29 +220,29 @@ WORK_SCHEMA = T.StructType(
 )
 
 
-def upsert_work_increment(target: str) -> Callable[[DataFrame, str], None]:
+def upsert_work_increment(target: PartitionedTarget) -> Callable[[DataFrame, str], None]:
     """An increment applier that upserts work records by id into the partition of their start day."""
 
     def apply(inc: DataFrame, _: str) -> None:
         inc = inc.drop("_increment").withColumn("start_day", F.to_date("started_at"))
-        new = upserted(read_existing(inc.sparkSession, target, WORK_SCHEMA), inc, "start_day", "created_at")
-        overwrite_partitions(cut_lineage(new.select(*WORK_SCHEMA.names)), target, "start_day")
+        target.replace(upserted(target.read(), inc, "start_day", "created_at"))
 
     return apply
 
 
 def merge_work_increments(
-    work: DataFrame, target: str, progress: str, days_per_commit: int = 183, stop_after: int | None = None
+    work: DataFrame, target: str, progress: str, days_per_commit: int = 1, stop_after: int | None = None
 ) -> DataFrame:
     """Upsert work records by creation day into start-day partitions; return the table.
 
-    Increments are calendar days of ``created_at``; ``days_per_commit``
-    consecutive days are applied in one commit, which gives the same table
-    as one upsert per day because ids are upserted, not appended.
+    Increments are calendar days of ``created_at``, each a commit of its own.  To load a
+    long history faster, ``days_per_commit`` consecutive days can share a commit, which
+    gives the same table because ids are upserted, not appended.
     """
     spark = work.sparkSession
     key = F.coalesce(F.date_format("created_at", "yyyy-MM-dd"), F.lit(UNDATED))
-    replay(work, key, upsert_work_increment(target), IncrementLog(spark, progress), days_per_commit, stop_after)
+    table = PartitionedTarget(spark, target, WORK_SCHEMA, "start_day")
+    replay(work, key, upsert_work_increment(table), IncrementLog(spark, progress), days_per_commit, stop_after)
     return spark.read.schema(WORK_SCHEMA).parquet(target).filter(~F.col("superseded")).drop("superseded")
 
 
@@ -295,10 +317,15 @@ def merge_stock_moves_increment(spark: SparkSession, base: str) -> DataFrame:
     return merge_stock_increments(read_table(spark, base, "stock_moves"), f"{root}/table", f"{root}/progress")
 
 
-def merge_work_records_late(spark: SparkSession, base: str) -> DataFrame:
-    """Work records loaded by creation day and upserted into start-day partitions."""
+def merge_work_records_late(spark: SparkSession, base: str, days_per_commit: int = 183) -> DataFrame:
+    """Work records loaded by creation day and upserted into start-day partitions.
+
+    The first run meets the whole history, so creation days share commits here; for the
+    daily load, which brings one new day, this makes no difference.
+    """
     root = _root(spark, "work_records_by_start_day", base)
-    return merge_work_increments(read_table(spark, base, "work_records"), f"{root}/table", f"{root}/progress")
+    work = read_table(spark, base, "work_records")
+    return merge_work_increments(work, f"{root}/table", f"{root}/progress", days_per_commit)
 
 
 def resume_daily_attendance(spark: SparkSession, base: str) -> DataFrame:

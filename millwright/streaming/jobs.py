@@ -5,7 +5,8 @@ keeps its state in a checkpoint location (so a restarted job resumes where
 it stopped) and maintains a result table through ``foreachBatch``.  Runs
 use the ``availableNow`` trigger: everything present is processed in one or
 more micro-batches and the query stops; the same job on a continuous
-trigger keeps the table current.
+trigger keeps the table current.  A result is replaced by a whole new version, so a stop
+at any moment leaves the version before it, on which the micro-batch is applied again.
 
 * Attendance and ledger spend are streaming aggregations in update mode
   without a watermark: every punch or posting counts however late it
@@ -21,6 +22,7 @@ trigger keeps the table current.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,8 +31,8 @@ from pyspark.sql import types as T
 from millwright.functions import first_of_month
 from millwright.plans.warehouse.transfers import ITEM_KEYS, balanced_items, transfer_totals
 from millwright.session import cut_lineage, source_tag, table_root
-from millwright.sources.increments import read_existing
 from millwright.sources.tables import SCHEMAS
+from millwright.sources.versions import VersionedTable
 
 KEY_COLS = {
     "daily_attendance": ["person_id", "day"],
@@ -63,19 +65,15 @@ def read_stream(
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(base)
 
 
-def upsert_keys(batch: DataFrame, target: str, keys: list[str]) -> None:
-    """Replace the rows of ``target`` whose keys appear in ``batch`` by ``batch``'s rows (NULL keys equal)."""
-    spark = batch.sparkSession
-    old = read_existing(spark, target, batch.schema)
-    if old is None:
-        new = batch
-    else:
-        cond = None
-        for k in keys:
-            c = old[k].eqNullSafe(batch[k])
-            cond = c if cond is None else cond & c
-        new = old.join(batch, cond, "left_anti").unionByName(batch)
-    cut_lineage(new).write.mode("overwrite").parquet(target)
+def _same_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> F.Column:
+    """Whether all ``keys`` are equal, NULL keys being equal too."""
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def upsert_keys(batch: DataFrame, target: VersionedTable, keys: list[str]) -> None:
+    """Replace the rows of ``target`` whose keys appear in ``batch`` by ``batch``'s rows."""
+    old = target.read()
+    target.replace(batch if old is None else old.join(batch, _same_keys(old, batch, keys), "left_anti").unionByName(batch))
 
 
 def run_available(query_df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], mode: str) -> None:
@@ -90,11 +88,6 @@ def run_available(query_df: DataFrame, checkpoint: str, handler: Callable[[DataF
     q.awaitTermination()
 
 
-def _result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    existing = read_existing(spark, path, schema)
-    return existing if existing is not None else spark.createDataFrame([], schema)
-
-
 DAILY_SCHEMA = T.StructType(
     [
         T.StructField("person_id", T.LongType(), True),
@@ -143,13 +136,13 @@ def daily_attendance_stream(
         F.min(F.when(F.col("type") == "ARRIVE", F.col("time"))).alias("first_arrival"),
         F.max(F.when(F.col("type") == "LEAVE", F.col("time"))).alias("last_leave"),
     )
-    target = f"{root}/result"
+    target = VersionedTable(spark, f"{root}/result", DAILY_SCHEMA)
 
     def handle(batch: DataFrame, _: int) -> None:
-        upsert_keys(batch.select(*[f.name for f in DAILY_SCHEMA.fields]), target, KEY_COLS["daily_attendance"])
+        upsert_keys(batch.select(*DAILY_SCHEMA.names), target, KEY_COLS["daily_attendance"])
 
     run_available(agg, f"{root}/checkpoint", handle, "update")
-    return _result(spark, target, DAILY_SCHEMA)
+    return target.rows()
 
 
 def ledger_spend_stream(
@@ -164,13 +157,13 @@ def ledger_spend_stream(
         F.sum(F.coalesce("debit_amount", zero) - F.coalesce("credit_amount", zero)).cast("decimal(28,4)").alias("spent"),
         F.count(F.lit(1)).alias("move_count"),
     )
-    target = f"{root}/result"
+    target = VersionedTable(spark, f"{root}/result", SPEND_SCHEMA)
 
     def handle(batch: DataFrame, _: int) -> None:
-        upsert_keys(batch.select(*[f.name for f in SPEND_SCHEMA.fields]), target, KEY_COLS["ledger_spend"])
+        upsert_keys(batch.select(*SPEND_SCHEMA.names), target, KEY_COLS["ledger_spend"])
 
     run_available(agg, f"{root}/checkpoint", handle, "update")
-    return _result(spark, target, SPEND_SCHEMA)
+    return target.rows()
 
 
 def open_leaves(break_punches: DataFrame) -> DataFrame:
@@ -186,7 +179,7 @@ def open_breaks_stream(
     spark: SparkSession, base: str, root: str, source: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Break departures without a return the same day, revised as late punches arrive."""
-    raw_path, target = f"{root}/raw", f"{root}/result"
+    raw_path, target = f"{root}/raw", VersionedTable(spark, f"{root}/result", OPEN_SCHEMA)
     punches = read_stream(spark, base, "attendance_records", source, files_per_batch).filter(
         F.col("is_break") == F.lit(True)
     ).select(
@@ -209,26 +202,15 @@ def open_breaks_stream(
         ).partitionBy("micro_batch").parquet(raw_path)
         raw = spark.read.schema(raw_schema).parquet(raw_path).drop("micro_batch")
         touched = batch.select("person_id", "day").distinct()
-        cond = raw["person_id"].eqNullSafe(touched["person_id"]) & raw["day"].eqNullSafe(touched["day"])
-        recomputed = open_leaves(raw.join(touched, cond, "left_semi"))
-        old = read_existing(spark, target, OPEN_SCHEMA)
-        if old is None:
-            new = recomputed
-        else:
-            keep_cond = old["person_id"].eqNullSafe(touched["person_id"]) & old["day"].eqNullSafe(touched["day"])
-            new = old.join(touched, keep_cond, "left_anti").unionByName(recomputed)
-        cut_lineage(new).write.mode("overwrite").parquet(target)
+        days = ["person_id", "day"]
+        new = open_leaves(raw.join(touched, _same_keys(raw, touched, days), "left_semi"))
+        old = target.read()
+        if old is not None:
+            new = old.join(touched, _same_keys(old, touched, days), "left_anti").unionByName(new)
+        target.replace(new)
 
     run_available(punches, f"{root}/checkpoint", handle, "append")
-    return _result(spark, target, OPEN_SCHEMA)
-
-
-def _keys_match(left: DataFrame, right: DataFrame) -> F.Column:
-    cond = None
-    for k in ITEM_KEYS:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+    return target.rows()
 
 
 def transfer_totals_stream(
@@ -243,7 +225,8 @@ def transfer_totals_stream(
     balanced items, and the totals are recomputed from that table, which
     holds one row per balanced item.
     """
-    raw_path, items_path, target = f"{root}/raw", f"{root}/items", f"{root}/result"
+    raw_path, target = f"{root}/raw", VersionedTable(spark, f"{root}/result", TOTALS_SCHEMA)
+    items = VersionedTable(spark, f"{root}/items", balanced_items(spark.createDataFrame([], SCHEMAS["stock_moves"])).schema)
     moves = read_stream(spark, base, "stock_moves", source, files_per_batch)
     raw_schema = T.StructType(list(SCHEMAS["stock_moves"].fields) + [T.StructField("micro_batch", T.LongType(), True)])
 
@@ -262,19 +245,16 @@ def transfer_totals_stream(
         )
         touched = cut_lineage(touched)
         reversal_rows = raw.filter(F.col("cancelled_stock_move_id").isNotNull())
-        item_moves = raw.join(touched, _keys_match(raw, touched), "left_semi")
+        item_moves = raw.join(touched, _same_keys(raw, touched, ITEM_KEYS), "left_semi")
         rebuilt = balanced_items(item_moves.unionByName(reversal_rows).distinct())
-        rebuilt = rebuilt.join(touched, _keys_match(rebuilt, touched), "left_semi")
-        old = read_existing(spark, items_path, rebuilt.schema)
-        items = rebuilt if old is None else old.join(touched, _keys_match(old, touched), "left_anti").unionByName(rebuilt)
-        items = cut_lineage(items, as_table=True)
-        items.write.mode("overwrite").parquet(items_path)
-        cut_lineage(transfer_totals(spark.read.schema(items.schema).parquet(items_path))).write.mode(
-            "overwrite"
-        ).parquet(target)
+        rebuilt = rebuilt.join(touched, _same_keys(rebuilt, touched, ITEM_KEYS), "left_semi")
+        old = items.read()
+        if old is not None:
+            rebuilt = old.join(touched, _same_keys(old, touched, ITEM_KEYS), "left_anti").unionByName(rebuilt)
+        target.replace(transfer_totals(items.replace(rebuilt)))
 
     run_available(moves, f"{root}/checkpoint", handle, "append")
-    return _result(spark, target, TOTALS_SCHEMA).orderBy("year", F.col("month") == "CELKEM ZA ROK", "month")
+    return target.rows().orderBy("year", F.col("month") == "CELKEM ZA ROK", "month")
 
 
 # ---- jobs over a table folder ----------------------------------------------------------------

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from millwright.plans.attendance.punches import first_and_last
 from millwright.plans.warehouse.transfers import balanced_items, transfer_totals
-from millwright.sources import read_table
+from millwright.sources import increments, read_table
 from millwright.sources.increments import merge_stock_increments, merge_work_increments, resume_daily
 from millwright.sources.loaders import punches_into, stock_moves_into
+from millwright.sources.versions import VersionedTable
 from millwright.streaming.jobs import daily_attendance_stream, transfer_totals_stream
 from tests.builders import dec, table, ts
 
@@ -191,3 +192,57 @@ def test_stream_reads_a_table_of_part_files(spark, sf0001, tmp_path):
     whole = stream_daily_attendance(spark, sf0001)
     parts = stream_daily_attendance(spark, f"{tmp_path}/parts")
     assert whole.count() > 0 and parts.exceptAll(whole).isEmpty() and whole.exceptAll(parts).isEmpty()
+
+
+class Stopped(Exception):
+    """Ends a job in the middle of a write, as the loss of its process would."""
+
+
+def test_stop_while_partitions_are_replaced_loses_no_row(spark, scratch, monkeypatch):
+    def record(i, start, created):
+        return {"id": i, "started_at": ts(start), "created_at": ts(created), "deleted": False}
+
+    early = [record(1, "2026-01-05", "2026-01-05"), record(2, "2026-01-06", "2026-01-06")]
+    late = record(3, "2026-01-05", "2026-01-20")
+    target = [f"{scratch}/t", f"{scratch}/p"]
+    merge_work_increments(table(spark, "work_records", early), *target).count()
+
+    overwrite = increments.overwrite_partitions
+
+    def stopped(df, path, partition):
+        if df.filter("id = 3").isEmpty():
+            return overwrite(df, path, partition)
+        # The old partition is gone and the new one not yet there.
+        day = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/start_day=2026-01-05")
+        assert day.getFileSystem(spark._jsc.hadoopConfiguration()).delete(day, True)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(increments, "overwrite_partitions", stopped)
+        merge_work_increments(table(spark, "work_records", [*early, late]), *target)
+    got = merge_work_increments(table(spark, "work_records", [*early, late]), *target)
+    assert [r["id"] for r in got.orderBy("id").collect()] == [1, 2, 3]
+
+
+def test_stream_stopped_while_writing_gives_the_batch_answer(spark, sf0001, scratch, monkeypatch):
+    punches = read_table(spark, sf0001, "attendance_records")
+    punches.repartition(3).write.parquet(f"{scratch}/in")
+    replace, written = VersionedTable.replace, []
+
+    def stopped(self, df):
+        written.append(1)
+        if len(written) == 2:
+            # Some files of the second version are there, the success mark is not.
+            df.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{self.path}/v2")
+            raise Stopped
+        return replace(self, df)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="Stopped"):
+        patch.setattr(VersionedTable, "replace", stopped)
+        daily_attendance_stream(spark, sf0001, f"{scratch}/s", f"{scratch}/in", 1)
+    got = daily_attendance_stream(spark, sf0001, f"{scratch}/s", f"{scratch}/in", 1)
+    want = punches.groupBy("person_id", F.to_date("time").alias("day")).agg(
+        F.min(F.when(F.col("type") == "ARRIVE", F.col("time"))).alias("first_arrival"),
+        F.max(F.when(F.col("type") == "LEAVE", F.col("time"))).alias("last_leave"),
+    )
+    assert rows(got, ["person_id", "day"]) == rows(want, ["person_id", "day"])
