@@ -166,7 +166,7 @@ def codec(model_file: str) -> tuple[PieceCodec, UnitStore]:
     """This Python worker's codec of a model and the units it has encoded."""
     if model_file not in _codecs:
         made = PieceCodec(model_file)
-        _codecs[model_file] = made, UnitStore(made.encode_units)
+        _codecs[model_file] = made, UnitStore(made.encode_units, 500_000)
     return _codecs[model_file]
 
 
@@ -196,7 +196,7 @@ def encode_pieces(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 20):
                 ids, at = encode_texts(part["text"], model_file)
                 lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids.astype(np.int32)))
                 yield pa.record_batch({"id": part["id"], "ids": lists})
@@ -215,7 +215,7 @@ def round_trip(docs: DataFrame, model_file: str, id_column: str = "doc_id", text
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, _ = codec(model_file)
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for part in slices(batch, "text", 1 << 20):
                 ids, rows = encode_texts(part["text"], model_file)
                 data, at = gathered(pieces.decimal, ids, rows)
                 listed = [hashlib.sha256(data[a : max(a, b - 1)]).hexdigest() for a, b in zip(at[:-1], at[1:])]
