@@ -5,7 +5,7 @@ sees itself, so a text that fills a third of the table travels once per slice of
 input.  What is left is dealt out by length and content hash; each partition
 inserts the full byte strings into a Patricia trie whose terminal nodes hold the
 owner: the row with the longest original text, then the smallest id.  A trie
-that outgrows its memory budget moves its largest subtree to disk.
+that outgrows its memory budget moves heavy subtrees to disk.
 """
 
 from __future__ import annotations
@@ -52,82 +52,112 @@ def shared_prefix(a: bytes, b: bytes) -> int:
     return low
 
 
+#: What a node takes in memory besides its label, about.
+_NODE_BYTES = 400
+
+
 class _Node:
-    __slots__ = ("label", "children", "owner")
+    __slots__ = ("label", "children", "owner", "file")
 
-    def __init__(self, label: bytes, owner: Owner | None = None):
-        self.label, self.owner, self.children = label, owner, {}
+    def __init__(self, label: bytes):
+        self.label, self.children, self.owner, self.file = label, {}, None, None
 
 
 class PatriciaTrie:
     """Byte strings and the owner of each, in a radix trie with compressed edges.
 
-    ``budget`` bounds the bytes of keys in memory.  Beyond it the heaviest
-    subtree below the root goes to a temporary file, which later keys of that
-    subtree join; ``items`` reads each such file back into a trie of its own.
+    ``budget`` bounds the memory of nodes and labels.  Beyond it a heavy subtree goes to a
+    temporary file, which holds what its keys have below the start they share; later keys
+    of that subtree join the file.  ``items`` reads each file back into a trie of its own.
     """
 
     def __init__(self, budget: int = 256 << 20):
-        self.budget, self.held = budget, 0
+        self.budget = self._limit = budget
+        self.held = 0
         self._root = _Node(b"")
-        self._weight: dict[int, int] = {}
-        self._spilled: dict[int, object] = {}
 
     def insert(self, key: bytes, owner: Owner) -> None:
         """Add a group of rows whose text is ``key``."""
-        if key and key[0] in self._spilled:
-            pickle.dump((key[1:], owner), self._spilled[key[0]])
-            return
         node, at = self._root, 0
-        while at < len(key):
+        while at < len(key) and not node.file:
             child = node.children.get(key[at])
             if child is None:
                 child = node.children[key[at]] = _Node(key[at:])
-                self.held += len(key) - at
-                self._weight[key[0]] = self._weight.get(key[0], 0) + len(key) - at
-                node, at = child, len(key)
-                break
+                self.held += len(key) - at + _NODE_BYTES
             same = shared_prefix(child.label, key[at : at + len(child.label)])
             if same < len(child.label):
                 upper = node.children[key[at]] = _Node(child.label[:same])
                 child.label = child.label[same:]
                 upper.children[child.label[0]] = child
+                self.held += _NODE_BYTES
                 child = upper
             node, at = child, at + same
+        if node.file:
+            pickle.dump((key[at:], owner), node.file)
+            return
         node.owner = merged(node.owner, owner)
-        if self.held > self.budget and len(self._weight) > 0:
+        if self.held > self._limit:
             self._spill()
 
     def _spill(self) -> None:
-        first = max(self._weight, key=self._weight.get)
-        file = self._spilled[first] = tempfile.TemporaryFile()
-        subtree = self._root.children.pop(first)
-        for key, owner in _walk(subtree):
-            pickle.dump((key[1:], owner), file)
-        self.held -= self._weight.pop(first)
+        """Move the heaviest subtree that holds at most half of the memory to a file."""
+        nodes = [self._root]
+        for node in nodes:
+            nodes.extend(node.children.values())
+        weight: dict[_Node, int] = {}
+        for node in reversed(nodes):
+            weight[node] = len(node.label) + _NODE_BYTES + sum(weight[c] for c in node.children.values())
+        top = self._root
+        while top and (top is self._root or 2 * weight[top] > self.held):
+            top = max((c for c in top.children.values() if not c.file), key=weight.get, default=None)
+        if top:
+            file = tempfile.TemporaryFile()
+            for key, node in _walk(top):
+                if node.owner:
+                    pickle.dump((key, node.owner), file)
+                for below, owner in _stored(node.file):
+                    pickle.dump((key + below, owner), file)
+            self.held -= weight[top] - len(top.label) - _NODE_BYTES
+            top.children, top.owner, top.file = {}, None, file
+        # One text can outweigh the budget; looking for a subtree again pays off only once much has been added.
+        self._limit = max(self.budget, self.held + self.budget // 8, self.held * 9 // 8)
 
     def items(self) -> Iterator[tuple[bytes, Owner]]:
         """Every distinct key with its owner; the trie is used up by this."""
-        yield from _walk(self._root)
-        self._root = _Node(b"")
-        for first, file in self._spilled.items():
-            below, end = PatriciaTrie(self.budget), file.tell()
-            file.seek(0, os.SEEK_SET)
-            while file.tell() < end:
-                below.insert(*pickle.load(file))
-            file.close()
-            for key, owner in below.items():
-                yield bytes([first]) + key, owner
-
-
-def _walk(top: _Node) -> Iterator[tuple[bytes, Owner]]:
-    stack = [(top, b"")]
+        spilled = []
+        trie, start = self, b""
+        while True:
+            for key, node in _walk(trie._root):
+                if node.owner:
+                    yield start + key, node.owner
+                if node.file:
+                    spilled.append((start + key, node.file))
+            trie._root = _Node(b"")
+            if not spilled:
+                return
+            start, file = spilled.pop()
+            trie = PatriciaTrie(self.budget)
+            for key, owner in _stored(file):
+                trie.insert(key, owner)
+
+
+def _walk(top: _Node) -> Iterator[tuple[bytes, _Node]]:
+    """All nodes from ``top`` on, with the bytes between the end of its label and theirs."""
+    stack = [(b"", top)]
     while stack:
-        node, before = stack.pop()
-        key = before + node.label
-        if node.owner:
-            yield key, node.owner
-        stack.extend((child, key) for child in node.children.values())
+        key, node = stack.pop()
+        yield key, node
+        stack.extend((key + child.label, child) for child in node.children.values())
+
+
+def _stored(file) -> Iterator[tuple[bytes, Owner]]:
+    """The entries of a spilled subtree, whose file is closed after the last; none without a file."""
+    if file:
+        end = file.tell()
+        file.seek(0, os.SEEK_SET)
+        while file.tell() < end:
+            yield pickle.load(file)
+        file.close()
 
 
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

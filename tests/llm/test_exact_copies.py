@@ -13,7 +13,7 @@ from millwright.llm.exact_copies import PatriciaTrie, exact_copies, merged, with
 
 
 @settings(deadline=None)
-@given(st.lists(st.binary(max_size=6)), st.sampled_from([4, 20, 1 << 20]))
+@given(st.lists(st.binary(max_size=6)), st.sampled_from([4, 2_000, 1 << 20]))
 def test_trie_keeps_every_key_in_any_budget(keys, budget):
     trie, expected = PatriciaTrie(budget), {}
     for i, key in enumerate(keys):
@@ -22,6 +22,18 @@ def test_trie_keeps_every_key_in_any_budget(keys, budget):
     assert dict(trie.items()) == expected
 
 
+def test_trie_spills_texts_that_share_a_long_start():
+    start = bytes(range(256)) * 40
+    keys = [start[: 5_000 + 7 * i] for i in range(300)] + [start + str(i % 700).encode() for i in range(1_000)]
+    trie, expected = PatriciaTrie(20_000), {}
+    for i, key in enumerate(keys):
+        trie.insert(key, (1, len(key), i))
+        expected[key] = merged(expected.get(key), (1, len(key), i))
+        assert trie.held < 60_000
+    got = list(trie.items())
+    assert dict(got) == expected and len(got) == len(expected)
+
+
 def brute(rows):
     groups = defaultdict(list)
     for i, text in rows:
