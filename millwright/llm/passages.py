@@ -129,9 +129,16 @@ def _passages(part: _Part, shared: np.ndarray, owner: np.ndarray) -> tuple[np.nd
     return start, ends[np.searchsorted(ends, start)] - start + 1
 
 
+def _split(start: np.ndarray, phrases: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Passages of more than ``most`` phrases as several, so that the words of each fit an automaton."""
+    pieces = -(-phrases // most)
+    before = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    return np.repeat(start, pieces) + before * most, np.minimum(np.repeat(phrases, pieces) - before * most, most)
+
+
 def _occurrences(part: _Part, shared: np.ndarray, owner: np.ndarray, size: int) -> Iterator[tuple]:
     """First words and lengths of all occurrences of passages that have an owner before their document."""
-    start, phrases = _passages(part, shared, owner)
+    start, phrases = _split(*_passages(part, shared, owner), _AUTOMATON_WORDS - size + 1)
     lengths, row = phrases + size - 1, part.word_row
     words, word_number = distinct(part.word_hashes)
     place = np.arange(len(row)) + row

@@ -38,5 +38,11 @@ def test_long_passages_in_long_texts(documents):
     assert [r["n_removed"] for r in sorted(got)][:5] == [0, 60, 60, 0, 60]
 
 
+def test_repeated_text_of_more_words_than_letters(documents):
+    text = " ".join(map(str, range(1_250_000)))
+    got = cut_repeated_passages(documents([(1, text), (2, f"new {text} end")])).select("n_words", "n_removed", "text")
+    assert got.filter("n_removed > 0").collect() == [(1_250_002, 1_250_000, "new end")]
+
+
 def test_no_documents(documents):
     assert cut_repeated_passages(documents(["x"]).limit(0)).count() == 0
