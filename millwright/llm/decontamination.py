@@ -23,8 +23,9 @@ SHORTEST_VARIED = 10
 
 
 def _word_hashes(text: Column) -> Column:
-    """Hashes of a text's words in lower case; an empty array for a null."""
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), "[ \\t-\\r]+")
+    """Hashes of a text's words in lower case; a null or blank text has one empty word."""
+    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
+    words = F.split(F.lower(trimmed), "[ \\t-\\r]+")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
@@ -65,10 +66,9 @@ def benchmark_overlaps(
     that the join shuffles.
     """
     texts = docs.select(F.col(id_column).alias("id"), _word_hashes(F.col(text_column)).alias("words")).filter("id is not null")
-    item_text = F.btrim(F.col(item_text_column), F.lit(" \t\n\x0b\x0c\r"))
     items = (
-        benchmark.filter(item_text != "")
-        .select(F.col(item_column).alias("id"), _word_hashes(item_text).alias("words"))
+        benchmark.filter(F.col(item_text_column).rlike("[^ \\t-\\r]"))
+        .select(F.col(item_column).alias("id"), _word_hashes(F.col(item_text_column)).alias("words"))
         .filter("id is not null")
     )
     # Every length of short items needs a seed of its own, which looks at all words.
@@ -89,16 +89,21 @@ def benchmark_overlaps(
         .select("id", "place", "seed")
         .join(broadcast_if_small(sought, most_seeds), "seed")
         .groupBy("id", "item", F.when(F.col("item_n") >= SHORTEST_VARIED, shift).alias("varied"))
-        .agg(F.min(shift).alias("shift"))
+        .agg(F.min(shift).alias("shift"), F.first("item_n").alias("item_n"))
         .drop("varied")
     )
-    found = texts.join(broadcast_if_small(hits, most_seeds), "id").join(
-        items.select(F.col("id").alias("item"), F.col("words").alias("item_words")), "item"
+    # A text can be hit at each of its words, so a hit carries only the words that the item covers.
+    before = F.greatest(-F.col("shift"), F.lit(0))
+    covered = F.slice("words", F.greatest("shift", F.lit(0)) + 1, F.col("item_n") - before)
+    found = (
+        texts.join(broadcast_if_small(hits, most_seeds), "id")
+        .select("id", "item", "shift", before.alias("before"), covered.alias("covered"))
+        .join(items.select(F.col("id").alias("item"), F.col("words").alias("item_words")), "item")
     )
     same = F.transform(
         "item_words",
         lambda w, i: F.when(
-            (i + F.col("shift") >= 0) & (F.get(F.col("words"), F.greatest(i + F.col("shift"), F.lit(0))) == w), 1
+            (i >= F.col("before")) & (F.get(F.col("covered"), F.greatest(i - F.col("before"), F.lit(0))) == w), 1
         ).otherwise(0),
     )
     length = F.least(F.size("same"), F.lit(WINDOW))

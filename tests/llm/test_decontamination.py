@@ -59,3 +59,9 @@ def test_short_items_are_found_word_for_word(spark, documents):
     rows.append("0 a b c d e f g h i")
     got = benchmark_overlaps(documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert sorted(map(tuple, got)) == [(0, 1, 1, 1), (1, 1, 7, 1), (1, 2, 1, 6), (6, 3, 1, 9)]
+
+
+def test_one_word_repeated_all_through(spark, documents):
+    benchmark = spark.createDataFrame([(1, "ha " * 15)], "item_id long, text string")
+    got = benchmark_overlaps(documents(["ha " * 100_000, " \nso ha" + " ha" * 14]), benchmark).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 0, 15), (1, 1, 1, 15)]
