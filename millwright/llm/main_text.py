@@ -42,8 +42,10 @@ _AROUND_NAME = re.compile(
     r"skip|search|complementary|contentinfo|alert)(?:$|[\s_-])",
     re.I,
 )
-#: Class names that tell what a page has or lacks, not what the element is.
-_STATE_NAME = re.compile(r"(?:has|no|with|without)[_-]", re.I)
+#: Class names that tell what a page has or lacks, or what a post is about, not what the element is.
+_OTHER_NAME = re.compile(r"(?:has|no|with|without|tag|category)[_-]", re.I)
+#: Readers' comments are often marked up as articles; nothing else that surrounds an article is.
+_COMMENT_NAME = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|respond|repl(?:y|ies)|disqus)(?:$|[\s_-])", re.I)
 _ARTICLE = frozenset(("article", "main"))
 _ARTICLE_NAME = re.compile(r"(?:^|[\s_-])(?:article|post|entry|story|main|content|body)(?:$|[\s_-])", re.I)
 
@@ -69,11 +71,12 @@ class Block:
     place: int
 
 
-def _names_surroundings(value: str, in_article: bool) -> bool:
+def _names_surroundings(value: str, tag: str, in_article: bool) -> bool:
+    around = _COMMENT_NAME if tag in _ARTICLE else _AROUND_NAME
     for name in value.split():
         # An article's own header holds its title.
         name = re.sub("header", "", name, flags=re.I) if in_article else name
-        if not _STATE_NAME.match(name) and _AROUND_NAME.search(name):
+        if not _OTHER_NAME.match(name) and around.search(name):
             return True
     return False
 
@@ -96,7 +99,7 @@ def _place(tag: str, attributes: str, outer: int) -> int:
             return -1
         if name == "aria-hidden" or tag in ("html", "body"):
             continue
-        if _names_surroundings(value, place > 0):
+        if _names_surroundings(value, tag, place > 0):
             return around
         if place == 0 and _ARTICLE_NAME.search(value):
             place = 1

@@ -46,6 +46,16 @@ def test_names_and_forms_around_an_article_do_not_hide_it():
     assert main_text(f"<article>{ARTICLE}{comments}</article>") == EXPECTED
 
 
+def test_topics_of_a_post_do_not_hide_it():
+    for name in ("post category-social tag-privacy", "hentry tag-cookie-notice", "post related"):
+        assert main_text(f"<article class='{name}'>{ARTICLE}</article>") == EXPECTED
+    assert main_text(f"<div class='post category-social tag-privacy'>{ARTICLE}</div>") == EXPECTED
+    comment = "<ol class='comment-list'><li><article class='comment-body'><p>I am a reader with a view.</article></ol>"
+    assert main_text(f"<article class='post tag-login'>{ARTICLE}</article>{comment}") == EXPECTED
+    menu = "<div class='social share'><p>Tell your friends about this</div>"
+    assert main_text(f"<article class='post'>{ARTICLE}{menu}</article>") == EXPECTED
+
+
 def test_broken_markup():
     assert main_text("<article><p>cut &am") == "cut &am"
     assert main_text("<article><p>open <b") == "open"
