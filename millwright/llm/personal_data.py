@@ -4,8 +4,8 @@ Every whole text is read once.  A regular expression proposes spans of each kind
 a validator then drops the ones that cannot be real (card numbers must pass the
 Luhn test, IBANs the remainder test of 97, address parts may not exceed 255); and
 words that stand near a span raise its score.  E-mail, network address, card and
-phone spans are kept whatever their score.  IBANs, which have no fixed
-punctuation, are kept from ``iban_score`` on.
+phone spans are kept whatever their score.  One code in 97 passes for an IBAN by chance,
+so these need a word nearby that speaks of accounts to reach ``iban_score``.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ CONTEXT = {
     "iban": ("iban", "account", "bank", "konto", "compte", "cuenta"),
 }
 _NEAR = 40
-_START_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.8}
+_START_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.4}
 
 SPANS = pa.list_(
     pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
@@ -163,7 +163,7 @@ def find_personal_data(
 
 
 def personal_data_report(spark: SparkSession, base: str) -> DataFrame:
-    """Personal data of every document: counts per kind, a digest of the base spans, and all spans as text."""
+    """Personal data of every document: counts per kind, a digest of the base spans, and all spans and their scores as text."""
     found = find_personal_data(text_table(spark, base, "documents"))
 
     def listed(spans):
@@ -175,5 +175,9 @@ def personal_data_report(spark: SparkSession, base: str) -> DataFrame:
     counts = [F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
     base_spans = of_kind(*BASE_KINDS)
     return found.select(
-        "doc_id", *counts, F.sha2(listed(base_spans), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+        "doc_id",
+        *counts,
+        F.sha2(listed(base_spans), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.array_join(F.transform("spans", lambda s: F.format_number(s["score"], 1)), ",").alias("scores"),
     )

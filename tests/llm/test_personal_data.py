@@ -57,6 +57,15 @@ def test_account_numbers_end_where_their_country_says():
         assert [s[1:] for s in spans_of(text) if s[0] == "iban"] == expected
 
 
+def test_context_decides_on_account_numbers(documents):
+    # An example number, not a real account.
+    number = "GB82WEST12345698765432"
+    rows = [f"part {number} in stock", f"our bank: {number}", f"part {number} " + "word " * 20 + "bank"]
+    got = {r["doc_id"]: r["spans"] for r in find_personal_data(documents(rows)).collect()}
+    assert [len(got[i]) for i in range(3)] == [0, 1, 0]
+    assert len(find_personal_data(documents(rows), iban_score=0.4).filter("size(spans) = 1").collect()) == 3
+
+
 def test_documents_with_odd_rows(documents):
     long = "1" * 200_000 + " x" * 1000 + " mail a@b.example"
     rows = [None, "", "IBAN GB82 WEST 1234 5698 7654 32 now", long, "call +1 (389) 555-5010", "call +1 (389) 555-5010"]
