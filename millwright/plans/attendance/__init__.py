@@ -1,5 +1,6 @@
 """Attendance reports: daily punches, booked work, activities and their reconciliation."""
 
+from millwright.plans.attendance.presence import work_outside_presence
 from millwright.plans.attendance.punches import (
     approx_daily_workers,
     daily_attendance,
@@ -25,4 +26,5 @@ __all__ = [
     "net_work_hours",
     "non_production_hours",
     "punch_anomaly_scores",
+    "work_outside_presence",
 ]

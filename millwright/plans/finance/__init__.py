@@ -17,6 +17,7 @@ from millwright.plans.finance.ledger import (
     supplier_spend_ranking,
 )
 from millwright.plans.finance.rates import rate_as_of, rate_segments, strict_converted_spend
+from millwright.plans.finance.wages import wage_posting_check
 
 __all__ = [
     "budget_attributes",
@@ -34,4 +35,5 @@ __all__ = [
     "spend_forecast",
     "strict_converted_spend",
     "supplier_spend_ranking",
+    "wage_posting_check",
 ]

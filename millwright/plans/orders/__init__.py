@@ -8,6 +8,8 @@ from millwright.plans.orders.attribution import (
     overtime_order_links,
     routing_time_orders,
 )
+from millwright.plans.orders.chains import order_critical_chain
+from millwright.plans.orders.costs import order_cost_allocation
 from millwright.plans.orders.references import dangling_references
 
 __all__ = [
@@ -15,6 +17,8 @@ __all__ = [
     "batch_sales_order",
     "dangling_references",
     "goods_plan_orders",
+    "order_cost_allocation",
+    "order_critical_chain",
     "order_machines",
     "overtime_order_links",
     "routing_time_orders",

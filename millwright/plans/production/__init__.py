@@ -1,5 +1,6 @@
 """Production reports: booked time against standards, stage statistics and a minutes model."""
 
+from millwright.plans.production.flow import stage_flow
 from millwright.plans.production.standards import (
     approx_stage_duration_quantiles,
     record_variance,
@@ -14,6 +15,7 @@ __all__ = [
     "approx_stage_duration_quantiles",
     "record_variance",
     "sales_order_labour",
+    "stage_flow",
     "stage_month_efficiency",
     "time_vs_standard",
     "time_vs_standard_by_order",

@@ -1,5 +1,6 @@
 """Warehouse reports: position-to-position transfers, balances and reversal checks."""
 
+from millwright.plans.warehouse.ages import stock_age_layers
 from millwright.plans.warehouse.stock import (
     frequent_transfer_goods,
     orphan_reversals,
@@ -19,6 +20,7 @@ __all__ = [
     "frequent_transfer_goods",
     "goods_monthly_transfers",
     "orphan_reversals",
+    "stock_age_layers",
     "stock_position_balances",
     "unbalanced_transfer_groups",
     "warehouse_transfers",
