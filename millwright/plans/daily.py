@@ -29,6 +29,10 @@ SKIPPED = {
 }
 
 
+#: Steps that several reports build on: the parameter that takes one, and the report that gives it.
+SHARED = {"links": "batch_sales_order", "closure": "supply_closure"}
+
+
 def parameters_at(report: Callable, as_of: dt.datetime) -> dict:
     """Date parameters of ``report`` moved from the default as-of time to ``as_of``.
 
@@ -61,7 +65,8 @@ def run_reports(
     The reports' years, periods and as-of times follow ``as_of`` (see
     :func:`parameters_at`).  Each report is written by its own Spark job; ``parallel`` reports are submitted at
     once from driver threads, so the many small jobs of graph walks overlap
-    with other reports instead of leaving the cluster idle between them.
+    with other reports instead of leaving the cluster idle between them.  The reports
+    in ``SHARED`` come first, and those that build on them read what they wrote.
     The returned rows name the report, its folder and its row count.
     """
     from concurrent.futures import ThreadPoolExecutor
@@ -71,12 +76,17 @@ def run_reports(
     def write(item):
         name, fn = item
         path = f"{out.rstrip('/')}/{name}"
-        fn(spark, base, **parameters_at(fn, as_of)).write.mode("overwrite").parquet(path)
+        known = {p: df for p, df in shared.items() if p in inspect.signature(fn).parameters}
+        fn(spark, base, **parameters_at(fn, as_of), **known).write.mode("overwrite").parquet(path)
         return name, path, spark.read.parquet(path).count()
 
-    todo = [(n, f) for n, f in REPORTS.items() if n not in SKIPPED]
+    shared: dict[str, DataFrame] = {}
+    first = [(n, REPORTS[n]) for n in SHARED.values()]
+    todo = [(n, f) for n, f in REPORTS.items() if n not in SKIPPED and n not in SHARED.values()]
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        rows = list(pool.map(write, todo))
+        rows = list(pool.map(write, first))
+        shared.update((parameter, spark.read.parquet(path)) for parameter, (_, path, _) in zip(SHARED, rows))
+        rows += pool.map(write, todo)
     schema = T.StructType(
         [
             T.StructField("report", T.StringType(), False),

@@ -19,8 +19,7 @@ from millwright.functions.rows import live
 from millwright.functions.text import json_text
 from millwright.functions.time import epoch_micros, round_units
 from millwright.operators.graph import nearest, reach
-from millwright.plans.overtime.reports import closure_orders, order_items, request_closure
-from millwright.plans.overtime.requests import overtime_requests_of
+from millwright.plans.overtime.reports import closure_orders, known_closure, order_items
 from millwright.plans.supply.graphs import nearest_demand
 from millwright.session import cut_lineage
 from millwright.sources import read_table
@@ -337,8 +336,10 @@ def routing_time_orders(spark: SparkSession, base: str, max_depth: int = 20, day
     )
 
 
-def attributed(spark: SparkSession, base: str, seeds: DataFrame) -> DataFrame:
-    """:func:`attribute_batches` over the tables of ``base``."""
+def attributed(spark: SparkSession, base: str, seeds: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """:func:`attribute_batches` over the tables of ``base``; ``links`` is its result for all batches, where known."""
+    if links is not None:
+        return links
     tables = ("batches", "production_evidence", "sales_orders", "supply_demand_matches", "goods")
     return attribute_batches(seeds, *[read_table(spark, base, t) for t in tables])
 
@@ -348,8 +349,7 @@ def batch_sales_order(spark: SparkSession, base: str) -> DataFrame:
     return attributed(spark, base, read_table(spark, base, "batches").select(F.col("id").alias("seed_id")))
 
 
-def overtime_order_links(spark: SparkSession, base: str) -> DataFrame:
+def overtime_order_links(spark: SparkSession, base: str, closure: DataFrame | None = None) -> DataFrame:
     """The sales orders each overtime batch works for: planned ones, or direct ones where none is planned."""
     batches, matches = read_table(spark, base, "batches"), read_table(spark, base, "supply_demand_matches")
-    pairs = request_closure(overtime_requests_of(read_table(spark, base, "process_executions")), batches, matches)
-    return closure_orders(pairs, batches, matches, read_table(spark, base, "sales_orders"))
+    return closure_orders(known_closure(spark, base, closure), batches, matches, read_table(spark, base, "sales_orders"))

@@ -130,10 +130,11 @@ def request_details(
     enum_values: DataFrame,
     as_of: dt.datetime,
     base_url: str,
+    closure: DataFrame | None = None,
 ) -> DataFrame:
     """Everything both overtime reports show, one row per request."""
     resolved = resolve_batches(requests, batches)
-    pairs = request_closure(requests, batches, matches)
+    pairs = request_closure(requests, batches, matches) if closure is None else closure
     links = cut_lineage(closure_orders(pairs, batches, matches, sales_orders), as_table=True)
     orders = order_summary(links).withColumnRenamed("seed_id", "batch_id")
     serials = linked_serials(pairs, links, batches, sales_orders).withColumnRenamed("seed_id", "batch_id")
@@ -286,7 +287,14 @@ def leave_risk(
 # ---- reports over a table folder -------------------------------------------------------------
 
 
-def _details(spark: SparkSession, base: str, as_of: dt.datetime, base_url: str) -> DataFrame:
+def known_closure(spark: SparkSession, base: str, closure: DataFrame | None) -> DataFrame:
+    """``closure`` where it is given, else the result of :func:`supply_closure`."""
+    return supply_closure(spark, base) if closure is None else closure
+
+
+def _details(
+    spark: SparkSession, base: str, as_of: dt.datetime, base_url: str, closure: DataFrame | None
+) -> DataFrame:
     return request_details(
         overtime_requests_of(read_table(spark, base, "process_executions")),
         read_table(spark, base, "attendance_records"),
@@ -297,22 +305,31 @@ def _details(spark: SparkSession, base: str, as_of: dt.datetime, base_url: str)
         read_table(spark, base, "enum_values"),
         as_of,
         base_url,
+        closure,
     )
 
 
 def overtime_requests(
-    spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF, base_url: str = DEFAULT_BASE_URL
+    spark: SparkSession,
+    base: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    base_url: str = DEFAULT_BASE_URL,
+    closure: DataFrame | None = None,
 ) -> DataFrame:
     """One display row per overtime request: times, batch, linked orders, serials and reason."""
-    return display_requests(_details(spark, base, as_of, base_url))
+    return display_requests(_details(spark, base, as_of, base_url, closure))
 
 
 def overtime_net_hours(
-    spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF, base_url: str = DEFAULT_BASE_URL
+    spark: SparkSession,
+    base: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    base_url: str = DEFAULT_BASE_URL,
+    closure: DataFrame | None = None,
 ) -> DataFrame:
     """Overtime requests with typed times, break hours, net overtime hours and a check status."""
     breaks = break_days(read_table(spark, base, "attendance_records"), as_of)
-    return net_hours(_details(spark, base, as_of, base_url), breaks)
+    return net_hours(_details(spark, base, as_of, base_url, closure), breaks)
 
 
 def supply_closure(spark: SparkSession, base: str) -> DataFrame:
@@ -324,24 +341,14 @@ def supply_closure(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def planned_demand_links(spark: SparkSession, base: str) -> DataFrame:
+def planned_demand_links(spark: SparkSession, base: str, closure: DataFrame | None = None) -> DataFrame:
     """Sales-order demands each overtime batch's downstream supplies end in."""
-    matches = read_table(spark, base, "supply_demand_matches")
-    pairs = request_closure(
-        overtime_requests_of(read_table(spark, base, "process_executions")), read_table(spark, base, "batches"), matches
-    )
-    return demand_links(pairs, matches)
+    return demand_links(known_closure(spark, base, closure), read_table(spark, base, "supply_demand_matches"))
 
 
-def reached_machine_serials(spark: SparkSession, base: str) -> DataFrame:
+def reached_machine_serials(spark: SparkSession, base: str, closure: DataFrame | None = None) -> DataFrame:
     """Sorted distinct machine serials of the batches downstream of each overtime batch."""
-    batches = read_table(spark, base, "batches")
-    pairs = request_closure(
-        overtime_requests_of(read_table(spark, base, "process_executions")),
-        batches,
-        read_table(spark, base, "supply_demand_matches"),
-    )
-    return closure_serials(pairs, batches)
+    return closure_serials(known_closure(spark, base, closure), read_table(spark, base, "batches"))
 
 
 def overtime_leave_risk(spark: SparkSession, base: str) -> DataFrame:

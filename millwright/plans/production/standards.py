@@ -315,20 +315,21 @@ def time_vs_standard(spark: SparkSession, base: str, as_of: dt.datetime = DEFAUL
     return evidence_variance(*[read_table(spark, base, t) for t in tables], as_of=as_of)
 
 
-def time_vs_standard_by_order(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def time_vs_standard_by_order(
+    spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF, links: DataFrame | None = None
+) -> DataFrame:
     """Per work record of the last 100 days, booked against standard minutes, tied to a sales order."""
     records = recent_records(read_table(spark, base, "work_records"), as_of)
-    links = attributed(spark, base, records.select(F.col("batch_id").alias("seed_id")))
+    links = attributed(spark, base, records.select(F.col("batch_id").alias("seed_id")), links)
     tables = ("sales_orders", "batches", "people", "enum_values")
     return record_attribution(records, links, *[read_table(spark, base, t) for t in tables])
 
 
-def sales_order_labour(spark: SparkSession, base: str) -> DataFrame:
+def sales_order_labour(spark: SparkSession, base: str, links: DataFrame | None = None) -> DataFrame:
     """Booked and standard labour minutes of every sales order over its whole history, with the machine built."""
     work = read_table(spark, base, "work_records")
     seeds = countable_records(work).select(F.col("batch_id").alias("seed_id"))
     # Only ids of known batches are attributed: a record may name a missing one.
     known = read_table(spark, base, "batches").select(F.col("id").alias("seed_id"))
-    return order_labour(
-        work, attributed(spark, base, known.join(seeds, "seed_id", "left_semi")), read_table(spark, base, "sales_orders")
-    )
+    links = attributed(spark, base, known.join(seeds, "seed_id", "left_semi"), links)
+    return order_labour(work, links, read_table(spark, base, "sales_orders"))
