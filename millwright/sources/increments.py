@@ -3,7 +3,9 @@
 A job replays its input as increments (a month, a day, a range of days),
 in order.  Each increment is upserted by key into the target: only the
 partitions it touches are recomputed, written to a folder beside the
-target and from there over the old partitions.  A stop while old partitions are
+target and from there over the old partitions.  Of the rest of the target only
+keys are read, and its rows are never shuffled, so that a long history costs
+each increment little.  A stop while old partitions are
 being replaced loses nothing: the next run first writes the last ones again.  After each
 commit the increment's key and a fingerprint of its rows are appended to a
 progress table; a restarted job skips the increments recorded with the rows
@@ -69,10 +71,9 @@ class IncrementLog:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Replace only the partitions of ``path`` present in ``df``."""
+    """Replace only the partitions of ``path`` present in ``df``, with a file for each task that has rows of one."""
     (
-        df.hint("rebalance", partition)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)
@@ -85,13 +86,24 @@ class PartitionedTarget:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition: str):
         self.spark, self.path, self.schema, self.partition = spark, path, schema, partition
         self.staged = VersionedTable(spark, f"{path.rstrip('/')}-staged", schema)
+        self.resent = spark.createDataFrame([], "id long")
         last = self.staged.read()
         if last is not None:
             overwrite_partitions(last, path, partition)
 
-    def read(self) -> DataFrame | None:
-        """All rows, or None before the first write."""
-        return read_existing(self.spark, self.path, self.schema)
+    def read(self) -> DataFrame:
+        """All rows, none before the first write."""
+        found = read_existing(self.spark, self.path, self.schema)
+        return self.spark.createDataFrame([], self.schema) if found is None else found
+
+    def expect(self, rows: DataFrame) -> None:
+        """Find the ids that come more than once in ``rows``, which are to be applied, or are in the table already.
+
+        One pass over the ids of the whole run spares every increment a search of its own.
+        """
+        ids = rows.select("id", F.lit(True).alias("new")).unionByName(self.read().select("id", F.lit(False).alias("new")))
+        found = ids.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.max("new").alias("new"))
+        self.resent = cut_lineage(found.filter(F.col("new") & (F.col("n") > 1)).select("id"), as_table=True)
 
     def replace(self, df: DataFrame) -> None:
         """Replace the partitions present in ``df``, which is kept until the next replacement."""
@@ -113,57 +125,73 @@ def replay(
     log: IncrementLog,
     group: int = 1,
     stop_after: int | None = None,
+    expect: Callable[[DataFrame], None] | None = None,
 ) -> int:
     """Apply ``source`` increment by increment (``group`` consecutive keys per commit).
 
-    Increments that ``log`` holds with the same rows are skipped.  ``stop_after`` ends the run
+    Increments that ``log`` holds with the same rows are skipped.  ``expect`` is first given
+    the rows of all others.  ``stop_after`` ends the run
     after that many commits, as a stopped job would.  Returns the commits made.
     """
     tagged = source.withColumn("_increment", key)
     done = log.done()
     contents = increment_contents(tagged, "_increment")
     pending = [k for k, content in contents.items() if done.get(k) != content]
+    if pending and expect:
+        expect(tagged.filter(F.col("_increment").isin(pending)))
     commits = 0
     for start in range(0, len(pending), group):
         if stop_after is not None and commits >= stop_after:
             break
         batch = pending[start : start + group]
-        apply(tagged.filter(F.col("_increment").isin(batch)), batch[-1])
+        # Read several times by one commit; the source is as long as the whole history.
+        inc = tagged.filter(F.col("_increment").isin(batch)).persist()
+        apply(inc, batch[-1])
+        inc.unpersist()
         log.record({k: contents[k] for k in batch})
         commits += 1
     return commits
 
 
-def upserted(old: DataFrame | None, inc: DataFrame, partition: str, newest: str, also: DataFrame | None = None) -> DataFrame:
-    """The touched partitions of ``old`` after ``inc`` is upserted by ``id``.
+def upserted(target: PartitionedTarget, inc: DataFrame, newest: str, changed: DataFrame | None = None) -> DataFrame:
+    """The touched partitions of ``target`` after ``inc`` is upserted by ``id``.
 
     Of all versions of an id the one with the latest ``newest`` stays, whatever order they
     arrive in; of equally late ones, the one that arrived last.  An id that moved to another
     partition leaves a row marked ``superseded`` in the old one, so that a partition losing
-    its last row is still rewritten.  ``also`` names further partitions to return.
+    its last row is still rewritten.  Partitions with an id of ``changed`` are returned too.
+
+    Versions are compared only for ids that ``target`` expects more than once.  Their list is
+    written first: its size is then known, and a short one is sent to the rows, not the rows
+    to it.
     """
+    old, partition = target.read(), target.partition
     fields = [c for c in inc.columns if c != "superseded"]
-    inc = inc.withColumn("superseded", F.lit(False)).withColumn("_incoming", F.lit(True))
-    if old is None:
-        versions, places = inc, inc.select("id", partition)
-    else:
-        same = old.join(inc.select("id").distinct(), "id", "left_semi")
-        versions = inc.unionByName(same.filter(~F.col("superseded")).withColumn("_incoming", F.lit(False)))
-        places = inc.select("id", partition).unionByName(same.select("id", partition))
+    inc = inc.withColumn("superseded", F.lit(False))
+    again = cut_lineage(inc.select("id").join(target.resent, "id", "left_semi").distinct(), as_table=True)
+    same = old.join(again, "id", "left_semi")
+    several = inc.join(again, "id", "left_semi").unionByName(inc.filter(F.col("id").isNull()))
+    versions = several.withColumn("_incoming", F.lit(True)).unionByName(
+        same.filter(~F.col("superseded")).withColumn("_incoming", F.lit(False))
+    )
     order = F.struct(F.col(newest).isNotNull(), newest, "_incoming")
     winners = versions.groupBy("id").agg(F.max_by(F.struct(*fields), order).alias("row")).select("row.*")
     home = winners.select("id", F.col(partition).alias("_home"))
+    places = several.select("id", partition).unionByName(same.select("id", partition)).distinct()
     left = (
-        places.distinct().join(home, "id").filter(~F.col(partition).eqNullSafe(F.col("_home"))).drop("_home")
+        places.join(home, "id").filter(~F.col(partition).eqNullSafe(F.col("_home"))).drop("_home")
         .withColumn("superseded", F.lit(True))
     )
-    new = winners.withColumn("superseded", F.lit(False)).unionByName(left, allowMissingColumns=True)
-    if old is None:
-        return new
-    touched = places.select(partition)
-    touched = (touched if also is None else touched.unionByName(also)).distinct()
-    others = old.join(touched, old[partition].eqNullSafe(touched[partition]), "left_semi")
-    return new.unionByName(others.join(inc.select("id"), "id", "left_anti"))
+    once = inc.filter(F.col("id").isNotNull()).join(again, "id", "left_anti")
+    new = once.unionByName(winners.withColumn("superseded", F.lit(False))).unionByName(left, allowMissingColumns=True)
+
+    touched = inc.select(partition).unionByName(same.select(partition))
+    if changed is not None:
+        touched = touched.unionByName(old.join(changed, "id", "left_semi").select(partition))
+    # One value a partition; as a list it keeps Spark from opening the files of the others.
+    values = [row[0] for row in touched.distinct().collect()]
+    kept = old.filter(F.col(partition).isin([v for v in values if v is not None]) | (F.lit(None in values) & F.col(partition).isNull()))
+    return new.unionByName(kept.join(again, "id", "left_anti"))
 
 
 # ---- stock moves: monthly upsert with reversal marks -------------------------------------------
@@ -187,15 +215,14 @@ def upsert_stock_increment(target: PartitionedTarget) -> Callable[[DataFrame, st
 
     def apply(inc: DataFrame, _: str) -> None:
         inc = inc.drop("_increment").withColumn("move_month", first_of_month("moved_at")).withColumn("reversed", F.lit(False))
-        old = target.read()
-        hits = cancelled(inc)
-        # Earlier moves that this increment reverses are rewritten with it.
-        also = None if old is None else old.join(hits, "id", "left_semi").select("move_month")
-        new = upserted(old, inc, "move_month", "moved_at", also)
-        hits = hits if old is None else hits.unionByName(cancelled(old)).distinct()
+        # Moves that this increment reverses, and its own that an earlier one reversed.
+        waiting = inc.select("id").join(cancelled(target.read()), "id", "left_semi")
+        hits = cut_lineage(cancelled(inc).unionByName(waiting).distinct(), as_table=True)
+        new = upserted(target, inc, "moved_at", hits)
         new = new.join(hits.withColumn("hit", F.lit(True)), "id", "left").withColumn(
             "reversed", F.coalesce("reversed", F.lit(False)) | F.coalesce("hit", F.lit(False))
         )
+        # A commit reaches few months, so each task may write a file to each of them.
         target.replace(new)
 
     return apply
@@ -208,7 +235,7 @@ def merge_stock_increments(
     spark = moves.sparkSession
     key = F.coalesce(F.date_format("moved_at", "yyyy-MM"), F.lit(UNDATED))
     table = PartitionedTarget(spark, target, STOCK_SCHEMA, "move_month")
-    replay(moves, key, upsert_stock_increment(table), IncrementLog(spark, progress), months_per_commit, stop_after)
+    replay(moves, key, upsert_stock_increment(table), IncrementLog(spark, progress), months_per_commit, stop_after, table.expect)
     return spark.read.schema(STOCK_SCHEMA).parquet(target).filter(~F.col("superseded")).drop("superseded", "move_month")
 
 
@@ -225,7 +252,8 @@ def upsert_work_increment(target: PartitionedTarget) -> Callable[[DataFrame, str
 
     def apply(inc: DataFrame, _: str) -> None:
         inc = inc.drop("_increment").withColumn("start_day", F.to_date("started_at"))
-        target.replace(upserted(target.read(), inc, "start_day", "created_at"))
+        # Many days are touched at once: gather each day's rows, or every task writes a file to every day.
+        target.replace(upserted(target, inc, "created_at").hint("rebalance", "start_day"))
 
     return apply
 
@@ -242,7 +270,7 @@ def merge_work_increments(
     spark = work.sparkSession
     key = F.coalesce(F.date_format("created_at", "yyyy-MM-dd"), F.lit(UNDATED))
     table = PartitionedTarget(spark, target, WORK_SCHEMA, "start_day")
-    replay(work, key, upsert_work_increment(table), IncrementLog(spark, progress), days_per_commit, stop_after)
+    replay(work, key, upsert_work_increment(table), IncrementLog(spark, progress), days_per_commit, stop_after, table.expect)
     return spark.read.schema(WORK_SCHEMA).parquet(target).filter(~F.col("superseded")).drop("superseded")
 
 
@@ -269,7 +297,8 @@ def daily_partials(target: str) -> Callable[[DataFrame, str], None]:
             F.max(F.when(F.col("type") == "LEAVE", F.col("time"))).alias("last_leave"),
             F.count(F.lit(1)).alias("punch_count"),
         ).withColumnRenamed("_increment", "increment")
-        overwrite_partitions(part.select(*[f.name for f in PARTIAL_SCHEMA.fields]), target, "increment")
+        part = part.select(*[f.name for f in PARTIAL_SCHEMA.fields]).hint("rebalance", "increment")
+        overwrite_partitions(part, target, "increment")
 
     return apply
 

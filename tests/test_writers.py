@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 import pytest
@@ -12,6 +13,7 @@ from millwright.plans.warehouse.transfers import balanced_items, transfer_totals
 from millwright.sources import increments, read_table
 from millwright.sources.increments import merge_stock_increments, merge_work_increments, resume_daily
 from millwright.sources.loaders import punches_into, stock_moves_into
+from millwright.sources.tables import SCHEMAS
 from millwright.sources.versions import VersionedTable
 from millwright.streaming.jobs import daily_attendance_stream, transfer_totals_stream
 from tests.builders import dec, table, ts
@@ -97,6 +99,40 @@ def test_stock_moves_added_to_a_loaded_month(spark, scratch):
     ]
 
 
+def test_a_new_month_does_not_shuffle_the_stored_moves(spark, scratch, monkeypatch):
+    def month(number):
+        first = 10_000 * number
+        return spark.range(first, first + 5_000).select(
+            "id",
+            F.lit(ts(f"2026-{number:02d}-05")).cast("timestamp_ntz").alias("moved_at"),
+            (F.xxhash64("id") % 1_000_000).cast("decimal(18,8)").alias("quantity"),
+            F.when(F.col("id") == 20_007, 10_003).cast("long").alias("cancelled_stock_move_id"),
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["stock_moves"] if f.name not in known],
+        )
+
+    known = {"id", "moved_at", "quantity", "cancelled_stock_move_id"}
+    target, plans = [f"{scratch}/t", f"{scratch}/p"], []
+    merge_stock_increments(month(1), *target).count()
+    replace = increments.PartitionedTarget.replace
+
+    def explained(self, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        replace(self, df)
+
+    monkeypatch.setattr(increments.PartitionedTarget, "replace", explained)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # The moves of a month are long for this session, a list of a few ids is short.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 20_000)
+        got = merge_stock_increments(month(1).unionByName(month(2)), *target)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert [r["id"] for r in got.filter("reversed").collect()] == [10_003] and got.count() == 10_000
+    # An exchange that reads whole stored rows, with no join in between that picks a few of them.
+    whole = r"Exchange hashpartitioning[^\n]*\n(?:[^\n]*(?:Project|Filter|ColumnarToRow)[^\n]*\n)*[^\n]*FileScan parquet \[[^\]]*quantity"
+    assert len(plans) == 1 and not re.search(whole, plans[0])
+
+
 def test_daily_attendance_takes_punches_added_to_a_loaded_month(spark, sf0001, scratch):
     punches = read_table(spark, sf0001, "attendance_records")
     order = ["person_id", "day"]
