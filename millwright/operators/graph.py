@@ -232,48 +232,47 @@ def shortest_cycles(edges: DataFrame) -> DataFrame:
     return _union(found_levels).select(F.col("seed_id").alias("node"), F.col("cycle_length").cast("int"))
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, jumps: int = 1) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Smallest node id of every node's undirected connected component.
 
-    Label propagation in the style of Shiloach and Vishkin.  Every node
-    carries a label, a node of its component.  Each round (1) hooks whole
-    label trees: a label takes the smallest label seen across any edge
-    leaving a node that carries it, and every node follows its label's new
-    value; (2) jumps pointers ``jumps`` times (a node takes its label's
-    label).  Each extra jump joins the previous result with itself, which
-    doubles the plan, so one jump per round is the default.  Labels only decrease and stay inside the component, so when a
-    round changes nothing each component carries its minimum.  Returns
-    ``node, component``.
+    The graph is contracted until no edge is left.  Each round every node joins the one
+    that comes first among itself and its neighbours, in an order drawn anew by hashing, so
+    that chains of any numbering shrink by a constant share; edges are then drawn between
+    the joined nodes.  Following the rounds gives each node the one its component ended in,
+    and the smallest node that ended there names the component.  All tables of
+    all rounds together are a small multiple of the edges.  Returns ``node, component``.
     """
     e = clean_edges(edges)
-    und = cut_lineage(
-        e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), as_table=True
-    )
-    all_nodes = und.select(F.col("src").alias("node"))
+    all_nodes = e.select(F.explode(F.array("src", "dst")).alias("node"))
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select("node"))
-    labels = cut_lineage(all_nodes.distinct().withColumn("label", F.col("node")), as_table=True)
-    while True:
-        ends = und.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("label").alias("from_label"), "dst"
-        )
-        ends = ends.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("to_label")), "dst")
-        root_min = ends.groupBy(F.col("from_label").alias("label")).agg(F.min("to_label").alias("hook"))
-        hooked = labels.join(root_min, "label", "left").select(
-            "node", F.least("label", F.coalesce("hook", "label")).alias("label")
-        )
-        for _ in range(jumps):
-            parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("up"))
-            hooked = hooked.join(parent, "label", "left").select(
-                "node", F.least("label", F.coalesce("up", "label")).alias("label")
-            )
-        new_labels = cut_lineage(hooked, as_table=True)
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        )
-        labels = new_labels
-        if changed.isEmpty():
-            return labels.select("node", F.col("label").alias("component"))
+    rest = cut_lineage(_both_ways(e), as_table=True)
+    joined: list[DataFrame] = []
+    while not rest.isEmpty():
+        turn = F.lit(len(joined))
+        own, other = F.struct(F.xxhash64("src", turn), "src"), F.struct(F.xxhash64("dst", turn), F.col("dst").alias("src"))
+        first = rest.groupBy(F.col("src").alias("node")).agg(F.min(F.least(own, other)).alias("first"))
+        joined.append(cut_lineage(first.select("node", F.col("first.src").alias("into")), as_table=True))
+        for end in ("src", "dst"):
+            rest = rest.join(joined[-1].withColumnRenamed("node", end), end).drop(end).withColumnRenamed("into", end)
+        rest = cut_lineage(_both_ways(rest), as_table=True)
+    alone = all_nodes.distinct()
+    if not joined:
+        return alone.select("node", F.col("node").alias("component"))
+    ends = joined[0].withColumnRenamed("into", "end")
+    for later in joined[1:]:
+        ends = ends.join(later.withColumnRenamed("node", "end"), "end", "left").select("node", F.coalesce("into", "end").alias("end"))
+    ends = cut_lineage(ends, as_table=True)
+    smallest = ends.groupBy("end").agg(F.min("node").alias("component"))
+    named = ends.join(smallest, "end").select("node", "component")
+    return alone.join(named, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Distinct edges between different nodes, each in both directions."""
+    pairs = edges.filter(F.col("src") != F.col("dst")).select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+    ends = F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")), F.struct(F.col("b").alias("src"), F.col("a").alias("dst")))
+    return pairs.distinct().select(F.explode(ends).alias("edge")).select("edge.src", "edge.dst")
 
 
 def pair_distances(edges: DataFrame, max_depth: int) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import deque
 
+from millwright.operators import graph
 from millwright.operators.graph import connected_components, reach, reach_beyond_seed, shortest_cycles
 
 
@@ -83,3 +84,19 @@ def test_path_doubling_matches_brute_force(spark):
         nodes = {n for e in edges for n in e}
         want = {(s, n): d for s in nodes for n, d in brute_depths(edges, s, max_depth, include_seed=False).items()}
         assert got == want
+
+
+def test_components_leave_settled_nodes_out_of_later_rounds(spark, monkeypatch):
+    written, cut = [], graph.cut_lineage
+
+    def counted(df, as_table=False):
+        out = cut(df, as_table)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(graph, "cut_lineage", counted)
+    chain = spark.range(1, 2000).selectExpr("id AS src", "id - 1 AS dst")
+    got = connected_components(chain)
+    assert got.count() == 2000 and got.filter("component <> 0").isEmpty()
+    # The links, twice as they halve a round, the nodes of the first round and the answer; all else is shorter.
+    assert len([n for n in written if n >= 2000]) <= 4
