@@ -1,15 +1,14 @@
 """Where the tokens of two tokenizers lie in the same text, and which of them belong together.
 
-The libraries tell the characters that each token covers.  Where a token begins or ends
-inside a character, as tokens of single bytes do, its own bytes give the exact place.
-Both token sequences are cut wherever a token of each ends at the same byte; tokens
-between two cuts form a group.
+The bytes of a text's tokens, laid end to end, are those of the text, or the text counts as
+having no tokens; so the sizes of the tokens tell at which byte each one ends.  Both token
+sequences are cut wherever a token of each ends at the same byte; tokens between two cuts
+form a group.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +18,8 @@ from millwright.llm.words import Words, bytes_of
 
 #: Text units that are encoded in one call.
 _TOGETHER = 256
-#: What is noted of a text unit before the links without a known count and the listed groups.
-NUMBERS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "n_rest")
-
-
-@dataclass
-class PairCounts:
-    """Sorted id pairs with the documents that hold them linked, and whether that is the most for their first id."""
-
-    pairs: np.ndarray
-    docs: np.ndarray
-    best: np.ndarray
+#: What is noted of a text unit before its links and listed groups.
+NUMBERS = ("n_a", "n_b", "n_groups", "n_links")
 
 
 def _letters_of_bytes() -> dict[str, int]:
@@ -43,22 +33,6 @@ def _by_id(raw: dict[int, bytes]) -> pa.LargeBinaryArray:
     return pa.array([raw.get(i, b"") for i in range(max(raw) + 1)], pa.large_binary())
 
 
-def exact_ends(spans: list[tuple[int, int]], sizes: np.ndarray, byte_at: np.ndarray, skipped: int = 0) -> np.ndarray:
-    """Byte position where each token ends.
-
-    ``spans`` are character spans after ``skipped`` characters, ``sizes`` the tokens' bytes
-    and ``byte_at`` the byte at which each character begins.
-    """
-    if not spans:
-        return np.zeros(0, np.int64)
-    start, end = np.array(spans).T
-    # A token's last character is complete if the next token begins behind it.
-    sure = (end > start) & np.append(start[1:] >= end[:-1], True)
-    ends, within = byte_at[end + skipped], np.cumsum(sizes)
-    last = np.maximum.accumulate(np.where(sure, np.arange(len(end)), -1))
-    return within + np.where(last >= 0, ends[last] - within[last], 0)
-
-
 class TokenSpans:
     """A byte-level ``tokenizers`` file (A) beside a ``sentencepiece`` model with byte fallback (B)."""
 
@@ -83,47 +57,44 @@ class TokenSpans:
             }
         )
         self.b_size = len(pieces)
+        self.n_pairs = len(self.a_raw) * self.b_size
         most = max(len(self.a_raw), len(self.b_raw))
         self.listed = pa.array([b"%d%s" % (i, s) for s in (b",", b"|", b";") for i in range(most)], pa.large_binary())
         self.most = most
 
-    def encode_units(self, units: list[bytes], counts: PairCounts | None) -> pa.LargeBinaryArray:
-        """The numbers of each unit, its links that ``counts`` does not know, and its groups as text.
+    def encode_units(self, units: list[bytes]) -> pa.LargeBinaryArray:
+        """The numbers of each unit, its links as id pairs, and its groups as text.
 
-        Without ``counts`` all links are returned and no text.
+        A pair of ids a and b is the number a * (size of the second vocabulary) + b.
         """
         joined, alone = [], []
         for k, unit in enumerate(units):
             (joined if _cut_after(unit) else alone).append(k)
         out: list[bytes] = [b""] * len(units)
         for some in [joined[i : i + _TOGETHER] for i in range(0, len(joined), _TOGETHER)] + [[k] for k in alone]:
-            for k, made in zip(some, self._encode([units[k] for k in some], counts)):
+            for k, made in zip(some, self._encode([units[k] for k in some])):
                 out[k] = made
         return pa.array(out, pa.large_binary())
 
-    def _encode(self, units: list[bytes], counts: PairCounts | None) -> list[bytes]:
+    def _encode(self, units: list[bytes]) -> list[bytes]:
         whole = b"".join(units)
-        text, data = whole.decode(), np.frombuffer(whole, np.uint8)
-        byte_at = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-        a = self.a.encode(text, add_special_tokens=False)
+        text = whole.decode()
+        a_ids = np.array(self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
         # The model puts a blank before a text, which stands for the one that units begin with.
-        b = self.b.encode(text[1:], return_type="offset_mapping")
-        a_ids, b_ids = np.array(a.ids, np.int64), np.array(b["ids"], np.int64)
+        b_ids = np.array(self.b.encode(text[1:]), np.int64)
         a_raw, b_raw = self.a_raw.take(pa.array(a_ids)), self.b_raw.take(pa.array(b_ids))
         if not (_same_bytes(a_raw, whole) and _same_bytes(b_raw, whole)):
             if len(units) == 1:
                 return [np.zeros(len(NUMBERS), np.int64).tobytes()]
             half = len(units) // 2
-            return self._encode(units[:half], counts) + self._encode(units[half:], counts)
-        a_ends = exact_ends(a.offsets, pc.binary_length(a_raw).to_numpy(), byte_at)
-        b_ends = exact_ends(b["offsets"], pc.binary_length(b_raw).to_numpy(), byte_at, 1)
+            return self._encode(units[:half]) + self._encode(units[half:])
+        a_ends, b_ends = (np.cumsum(pc.binary_length(raw).to_numpy()) for raw in (a_raw, b_raw))
         cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
         groups = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
         unit_ends = np.cumsum([len(u) for u in units])
-        unit_groups = np.searchsorted(cuts, unit_ends) + 1
-        return self._describe(a_ids, b_ids, *groups, len(cuts), unit_groups, counts)
+        return self._describe(a_ids, b_ids, *groups, len(cuts), np.searchsorted(cuts, unit_ends) + 1)
 
-    def _describe(self, a_ids, b_ids, a_group, b_group, n_groups, unit_groups, counts) -> list[bytes]:
+    def _describe(self, a_ids, b_ids, a_group, b_group, n_groups, unit_groups) -> list[bytes]:
         """Numbers, links and text of units, given the group of every token and how many groups end with each unit."""
         in_a, in_b = np.bincount(a_group, minlength=n_groups), np.bincount(b_group, minlength=n_groups)
         links = in_a * in_b
@@ -131,39 +102,14 @@ class TokenSpans:
         k = np.arange(len(group)) - np.repeat(np.cumsum(links) - links, links)
         one = (np.cumsum(in_a) - in_a)[group] + k // in_b[group]
         other = (np.cumsum(in_b) - in_b)[group] + k % in_b[group]
-        pairs = a_ids[one] * self.b_size + b_ids[other]
-        ends_at = np.cumsum(links)[unit_groups - 1]
-
-        def per_unit(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
-            return np.diff(np.concatenate([[0], np.cumsum(values)])[ends], prepend=0)
-
-        if counts is None or not len(counts.pairs):
-            known, docs, best = np.zeros(len(pairs), bool), np.zeros(len(pairs), np.int64), np.zeros(len(pairs), bool)
-        else:
-            at = np.minimum(np.searchsorted(counts.pairs, pairs), len(counts.pairs) - 1)
-            known = counts.pairs[at] == pairs
-            docs, best = np.where(known, counts.docs[at], 0), known & counts.best[at]
-        numbers = np.stack(
-            [
-                per_unit(in_a, unit_groups),
-                per_unit(in_b, unit_groups),
-                np.diff(unit_groups, prepend=0),
-                per_unit(links, unit_groups),
-                per_unit(best, ends_at),
-                per_unit(docs, ends_at),
-                per_unit(~known, ends_at),
-            ],
-            axis=1,
-        ).astype(np.int64)
-        rest = pairs[~known].tobytes()
-        rest_at = np.concatenate([[0], np.cumsum(numbers[:, -1])]) * 8
-        if counts is None:
-            text, text_at = b"", np.zeros(len(numbers) + 1, np.int64)
-        else:
-            text, text_at = self._listed(a_ids, b_ids, a_group, b_group, unit_groups)
+        pairs = (a_ids[one] * self.b_size + b_ids[other]).tobytes()
+        ends = [np.append(0, np.cumsum(n)[unit_groups - 1]) for n in (in_a, in_b, np.ones(n_groups, np.int64), links)]
+        numbers = np.diff(np.stack(ends, axis=1), axis=0).astype(np.int64).tobytes()
+        text, text_at = self._listed(a_ids, b_ids, a_group, b_group, unit_groups)
+        size, pair_at, text_at = 8 * len(NUMBERS), (8 * ends[-1]).tolist(), text_at.tolist()
         return [
-            numbers[u].tobytes() + rest[rest_at[u] : rest_at[u + 1]] + text[text_at[u] : text_at[u + 1]]
-            for u in range(len(numbers))
+            numbers[size * u : size * (u + 1)] + pairs[pair_at[u] : pair_at[u + 1]] + text[text_at[u] : text_at[u + 1]]
+            for u in range(len(unit_groups))
         ]
 
     def _listed(self, a_ids, b_ids, a_group, b_group, unit_groups) -> tuple[bytes, np.ndarray]:

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from millwright.llm.alignment import align_tokens, alignment_report
+from millwright.llm.alignment import align_tokens, alignment_report, count_pairs, linked_pairs
 from millwright.llm.pieces import default_model
 from millwright.llm.token_spans import _letters_of_bytes
 
@@ -111,3 +111,13 @@ def test_repeated_rows_missing_ids_and_empty_tables(documents):
     # Two documents hold each pair.
     assert rows[0]["count_sum"] == 2 * rows[0]["n_links"] and rows[2]["groups_sha256"] == ""
     assert align_tokens(docs.limit(0), A_FILE, default_model()).count() == 0
+
+
+def test_pairs_are_counted_from_the_first_encoding(spark, documents):
+    linked = linked_pairs(documents(["the cat the cat", "the", None]).selectExpr("doc_id id", "text"), (A_FILE, default_model()))
+    one, other, empty = (r.asDict() for r in linked.orderBy("id").collect())
+    assert sum(one["times"]) == one["n_links"] and set(one["times"]) == {2} and empty["pairs"] == []
+    assert set(other["pairs"]) < set(one["pairs"])
+    # Counting takes the kept pairs alone, so that no text is encoded again.
+    kept = spark.createDataFrame([([11, 12, 25],), ([11, 25],), ([13],)], "pairs array<long>")
+    assert sorted(map(tuple, count_pairs(kept, 10).collect())) == [(11, 2, True), (12, 1, False), (13, 1, False), (25, 2, True)]
