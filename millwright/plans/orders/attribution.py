@@ -121,8 +121,14 @@ def nearest_lineage_order(
     )
 
 
-def plan_orders(seeds: DataFrame, goods: DataFrame, orders: DataFrame, max_depth: int = 20) -> DataFrame:
-    """Orders whose plan number belongs to a product that each seed item (``goods_id``) is built into.
+def plan_numbers(orders: DataFrame) -> DataFrame:
+    """The plan number (``plan``) of each order that has one."""
+    numbers = orders.select(F.col("id").alias("sales_order_id"), json_text("free_attributes", "PLAN_NO").alias("plan"))
+    return numbers.filter(F.col("plan").isNotNull())
+
+
+def reached_plans(seeds: DataFrame, goods: DataFrame, max_depth: int = 20) -> DataFrame:
+    """Plan numbers of the products that each seed item (``goods_id``) is built into, with the fewest steps.
 
     Plan numbers of goods are the text elements of a JSON list; numbers in the list and
     a value that is no list match nothing.
@@ -138,19 +144,74 @@ def plan_orders(seeds: DataFrame, goods: DataFrame, orders: DataFrame, max_depth
         .filter(F.schema_of_variant("plan") == "STRING")
         .select("node", F.try_variant_get("plan", "$", "string").alias("plan"))
     )
-    numbers = orders.select(F.col("id").alias("sales_order_id"), json_text("free_attributes", "PLAN_NO").alias("plan"))
-    matches = plans.join(numbers, "plan").select("node", "sales_order_id").distinct()
     starts = seeds.filter(F.col("goods_id").isNotNull()).select(
         F.col("goods_id").alias("seed_id"), F.col("goods_id").alias("node")
     )
     return (
         reach(starts, built_into, max_depth)
-        .join(matches, "node")
-        .groupBy(F.col("seed_id").alias("goods_id"), "sales_order_id")
+        .join(plans, "node")
+        .groupBy(F.col("seed_id").alias("goods_id"), "plan")
         .agg(F.min("depth").cast("int").alias("depth"))
     )
 
 
+def plan_orders(seeds: DataFrame, goods: DataFrame, orders: DataFrame, max_depth: int = 20) -> DataFrame:
+    """Orders whose plan number belongs to a product that each seed item (``goods_id``) is built into."""
+    return (
+        reached_plans(seeds, goods, max_depth)
+        .join(plan_numbers(orders).distinct(), "plan")
+        .groupBy("goods_id", "sales_order_id")
+        .agg(F.min("depth").alias("depth"))
+    )
+
+
+def nearest_plan_orders(batches: DataFrame, goods: DataFrame, orders: DataFrame, max_depth: int = 20) -> DataFrame:
+    """The candidates of :func:`plan_orders` that can be a batch's best, at most three for each of its nearest plans.
+
+    ``batches`` has ``batch_id, goods_id, created_at``.  Of the orders at the smallest depth
+    those created last before and first after the batch count, and the largest one whose
+    distance in time (``gap``) is unknown and taken as none.  They are found in the order of
+    time, so that the batches of a plan are not paired with all its orders.
+    """
+    dated = (
+        plan_numbers(orders)
+        .distinct()
+        .join(orders.select(F.col("id").alias("sales_order_id"), epoch_micros("created_at").alias("at")), "sales_order_id")
+        .groupBy("plan", "at")
+        .agg(F.min(-F.col("sales_order_id")).alias("minus_order"))
+    )
+    largest = dated.groupBy("plan").agg(
+        F.min("minus_order").alias("any"), F.min(F.when(F.col("at").isNull(), F.col("minus_order"))).alias("undated")
+    )
+    places = cut_lineage(reached_plans(batches, goods, max_depth).join(largest, "plan"), as_table=True)
+    places = places.join(places.groupBy("goods_id").agg(F.min("depth").alias("depth")), ["goods_id", "depth"])
+    wanted = batches.select("batch_id", "goods_id", epoch_micros("created_at").alias("at")).join(places, "goods_id")
+    no_gap = F.when(F.col("at").isNull(), F.col("any")).otherwise(F.col("undated"))
+    rows = wanted.select("plan", "at", "batch_id", "depth", no_gap.alias("no_gap")).unionByName(
+        dated.filter(F.col("at").isNotNull()).select("plan", "at", F.struct("at", "minus_order").alias("found")),
+        allowMissingColumns=True,
+    )
+    found = F.explode(F.array("before", "after", F.struct("at", F.col("no_gap").alias("minus_order"))))
+    gap = F.coalesce(F.abs(F.col("found.at") - F.col("at")), F.lit(0).cast("bigint"))
+    return (
+        with_neighbours(rows, "plan")
+        .filter(F.col("batch_id").isNotNull())
+        .select("batch_id", "depth", "at", found.alias("found"))
+        .filter(F.col("found.minus_order").isNotNull() & (F.col("at").isNotNull() | F.col("found.at").isNull()))
+        .select("batch_id", (-F.col("found.minus_order")).alias("sales_order_id"), "depth", gap.alias("gap"))
+    )
+
+
+def with_neighbours(rows: DataFrame, *place: str) -> DataFrame:
+    """``rows`` with the last ``found`` up to each row's time ``at`` and the first from then on (``before``, ``after``)."""
+    window = Window.partitionBy(*place)
+    until = window.orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    since = window.orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("before", F.last("found", ignorenulls=True).over(until)).withColumn(
+        "after", F.last("found", ignorenulls=True).over(since)
+    )
+
+
 def routing_orders(
     seeds: DataFrame, batches: DataFrame, goods: DataFrame, orders: DataFrame, max_depth: int = 20, days: int = 180
 ) -> DataFrame:
@@ -202,12 +263,8 @@ def routing_orders(
     rows = seen_from.withColumn("slot", slot).unionByName(
         candidates.withColumn("slot", F.explode(F.array(slot - 1, slot, slot + 1))), allowMissingColumns=True
     )
-    place = Window.partitionBy("place", "slot")
-    until = place.orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    since = place.orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     near = (
-        rows.withColumn("before", F.last("found", ignorenulls=True).over(until))
-        .withColumn("after", F.last("found", ignorenulls=True).over(since))
+        with_neighbours(rows, "place", "slot")
         .filter(F.col("batch_id").isNotNull())
         .select("batch_id", "depth", "at", F.explode(F.array("before", "after")).alias("found"))
         .withColumn("gap", F.abs(F.col("found.at") - F.col("at")))
@@ -271,11 +328,8 @@ def attribute_batches(
     ids = seeds.withColumnRenamed("seed_id", "batch_id")
     info = batches.select(F.col("id").alias("batch_id"), "goods_id", "created_at").distinct()
     open_batches = info.join(ids, "batch_id", "left_semi").join(linked, "batch_id", "left_anti")
-    gap = F.abs(F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("ordered_at")))
-    by_materials = (
-        open_batches.join(plan_orders(open_batches, goods, orders), "goods_id")
-        .join(orders.select(F.col("id").alias("sales_order_id"), F.col("created_at").alias("ordered_at")), "sales_order_id")
-        .withColumns(plain | {"gap": F.coalesce(gap, zero), "priority": F.lit(5), "linked_batch_id": none.cast("bigint")})
+    by_materials = nearest_plan_orders(open_batches, goods, orders).withColumns(
+        {"days_difference": plain["days_difference"], "priority": F.lit(5), "linked_batch_id": none.cast("bigint")}
     )
     built = cut_lineage(_best(by_materials), as_table=True)
     rest = open_batches.join(built, "batch_id", "left_anti").select(F.col("batch_id").alias("seed_id"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from millwright.operators.graph import nearest
-from millwright.plans.orders.attribution import lineage_orders, nearest_lineage_order
+from millwright.plans.orders.attribution import lineage_orders, nearest_lineage_order, nearest_plan_orders, plan_orders
 from millwright.plans.supply.graphs import demand_paths, demand_reach, nearest_demand
 from tests.builders import table
 
@@ -116,3 +118,46 @@ def test_nearest_order_of_a_lineage_is_the_best_of_all(spark, odd):
 
     every = lineage_orders(seeds, batches, evidence, orders).join(known, "sales_order_id", "left_semi")
     assert best(nearest_lineage_order(seeds, batches, evidence, orders, known)) == best(every)
+
+
+def test_nearest_order_of_a_plan_in_time(spark):
+    """Equal to pairing every batch with every order, without as many candidates; all rows are made up."""
+    draw = random.Random(5)
+
+    def day():
+        return None if draw.random() < 0.1 else dt.datetime(2026, 1, 1) + dt.timedelta(days=draw.randrange(60))
+
+    plans = {1: [], 2: ["P1"], 3: ["P2", "P1"], 4: ["P3"], 5: []}
+    uses = {1: [2, 3], 2: [3], 4: [3], 5: []}
+    goods = table(
+        spark,
+        "goods",
+        [
+            {"id": g, "free_attributes": json.dumps({"PLAN": p}), "used_in": [(u, None) for u in uses.get(g, [])]}
+            for g, p in plans.items()
+        ],
+    )
+    # The only undated orders are those of P2.
+    numbers = [draw.choice(["P1", "P2", "P3", "P9", None]) for _ in range(60)]
+    orders = table(
+        spark,
+        "sales_orders",
+        [
+            {"id": i, "created_at": day() if p == "P2" else day() or dt.datetime(2026, 2, 1), "free_attributes": json.dumps({"PLAN_NO": p})}
+            for i, p in enumerate(numbers)
+        ],
+    )
+    batches = spark.createDataFrame(
+        [(i, draw.choice([1, 2, 3, 4, 5, None]), day()) for i in range(80)], "batch_id long, goods_id long, created_at timestamp_ntz"
+    )
+    gap = F.coalesce(F.abs(F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("ordered_at"))), F.lit(0))
+    dated = orders.select(F.col("id").alias("sales_order_id"), F.col("created_at").alias("ordered_at"))
+    every = batches.join(plan_orders(batches, goods, orders), "goods_id").join(dated, "sales_order_id").withColumn("gap", gap)
+    near = nearest_plan_orders(batches, goods, orders)
+
+    def best(candidates):
+        rank = F.min(F.struct("depth", "gap", -F.col("sales_order_id")))
+        return {r[0]: tuple(r[1]) for r in candidates.groupBy("batch_id").agg(rank).collect()}
+
+    assert len(best(near)) > 40 and best(near) == best(every)
+    assert near.groupBy("batch_id").count().agg(F.max("count")).first()[0] <= 6 < every.groupBy("batch_id").count().agg(F.max("count")).first()[0]
