@@ -278,31 +278,34 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def pair_distances(edges: DataFrame, max_depth: int) -> DataFrame:
     """Shortest distance (1 to ``max_depth`` steps) between every pair of nodes, by path doubling.
 
-    Starting from the edges (distance 1), each round joins the distance
-    table with itself on the middle node and keeps the smaller distance per
-    pair.  After a round covering ``k`` steps every pair within ``2k`` steps
-    carries its exact shortest distance, because a shortest path splits at
-    its middle into two shortest paths of at most ``k`` steps.  So about
-    log2(``max_depth``) rounds replace ``max_depth`` breadth-first levels.
+    Starting from the edges (distance 1), each round carries on the pairs that are exactly
+    as far apart as is covered so far, ``k`` steps, by every known distance.  Then all
+    pairs within ``2k`` steps have their shortest distance, because a longer shortest path
+    has one node ``k`` steps from its start.  Each path is so put together once, not at
+    every node on it.  About log2(``max_depth``) rounds replace ``max_depth`` breadth-first levels.
     A node on a cycle gets a pair with itself at the cycle's length.
     Returns ``src, dst, depth``.
     """
     d = cut_lineage(clean_edges(edges).withColumn("depth", F.lit(1)))
     covered = 1
     while covered < max_depth:
-        left = d.select(F.col("src"), F.col("dst").alias("mid"), F.col("depth").alias("d1"))
-        right = d.select(F.col("src").alias("mid"), F.col("dst"), F.col("depth").alias("d2"))
-        longer = (
-            left.join(right, "mid")
-            .select("src", "dst", (F.col("d1") + F.col("d2")).alias("depth"))
-            .filter(F.col("depth") <= max_depth)
-        )
-        merged = cut_lineage(
-            d.unionByName(longer).groupBy("src", "dst").agg(F.min("depth").cast("int").alias("depth"))
-        )
-        covered *= 2
-        changed = merged.join(d, ["src", "dst", "depth"], "left_anti")
-        d = merged
-        if changed.isEmpty():
+        farthest = d.filter(F.col("depth") == covered)
+        if farthest.isEmpty():
             break
+        left = farthest.select("src", F.col("dst").alias("mid"))
+        right = d.filter(F.col("depth") <= max_depth - covered).select(F.col("src").alias("mid"), "dst", "depth")
+        longer = left.join(right, "mid").select("src", "dst", (F.col("depth") + covered).alias("depth"))
+        d = cut_lineage(d.unionByName(longer).groupBy("src", "dst").agg(F.min("depth").cast("int").alias("depth")))
+        covered *= 2
     return d
+
+
+def reach_of_all(seeds: DataFrame, edges: DataFrame, max_depth: int) -> DataFrame:
+    """What :func:`reach` returns for seeds (``seed_id``) that start at themselves, where most nodes are seeds.
+
+    The distances of all pairs are found together, in few rounds.  With few seeds, ``reach`` does less.
+    """
+    starts = seeds.select("seed_id", F.col("seed_id").alias("node"), F.lit(0).alias("depth")).distinct()
+    pairs = pair_distances(edges, max_depth).filter((F.col("src") != F.col("dst")) & (F.col("depth") <= max_depth))
+    further = pairs.withColumnsRenamed({"src": "seed_id", "dst": "node"}).join(starts.select("seed_id"), "seed_id", "left_semi")
+    return starts.unionByName(further)

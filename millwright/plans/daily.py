@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import inspect
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -30,7 +31,14 @@ SKIPPED = {
 
 
 #: Steps that several reports build on: the parameter that takes one, and the report that gives it.
-SHARED = {"links": "batch_sales_order", "closure": "supply_closure"}
+SHARED = {
+    "links": "batch_sales_order",
+    "closure": "supply_closure",
+    "effective": "effective_transfer_moves",
+    "actual": "actual_overtime",
+    "breaks": "daily_breaks",
+    "balanced": "balanced_transfers",
+}
 
 
 def parameters_at(report: Callable, as_of: dt.datetime) -> dict:
@@ -66,27 +74,32 @@ def run_reports(
     :func:`parameters_at`).  Each report is written by its own Spark job; ``parallel`` reports are submitted at
     once from driver threads, so the many small jobs of graph walks overlap
     with other reports instead of leaving the cluster idle between them.  The reports
-    in ``SHARED`` come first, and those that build on them read what they wrote.
+    in ``SHARED`` come first, those that build on them come last and read what they wrote,
+    and the others run in between, so that none of them waits for a long walk.
     The returned rows name the report, its folder and its row count.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     from millwright.catalog import REPORTS
 
-    def write(item):
-        name, fn = item
-        path = f"{out.rstrip('/')}/{name}"
-        known = {p: df for p, df in shared.items() if p in inspect.signature(fn).parameters}
+    def uses(name: str) -> list[str]:
+        return [p for p in SHARED if p in inspect.signature(REPORTS[name]).parameters]
+
+    def write(name: str):
+        fn, path = REPORTS[name], f"{out.rstrip('/')}/{name}"
+        # What a report waits for was submitted before it, so it is running or done.
+        known = {p: spark.read.parquet(written[SHARED[p]].result()[1]) for p in uses(name)}
         fn(spark, base, **parameters_at(fn, as_of), **known).write.mode("overwrite").parquet(path)
         return name, path, spark.read.parquet(path).count()
 
-    shared: dict[str, DataFrame] = {}
-    first = [(n, REPORTS[n]) for n in SHARED.values()]
-    todo = [(n, f) for n, f in REPORTS.items() if n not in SKIPPED and n not in SHARED.values()]
+    others = [n for n in REPORTS if n not in SKIPPED and n not in SHARED.values()]
+    written: dict[str, Future] = {}
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        rows = list(pool.map(write, first))
-        shared.update((parameter, spark.read.parquet(path)) for parameter, (_, path, _) in zip(SHARED, rows))
-        rows += pool.map(write, todo)
+        for name in [*SHARED.values(), *sorted(others, key=lambda n: bool(uses(n)))]:
+            written[name] = pool.submit(write, name)
+        try:
+            rows = [report.result() for report in written.values()]
+        except BaseException:
+            pool.shutdown(wait=False, cancel_futures=True)
+            raise
     schema = T.StructType(
         [
             T.StructField("report", T.StringType(), False),

@@ -18,7 +18,7 @@ from millwright import labels
 from millwright.functions.rows import live
 from millwright.functions.text import json_text
 from millwright.functions.time import epoch_micros, round_units
-from millwright.operators.graph import nearest, reach
+from millwright.operators.graph import nearest, reach, reach_of_all
 from millwright.plans.overtime.reports import closure_orders, known_closure, order_items
 from millwright.plans.supply.graphs import nearest_demand
 from millwright.session import cut_lineage
@@ -65,8 +65,7 @@ def lineage_orders(
     Priority 1 is the seed's own order item, 2 an item of a related batch, 3 a consuming
     order of either.  A consuming order is listed even when the order itself is missing.
     """
-    starts = seeds.select("seed_id", F.col("seed_id").alias("node"))
-    walked = reach(starts, lineage_edges(batches, evidence), max_depth).select(
+    walked = reach_of_all(seeds, lineage_edges(batches, evidence), max_depth).select(
         "seed_id", F.col("node").alias("linked_batch_id"), F.col("depth").cast("int").alias("depth")
     )
     references = named_orders(batches, orders)

@@ -131,18 +131,23 @@ def request_details(
     as_of: dt.datetime,
     base_url: str,
     closure: DataFrame | None = None,
+    actual: DataFrame | None = None,
 ) -> DataFrame:
-    """Everything both overtime reports show, one row per request."""
+    """Everything both overtime reports show, one row per request.
+
+    ``closure`` and ``actual`` take what :func:`request_closure` and :func:`actual_times`
+    return, where that is already known.
+    """
     resolved = resolve_batches(requests, batches)
     pairs = request_closure(requests, batches, matches) if closure is None else closure
     links = cut_lineage(closure_orders(pairs, batches, matches, sales_orders), as_table=True)
     orders = order_summary(links).withColumnRenamed("seed_id", "batch_id")
     serials = linked_serials(pairs, links, batches, sales_orders).withColumnRenamed("seed_id", "batch_id")
-    actual = actual_times(requests, punches, as_of).select("request_id", "actual_from", "actual_to")
+    actual = actual_times(requests, punches, as_of) if actual is None else actual
     names = people.select(F.col("id").alias("person_id"), F.col("firstname").alias("first_name"),
                           F.col("lastname").alias("last_name"))
     return (
-        resolved.join(actual, "request_id", "left")
+        resolved.join(actual.select("request_id", "actual_from", "actual_to"), "request_id", "left")
         .join(names, "person_id", "left")
         .join(orders, "batch_id", "left")
         .join(serials, "batch_id", "left")
@@ -293,7 +298,7 @@ def known_closure(spark: SparkSession, base: str, closure: DataFrame | None) ->
 
 
 def _details(
-    spark: SparkSession, base: str, as_of: dt.datetime, base_url: str, closure: DataFrame | None
+    spark: SparkSession, base: str, as_of: dt.datetime, base_url: str, closure: DataFrame | None, actual: DataFrame | None
 ) -> DataFrame:
     return request_details(
         overtime_requests_of(read_table(spark, base, "process_executions")),
@@ -306,6 +311,7 @@ def _details(
         as_of,
         base_url,
         closure,
+        actual,
     )
 
 
@@ -315,9 +321,10 @@ def overtime_requests(
     as_of: dt.datetime = DEFAULT_AS_OF,
     base_url: str = DEFAULT_BASE_URL,
     closure: DataFrame | None = None,
+    actual: DataFrame | None = None,
 ) -> DataFrame:
     """One display row per overtime request: times, batch, linked orders, serials and reason."""
-    return display_requests(_details(spark, base, as_of, base_url, closure))
+    return display_requests(_details(spark, base, as_of, base_url, closure, actual))
 
 
 def overtime_net_hours(
@@ -326,10 +333,13 @@ def overtime_net_hours(
     as_of: dt.datetime = DEFAULT_AS_OF,
     base_url: str = DEFAULT_BASE_URL,
     closure: DataFrame | None = None,
+    actual: DataFrame | None = None,
+    breaks: DataFrame | None = None,
 ) -> DataFrame:
     """Overtime requests with typed times, break hours, net overtime hours and a check status."""
-    breaks = break_days(read_table(spark, base, "attendance_records"), as_of)
-    return net_hours(_details(spark, base, as_of, base_url, closure), breaks)
+    if breaks is None:
+        breaks = break_days(read_table(spark, base, "attendance_records"), as_of)
+    return net_hours(_details(spark, base, as_of, base_url, closure, actual), breaks)
 
 
 def supply_closure(spark: SparkSession, base: str) -> DataFrame:

@@ -16,6 +16,7 @@ from millwright.operators.graph import (
     nearest,
     pair_distances,
     reach,
+    reach_of_all,
     shortest_cycles,
     shortest_paths,
 )
@@ -88,7 +89,12 @@ def demand_reach(batches: DataFrame, matches: DataFrame, max_depth: int = 30) ->
     returns = starts.join(back, ["node", "seed_id"], "left_semi")
     looping = returns.select("seed_id").distinct()
     plain = starts.join(looping, "seed_id", "left_anti")
-    hops = dist.select(F.col("src").alias("node"), F.col("dst").alias("reached"), F.col("depth").alias("hops"))
+    terminal = m.filter(F.col("demand_id").isNotNull())
+    # Of the supplies on the way only those with a demand are looked for.
+    ends = terminal.select(F.col("used_supply_id").alias("dst")).distinct()
+    hops = dist.join(ends, "dst", "left_semi").select(
+        F.col("src").alias("node"), F.col("dst").alias("reached"), F.col("depth").alias("hops")
+    )
     onward = plain.join(hops, "node").select("seed_id", F.col("reached").alias("node"), (F.col("hops") + 1).alias("depth"))
     walked = plain.withColumn("depth", F.lit(1)).unionByName(onward)
     loop_starts = starts.join(looping, "seed_id", "left_semi")
@@ -101,7 +107,6 @@ def demand_reach(batches: DataFrame, matches: DataFrame, max_depth: int = 30) ->
         .groupBy("seed_id", "node")
         .agg(F.min("depth").alias("depth"))
     )
-    terminal = m.filter(F.col("demand_id").isNotNull())
     reached = deeper.join(terminal, deeper["node"] == terminal["used_supply_id"]).select(
         "seed_id", "demand_id", "used_supply_id", "depth"
     )
@@ -207,8 +212,7 @@ def genealogy_edges(batches: DataFrame) -> DataFrame:
 
 def genealogy_reach(batches: DataFrame, max_depth: int = 20) -> DataFrame:
     """Batches related to each batch through root and repair links, with the fewest steps (0 for itself)."""
-    starts = batches.select(F.col("id").alias("seed_id"), F.col("id").alias("node")).distinct()
-    walked = reach(starts, genealogy_edges(batches), max_depth)
+    walked = reach_of_all(batches.select(F.col("id").alias("seed_id")), genealogy_edges(batches), max_depth)
     return walked.select("seed_id", F.col("node").alias("batch_id"), F.col("depth").cast("int"))
 
 

@@ -149,15 +149,23 @@ def effective_transfer_moves(
     return effective_moves(read_table(spark, base, "stock_moves"), start, end)
 
 
+def known_moves(
+    spark: SparkSession, base: str, start: dt.datetime, end: dt.datetime, effective: DataFrame | None
+) -> DataFrame:
+    """``effective`` where it is given, else the result of :func:`effective_transfer_moves`."""
+    return effective_transfer_moves(spark, base, start, end) if effective is None else effective
+
+
 def balanced_transfers(
     spark: SparkSession,
     base: str,
     start: dt.datetime = DEFAULT_START,
     end: dt.datetime = DEFAULT_END,
     tolerance: str = DEFAULT_TOLERANCE,
+    effective: DataFrame | None = None,
 ) -> DataFrame:
     """Balanced position-to-position transfer items, dated by their first move."""
-    items = balanced_items(read_table(spark, base, "stock_moves"), start, end, tolerance)
+    items = _balanced(transfer_items(known_moves(spark, base, start, end, effective)), tolerance)
     return items.select(
         *ITEM_KEYS, "transferred_at", "outgoing_moves", "incoming_moves", "positions", "net_quantity"
     )
@@ -169,9 +177,15 @@ def warehouse_transfers(
     start: dt.datetime = DEFAULT_START,
     end: dt.datetime = DEFAULT_END,
     tolerance: str = DEFAULT_TOLERANCE,
+    balanced: DataFrame | None = None,
 ) -> DataFrame:
-    """Balanced transfers per month, with a total row per year."""
-    return transfer_totals(balanced_items(read_table(spark, base, "stock_moves"), start, end, tolerance))
+    """Balanced transfers per month, with a total row per year.
+
+    ``balanced`` takes the result of :func:`balanced_transfers` where it is already known.
+    """
+    if balanced is None:
+        balanced = balanced_items(read_table(spark, base, "stock_moves"), start, end, tolerance)
+    return transfer_totals(balanced)
 
 
 def unbalanced_transfer_groups(
@@ -180,10 +194,10 @@ def unbalanced_transfer_groups(
     start: dt.datetime = DEFAULT_START,
     end: dt.datetime = DEFAULT_END,
     tolerance: str = DEFAULT_TOLERANCE,
+    effective: DataFrame | None = None,
 ) -> DataFrame:
     """Transfer items that fail the balance test, for stock clerks to correct."""
-    items = transfer_items(effective_moves(read_table(spark, base, "stock_moves"), start, end))
-    return failing_items(items, tolerance)
+    return failing_items(transfer_items(known_moves(spark, base, start, end, effective)), tolerance)
 
 
 def goods_monthly_transfers(
@@ -192,9 +206,10 @@ def goods_monthly_transfers(
     start: dt.datetime = DEFAULT_START,
     end: dt.datetime = DEFAULT_END,
     tolerance: str = DEFAULT_TOLERANCE,
+    effective: DataFrame | None = None,
 ) -> DataFrame:
     """Per goods item and month: balanced items, quantity moved and documents."""
-    items = balanced_items(read_table(spark, base, "stock_moves"), start, end, tolerance)
+    items = _balanced(transfer_items(known_moves(spark, base, start, end, effective)), tolerance)
     return items.groupBy("goods_id", first_of_month("transferred_at").alias("month")).agg(
         F.count(F.lit(1)).alias("items"),
         F.sum("moved_quantity").cast("decimal(28,8)").alias("moved_quantity"),

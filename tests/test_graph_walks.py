@@ -6,7 +6,9 @@ import random
 from collections import deque
 
 from millwright.operators import graph
-from millwright.operators.graph import connected_components, reach, reach_beyond_seed, shortest_cycles
+from millwright.operators.graph import connected_components, pair_distances, reach, reach_beyond_seed, reach_of_all, shortest_cycles
+from millwright.plans.supply.graphs import genealogy_reach
+from tests.builders import table
 
 
 def brute_depths(edges, seed, max_depth, include_seed):
@@ -75,8 +77,6 @@ def test_components_on_a_long_chain_and_a_cycle(spark):
 
 
 def test_path_doubling_matches_brute_force(spark):
-    from millwright.operators.graph import pair_distances
-
     rnd = random.Random(23)
     for max_depth in (3, 5):
         edges = random_graph(rnd, nodes=14, edges=24)
@@ -100,3 +100,19 @@ def test_components_leave_settled_nodes_out_of_later_rounds(spark, monkeypatch):
     assert got.count() == 2000 and got.filter("component <> 0").isEmpty()
     # The links, twice as they halve a round, the nodes of the first round and the answer; all else is shorter.
     assert len([n for n in written if n >= 2000]) <= 4
+
+
+def test_reach_of_all_matches_brute_force(spark):
+    rnd = random.Random(5)
+    edges = random_graph(rnd, nodes=14, edges=22)
+    seeds = spark.createDataFrame([(s,) for s in range(10)], "seed_id long")
+    got = {(r["seed_id"], r["node"]): r["depth"] for r in reach_of_all(seeds, edge_df(spark, edges), 5).collect()}
+    assert got == {(s, n): d for s in range(10) for n, d in brute_depths(edges, s, 5, include_seed=True).items()}
+
+
+def test_lineage_of_all_batches_takes_few_rounds(spark, monkeypatch):
+    rounds, cut = [], graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df, as_table=False: rounds.append(1) or cut(df, as_table))
+    batches = table(spark, "batches", [{"id": i, "root_batch_id": i - 1} for i in range(1, 30)])
+    assert genealogy_reach(batches).filter("seed_id = 29").count() == 21
+    assert len(rounds) <= 6
